@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.csv import csv_field, is_two_field_record
 from rillet.functions.fields import TIME_TEXT, field, split_fields, strict_int, strict_time
+from rillet.session import prepare
 from rillet.sources.tables import read_table
 
 REASON = "reason"
@@ -182,22 +183,27 @@ def parse_visit_records(records: DataFrame, source: str = "visit_topic") -> Pars
 
 
 def log_records(spark: SparkSession, root: str) -> Parsed:
+    prepare(spark)
     return parse_log_lines(read_table(spark, root, "log_lines"))
 
 
 def order_records(spark: SparkSession, root: str) -> Parsed:
+    prepare(spark)
     return parse_order_lines(read_table(spark, root, "order_lines"))
 
 
 def product_updates(spark: SparkSession, root: str) -> Parsed:
+    prepare(spark)
     return parse_product_lines(read_table(spark, root, "product_lines"))
 
 
 def product_file_lines(spark: SparkSession, root: str) -> Parsed:
+    prepare(spark)
     return parse_product_file(read_table(spark, root, "product_file"))
 
 
 def feed_records(spark: SparkSession, root: str) -> tuple[Parsed, Parsed]:
+    prepare(spark)
     return (
         parse_feed(read_table(spark, root, "feed_left"), "left", "feed_left"),
         parse_feed(read_table(spark, root, "feed_right"), "right", "feed_right"),
@@ -205,4 +211,20 @@ def feed_records(spark: SparkSession, root: str) -> tuple[Parsed, Parsed]:
 
 
 def visit_records(spark: SparkSession, root: str) -> Parsed:
+    prepare(spark)
     return parse_visit_records(read_table(spark, root, "visit_topic"))
+
+
+def typed_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid log records of the log_lines table, replays included."""
+    return log_records(spark, root).valid
+
+
+def typed_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders of the order_lines table."""
+    return order_records(spark, root).valid
+
+
+def typed_product_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid product updates of the product_lines table."""
+    return product_updates(spark, root).valid
