@@ -51,9 +51,16 @@ def assign_windows(records: DataFrame, size_ms: int = SIZE_MS, slide_ms: int = S
     ).drop("_w")
 
 
-def with_max_before(records: DataFrame, buckets=None) -> DataFrame:
-    """Adds ``max_before``: the largest ts among records with a smaller seq (null for the first)."""
-    return running_aggregate(records, "seq", {"max_before": F.col("ts")}, how="max", buckets=buckets)
+def with_max_before(records: DataFrame, buckets=None, prior_max: int | None = None) -> DataFrame:
+    """Adds ``max_before``: the largest ts among records with a smaller seq (null for the first).
+
+    ``prior_max`` is the largest ts of records seen before this input (earlier
+    micro-batches of a stream); it is folded into every row's value.
+    """
+    out = running_aggregate(records, "seq", {"max_before": F.col("ts")}, how="max", buckets=buckets)
+    if prior_max is not None:
+        out = out.withColumn("max_before", F.greatest(F.col("max_before"), F.lit(prior_max).cast("long")))
+    return out
 
 
 def outcome(max_before: Column, window_end: Column, disorder_ms: int, lateness_ms: int) -> Column:
@@ -72,9 +79,10 @@ def audit(
     disorder_ms: int = DISORDER_MS,
     lateness_ms: int = LATENESS_MS,
     buckets=None,
+    prior_max: int | None = None,
 ) -> DataFrame:
     """Every record-window pair with its outcome: on_time, late or dropped."""
-    assigned = assign_windows(with_max_before(records, buckets), size_ms, slide_ms)
+    assigned = assign_windows(with_max_before(records, buckets, prior_max), size_ms, slide_ms)
     return assigned.withColumn(
         "outcome", outcome(F.col("max_before"), F.col("window_end"), disorder_ms, lateness_ms)
     )

@@ -39,10 +39,18 @@ def pairs(left: DataFrame, right: DataFrame, lower_ms: int = LOWER_MS, upper_ms:
     )
 
 
-def with_lateness(records: DataFrame, disorder_ms: int = DISORDER_MS, buckets=None) -> DataFrame:
+def with_lateness(
+    records: DataFrame,
+    disorder_ms: int = DISORDER_MS,
+    buckets=None,
+    prior_left: int | None = None,
+    prior_right: int | None = None,
+) -> DataFrame:
     """Adds ``dropped``: whether the record is too late under the per-feed disorder bound.
 
-    ``records`` holds both feeds with a ``side`` column and one joint ``seq`` order.
+    ``records`` holds both feeds with a ``side`` column and one joint ``seq``
+    order.  ``prior_left`` and ``prior_right`` are the largest event times of
+    each feed seen before this input (earlier micro-batches of a stream).
     """
     maxes = running_aggregate(
         records,
@@ -54,6 +62,9 @@ def with_lateness(records: DataFrame, disorder_ms: int = DISORDER_MS, buckets=No
         how="max",
         buckets=buckets,
     )
+    for col, prior in (("_max_left", prior_left), ("_max_right", prior_right)):
+        if prior is not None:
+            maxes = maxes.withColumn(col, F.greatest(F.col(col), F.lit(prior).cast("long")))
     low = F.least("_max_left", "_max_right") - F.lit(disorder_ms + 1)
     dropped = F.col("_max_left").isNotNull() & F.col("_max_right").isNotNull() & (F.col("ts") < low)
     return maxes.withColumn("dropped", dropped).drop("_max_left", "_max_right")
