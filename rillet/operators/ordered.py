@@ -77,6 +77,9 @@ def running_aggregate(
     equal order value are not earlier than each other, so with
     ``inclusive=False`` they are excluded; ``inclusive=True`` includes them
     (and the row itself).  Null when there is no such row.
+
+    The per-bucket summary is taken from the same shuffle as the in-bucket
+    window, so the input is read and shuffled once.
     """
     agg = F.max if how == "max" else F.min
     pick = F.greatest if how == "max" else F.least
@@ -86,15 +89,18 @@ def running_aggregate(
     tmp = {name: f"_v_{i}" for i, name in enumerate(values)}
     x = x.withColumns({tmp[name]: expr for name, expr in values.items()})
 
-    per_bucket = x.groupBy(_BUCKET).agg(*[agg(t).alias(t) for t in tmp.values()])
+    frame_end = 0 if inclusive else -1
+    inside = Window.partitionBy(_BUCKET).orderBy(_ORD).rangeBetween(Window.unboundedPreceding, frame_end)
+    w = x.withColumns({f"{t}_in": agg(t).over(inside) for t in tmp.values()})
+
+    per_bucket = w.groupBy(_BUCKET).agg(*[agg(t).alias(t) for t in tmp.values()])
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(_BUCKET, *[agg(t).over(earlier).alias(f"{t}_c") for t in tmp.values()])
 
-    frame_end = 0 if inclusive else -1
-    inside = Window.partitionBy(_BUCKET).orderBy(_ORD).rangeBetween(Window.unboundedPreceding, frame_end)
-    out = _carry_join(x, carry, [], ob.count)
-    out = out.withColumns({name: pick(F.col(f"{t}_c"), agg(t).over(inside)) for name, t in tmp.items()})
-    return out.drop(_ORD, _BUCKET, *tmp.values(), *[f"{t}_c" for t in tmp.values()])
+    out = _carry_join(w, carry, [], ob.count)
+    out = out.withColumns({name: pick(F.col(f"{t}_c"), F.col(f"{t}_in")) for name, t in tmp.items()})
+    drop = [_ORD, _BUCKET, *tmp.values(), *[f"{t}_c" for t in tmp.values()], *[f"{t}_in" for t in tmp.values()]]
+    return out.drop(*drop)
 
 
 def last_value_before(
@@ -111,20 +117,21 @@ def last_value_before(
     With ``after=True`` the closest later order is used instead.  Rows with an
     equal order are never each other's neighbour.  A key holding a large share
     of the rows is split across order buckets, so no task holds a whole key;
-    only one value per key and bucket crosses bucket borders.
+    only one value per key and bucket crosses bucket borders.  Explicit
+    ``buckets`` must be sized on the order as given (negated when ``after``).
     """
     x = df.withColumn(_ORD, -F.col(order) if after else F.col(order))
     ob = buckets if isinstance(buckets, OrderBuckets) else order_buckets(x, _ORD, buckets)
     x = x.withColumn(_BUCKET, ob.bucket(F.col(_ORD))).withColumn("_val", value)
 
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(_ORD).rangeBetween(Window.unboundedPreceding, -1)
-    x = x.withColumn("_in", F.last("_val", ignorenulls=True).over(inside))
+    w = x.withColumn("_in", F.last("_val", ignorenulls=True).over(inside))
 
-    last_in_bucket = x.groupBy(*keys, _BUCKET).agg(
+    last_in_bucket = w.groupBy(*keys, _BUCKET).agg(
         F.max_by("_val", F.when(F.col("_val").isNotNull(), F.col(_ORD))).alias("_last")
     )
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_bucket.select(*keys, _BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
 
-    res = _carry_join(x, carry, keys, ob.count)
+    res = _carry_join(w, carry, keys, ob.count)
     return res.withColumn(out, F.coalesce("_in", "_carry")).drop(_ORD, _BUCKET, "_val", "_in", "_carry")

@@ -240,6 +240,12 @@ def busiest(result: DataFrame, k: int = 3) -> DataFrame:
 # Table-level queries over the log_lines table under ``root``.
 
 
+def _audited(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    parsed = log_records(spark, root)
+    return audit(parsed.valid, buckets=parsed.order_buckets())
+
+
 def sliding_window_assign(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     recs = log_records(spark, root).valid
@@ -247,22 +253,15 @@ def sliding_window_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_record_audit(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    return audit(log_records(spark, root).valid).select(
-        "seq", "name", "ts", "window_start", "window_end", "outcome"
-    )
+    return _audited(spark, root).select("seq", "name", "ts", "window_start", "window_end", "outcome")
 
 
 def sliding_activity(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    return activity(audit(log_records(spark, root).valid))
+    return activity(_audited(spark, root))
 
 
 def sliding_activity_counts(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    return window_results(audit(log_records(spark, root).valid), with_times=False).select(
-        "name", "window_start", "window_end", "n"
-    )
+    return window_results(_audited(spark, root), with_times=False).select("name", "window_start", "window_end", "n")
 
 
 def render_activity_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -276,21 +275,19 @@ def write_activity_lines(spark: SparkSession, root: str, out_dir: str) -> None:
 
 def dropped_log_records(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    recs = with_max_before(log_records(spark, root).valid_with("arrival"))
+    parsed = log_records(spark, root)
+    recs = with_max_before(parsed.valid_with("arrival"), parsed.order_buckets())
     return dropped_everywhere(recs).select("seq", "name", "time", "ts", "arrival")
 
 
 def sliding_activity_emissions(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    recs = log_records(spark, root).valid
-    return emissions(recs, audit(recs))
+    parsed = log_records(spark, root)
+    return emissions(parsed.valid, audit(parsed.valid, buckets=parsed.order_buckets()))
 
 
 def late_rate_by_name_hour(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    return late_rates(audit(log_records(spark, root).valid)).select(
-        "name", "hour", "on_time", "late", "dropped", "dropped_share"
-    )
+    return late_rates(_audited(spark, root)).select("name", "hour", "on_time", "late", "dropped", "dropped_share")
 
 
 def activity_per_minute(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +309,7 @@ BACKFILL_FROM = "2026-02-03 00:00:00"
 BACKFILL_TO = "2026-02-04 00:00:00"
 
 
-def backfill_rows(records: DataFrame, start: str, end: str) -> DataFrame:
+def backfill_rows(records: DataFrame, start: str, end: str, buckets=None) -> DataFrame:
     """Activity rows whose window starts in ``[start, end)``, recomputed from all history.
 
     The running maximum still covers every earlier record, so dropping is the
@@ -321,7 +318,7 @@ def backfill_rows(records: DataFrame, start: str, end: str) -> DataFrame:
     """
     lo = F.to_timestamp(F.lit(start))
     hi = F.to_timestamp(F.lit(end))
-    with_max = with_max_before(records)
+    with_max = with_max_before(records, buckets)
     near = with_max.where(
         (F.col("event_time") >= lo) & (F.col("event_time") < hi + F.expr(f"INTERVAL {SIZE_MS} MILLISECONDS"))
     )
@@ -334,4 +331,5 @@ def backfill_rows(records: DataFrame, start: str, end: str) -> DataFrame:
 
 def backfill_sliding_activity(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return backfill_rows(log_records(spark, root).valid, BACKFILL_FROM, BACKFILL_TO)
+    parsed = log_records(spark, root)
+    return backfill_rows(parsed.valid, BACKFILL_FROM, BACKFILL_TO, parsed.order_buckets())

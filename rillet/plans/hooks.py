@@ -54,7 +54,8 @@ def user_flat_map_job(spark: SparkSession, root: str, fn=split_words) -> DataFra
 
 def user_window_function(spark: SparkSession, root: str, fn=summarize_window) -> DataFrame:
     prepare(spark)
-    res = A.window_results(A.audit(log_records(spark, root).valid))
+    parsed = log_records(spark, root)
+    res = A.window_results(A.audit(parsed.valid, buckets=parsed.order_buckets()))
     return map_records(
         res.select("name", "window_start", "window_end", "times"),
         fn,

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.csv import csv_field, is_two_field_record
-from rillet.functions.fields import TIME_TEXT, field, split_fields, strict_int, strict_time
+from rillet.functions.fields import TIME_TEXT, TIME_PATTERN, field, split_fields, strict_int
+from rillet.operators.once import computed_once
 from rillet.session import prepare
 from rillet.sources.tables import read_table
 
@@ -30,11 +31,19 @@ class Parsed:
     source: str
     position: str
     partition: str | None = None
+    raw: DataFrame | None = None
 
     @property
     def valid(self) -> DataFrame:
         return self.checked.where(F.col(REASON).isNull()).select(*self.columns)
 
+    def order_buckets(self, buckets: int | None = None):
+        """Buckets of the position column sized from the raw input alone (no parsing needed)."""
+        from rillet.operators.ordered import order_buckets
+
+        base = self.raw if self.raw is not None else self.checked
+        return order_buckets(base.select(self.position), self.position, buckets)
+
     def valid_with(self, *extra: str) -> DataFrame:
         """Typed rows plus extra input columns such as ``arrival``."""
         return self.checked.where(F.col(REASON).isNull()).select(*self.columns, *extra)
@@ -59,100 +68,101 @@ def _reasons(*rules: tuple[Column, str]) -> Column:
     return out
 
 
+def _split(lines: DataFrame, *keep: str) -> DataFrame:
+    """Raw value and its comma-separated fields, computed once."""
+    return lines.select(*keep, F.col("value").alias("_raw"), split_fields(F.col("value")).alias("_fs"))
+
+
 def parse_log_lines(lines: DataFrame, source: str = "log_lines") -> Parsed:
     """``name,yyyy-MM-dd HH:mm:ss`` lines into (seq, name, time, ts, event_time).
 
     ``ts`` is epoch milliseconds of the UTC time text; ``event_time`` is the
     same instant as a timestamp.
     """
-    fs = split_fields(F.col("value"))
-    name, time = field(fs, 0), field(fs, 1)
-    event_time = strict_time(time)
-    checked = lines.select(
-        "seq",
-        "arrival",
-        F.col("value").alias("_raw"),
-        name.alias("name"),
-        time.alias("time"),
-        F.unix_millis(event_time).alias("ts"),
-        event_time.alias("event_time"),
-        _reasons(
-            (F.col("value").isNull(), "null value"),
-            (F.size(fs) < 2, "fewer than two fields"),
-            (~time.rlike(TIME_TEXT), "time is not yyyy-MM-dd HH:mm:ss"),
-            (event_time.isNull(), "time is not a calendar date and time"),
-        ).alias(REASON),
+    x = _split(lines, "seq", "arrival").select(
+        "seq", "arrival", "_raw", field(F.col("_fs"), 0).alias("name"),
+        field(F.col("_fs"), 1).alias("time"), F.size("_fs").alias("_n"),
     )
-    return Parsed(checked, ("seq", "name", "time", "ts", "event_time"), source, "seq")
+    x = x.withColumn("_fmt", F.col("time").rlike(TIME_TEXT))
+    x = x.withColumn("event_time", F.when(F.col("_fmt"), F.try_to_timestamp("time", F.lit(TIME_PATTERN))))
+    checked = computed_once(
+        x.select(
+            "seq", "arrival", "_raw", "name", "time", F.unix_millis("event_time").alias("ts"), "event_time",
+            _reasons(
+                (F.col("_raw").isNull(), "null value"),
+                (F.col("_n") < 2, "fewer than two fields"),
+                (~F.col("_fmt"), "time is not yyyy-MM-dd HH:mm:ss"),
+                (F.col("event_time").isNull(), "time is not a calendar date and time"),
+            ).alias(REASON),
+        )
+    )
+    return Parsed(checked, ("seq", "name", "time", "ts", "event_time"), source, "seq", raw=lines)
 
 
 def parse_order_lines(lines: DataFrame, source: str = "order_lines") -> Parsed:
     """``pid,ts`` lines into (seq, pid INT, ts BIGINT epoch milliseconds)."""
-    fs = split_fields(F.col("value"))
-    pid, ts = strict_int(field(fs, 0), 32), strict_int(field(fs, 1), 64)
-    checked = lines.select(
-        "seq",
-        "arrival",
-        F.col("value").alias("_raw"),
-        pid.alias("pid"),
-        ts.alias("ts"),
-        _reasons(
-            (F.col("value").isNull(), "null value"),
-            (F.size(fs) < 2, "fewer than two fields"),
-            (pid.isNull(), "pid is not a 32-bit integer"),
-            (ts.isNull(), "ts is not a 64-bit integer"),
-        ).alias(REASON),
+    x = _split(lines, "seq", "arrival").select(
+        "seq", "arrival", "_raw", F.size("_fs").alias("_n"),
+        strict_int(field(F.col("_fs"), 0), 32).alias("pid"), strict_int(field(F.col("_fs"), 1), 64).alias("ts"),
+    )
+    checked = computed_once(
+        x.select(
+            "seq", "arrival", "_raw", "pid", "ts",
+            _reasons(
+                (F.col("_raw").isNull(), "null value"),
+                (F.col("_n") < 2, "fewer than two fields"),
+                (F.col("pid").isNull(), "pid is not a 32-bit integer"),
+                (F.col("ts").isNull(), "ts is not a 64-bit integer"),
+            ).alias(REASON),
+        )
     )
-    return Parsed(checked, ("seq", "pid", "ts"), source, "seq")
+    return Parsed(checked, ("seq", "pid", "ts"), source, "seq", raw=lines)
 
 
-def _product_fields(value: Column) -> tuple[Column, Column, Column]:
-    fs = split_fields(value)
-    pid = strict_int(field(fs, 0), 32)
-    reason = _reasons(
-        (value.isNull(), "null value"),
-        (F.size(fs) < 2, "fewer than two fields"),
-        (pid.isNull(), "pid is not a 32-bit integer"),
+def _products(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    x = _split(lines, *keep).select(
+        *keep, "_raw", F.size("_fs").alias("_n"),
+        strict_int(field(F.col("_fs"), 0), 32).alias("pid"), field(F.col("_fs"), 1).alias("pname"),
+    )
+    return computed_once(
+        x.select(
+            *keep, "_raw", "pid", "pname",
+            _reasons(
+                (F.col("_raw").isNull(), "null value"),
+                (F.col("_n") < 2, "fewer than two fields"),
+                (F.col("pid").isNull(), "pid is not a 32-bit integer"),
+            ).alias(REASON),
+        )
     )
-    return pid, field(fs, 1), reason
 
 
 def parse_product_lines(lines: DataFrame, source: str = "product_lines") -> Parsed:
     """``pid,pname`` update lines into (seq, pid INT, pname); the name is kept exactly as written."""
-    pid, pname, reason = _product_fields(F.col("value"))
-    checked = lines.select(
-        "seq", "arrival", F.col("value").alias("_raw"), pid.alias("pid"), pname.alias("pname"), reason.alias(REASON)
-    )
-    return Parsed(checked, ("seq", "pid", "pname"), source, "seq")
+    return Parsed(_products(lines, ("seq", "arrival")), ("seq", "pid", "pname"), source, "seq", raw=lines)
 
 
 def parse_product_file(lines: DataFrame, source: str = "product_file") -> Parsed:
     """Lines of a ``pid,pname`` file, in file order, into (line_no, pid, pname)."""
-    pid, pname, reason = _product_fields(F.col("value"))
-    checked = lines.select(
-        "line_no", F.col("value").alias("_raw"), pid.alias("pid"), pname.alias("pname"), reason.alias(REASON)
-    )
-    return Parsed(checked, ("line_no", "pid", "pname"), source, "line_no")
+    return Parsed(_products(lines, ("line_no",)), ("line_no", "pid", "pname"), source, "line_no", raw=lines)
 
 
 def parse_feed(lines: DataFrame, side: str, source: str) -> Parsed:
     """``key,ts`` lines of one feed into (side, seq, key, ts); the key may be empty."""
-    fs = split_fields(F.col("value"))
-    key, ts = field(fs, 0), strict_int(field(fs, 1), 64)
-    checked = lines.select(
-        F.lit(side).alias("side"),
-        "seq",
-        "arrival",
-        F.col("value").alias("_raw"),
-        key.alias("key"),
-        ts.alias("ts"),
-        _reasons(
-            (F.col("value").isNull(), "null value"),
-            (F.size(fs) < 2, "fewer than two fields"),
-            (ts.isNull(), "ts is not a 64-bit integer"),
-        ).alias(REASON),
+    x = _split(lines, "seq", "arrival").select(
+        F.lit(side).alias("side"), "seq", "arrival", "_raw", F.size("_fs").alias("_n"),
+        field(F.col("_fs"), 0).alias("key"), strict_int(field(F.col("_fs"), 1), 64).alias("ts"),
+    )
+    checked = computed_once(
+        x.select(
+            "side", "seq", "arrival", "_raw", "key", "ts",
+            _reasons(
+                (F.col("_raw").isNull(), "null value"),
+                (F.col("_n") < 2, "fewer than two fields"),
+                (F.col("ts").isNull(), "ts is not a 64-bit integer"),
+            ).alias(REASON),
+        )
     )
-    return Parsed(checked, ("side", "seq", "key", "ts"), source, "seq")
+    return Parsed(checked, ("side", "seq", "key", "ts"), source, "seq", raw=lines)
 
 
 def parse_visit_records(records: DataFrame, source: str = "visit_topic") -> Parsed:
@@ -161,22 +171,28 @@ def parse_visit_records(records: DataFrame, source: str = "visit_topic") -> Pars
     Records with a null value carry nothing and are skipped, not rejected.
     ``ts`` is the record's own timestamp.
     """
-    text = F.col("value").cast("string")
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    checked = records.where(F.col("value").isNotNull()).select(
-        "partition",
-        "offset",
-        text.alias("_raw"),
-        csv_field(text, 1).alias("user"),
-        csv_field(text, 2).alias("url"),
-        F.col("timestamp").alias("ts"),
-        _reasons(
-            (text == "", "empty record"),
-            (F.pmod(quotes, F.lit(2)) == 1, "unclosed quote"),
-            (~is_two_field_record(text), "not exactly two CSV fields"),
-        ).alias(REASON),
+    x = records.where(F.col("value").isNotNull()).select(
+        "partition", "offset", F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("_raw")
+    )
+    x = x.withColumn("_ok", is_two_field_record(F.col("_raw")))
+    x = x.withColumns(
+        {
+            "user": F.when(F.col("_ok"), csv_field(F.col("_raw"), 1)),
+            "url": F.when(F.col("_ok"), csv_field(F.col("_raw"), 2)),
+        }
+    )
+    quotes = F.length("_raw") - F.length(F.replace(F.col("_raw"), F.lit('"'), F.lit("")))
+    checked = computed_once(
+        x.select(
+            "partition", "offset", "_raw", "user", "url", "ts",
+            _reasons(
+                (F.col("_raw") == "", "empty record"),
+                (F.pmod(quotes, F.lit(2)) == 1, "unclosed quote"),
+                (~F.col("_ok"), "not exactly two CSV fields"),
+            ).alias(REASON),
+        )
     )
-    return Parsed(checked, ("partition", "offset", "user", "url", "ts"), source, "offset", "partition")
+    return Parsed(checked, ("partition", "offset", "user", "url", "ts"), source, "offset", "partition", raw=records)
 
 
 # Table-level entry points: read the raw table under ``root`` and parse it.
