@@ -81,3 +81,19 @@ def test_topic_options_and_record_layout(spark):
     recs = to_topic_records(spark.createDataFrame([("a,b",)], "v string"), F.col("v"), "out")
     row = recs.collect()[0]
     assert row["key"] is None and bytes(row["value"]) == b"a,b" and row["topic"] == "out"
+
+
+def test_text_file_dimension_keeps_file_order(spark, scratch):
+    from rillet.sources.dimension import frozen, product_file_dimension, text_file_lines
+
+    path = f"{scratch}/products.txt"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("1,a\n2,b\n3,c\n1,z\n\nx,y\n")
+    numbered = sorted(tuple(r) for r in text_file_lines(spark, path).collect())
+    assert numbered == [(1, "1,a"), (2, "2,b"), (3, "3,c"), (4, "1,z"), (5, ""), (6, "x,y")]
+    dim, parsed = product_file_dimension(spark, path)
+    assert sorted(r["position"] for r in parsed.rejected.collect()) == [5, 6]
+    snapshot = frozen(dim)
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("1,changed\n")
+    assert sorted(tuple(r) for r in snapshot.collect()) == [(1, "z", 4), (2, "b", 2), (3, "c", 3)]
