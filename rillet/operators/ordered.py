@@ -93,7 +93,8 @@ def running_aggregate(
     inside = Window.partitionBy(_BUCKET).orderBy(_ORD).rangeBetween(Window.unboundedPreceding, frame_end)
     w = x.withColumns({f"{t}_in": agg(t).over(inside) for t in tmp.values()})
 
-    per_bucket = w.groupBy(_BUCKET).agg(*[agg(t).alias(t) for t in tmp.values()])
+    # Aggregating the window's output (not its input) keeps this on the same shuffle.
+    per_bucket = w.groupBy(_BUCKET).agg(*[agg(pick(F.col(t), F.col(f"{t}_in"))).alias(t) for t in tmp.values()])
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(_BUCKET, *[agg(t).over(earlier).alias(f"{t}_c") for t in tmp.values()])
 
@@ -127,9 +128,11 @@ def last_value_before(
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(_ORD).rangeBetween(Window.unboundedPreceding, -1)
     w = x.withColumn("_in", F.last("_val", ignorenulls=True).over(inside))
 
-    last_in_bucket = w.groupBy(*keys, _BUCKET).agg(
-        F.max_by("_val", F.when(F.col("_val").isNotNull(), F.col(_ORD))).alias("_last")
-    )
+    # The bucket's last value is read from the window's output so the shuffle is shared;
+    # at equal orders a row's own value beats the one carried into it.
+    last = F.coalesce("_val", "_in")
+    rank = F.when(last.isNotNull(), F.struct(F.col(_ORD), F.col("_val").isNotNull()))
+    last_in_bucket = w.groupBy(*keys, _BUCKET).agg(F.max_by(last, rank).alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_bucket.select(*keys, _BUCKET, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.format import summary_line, window_label
-from rillet.operators.ordered import running_aggregate
+from rillet.operators.ordered import OrderBuckets, running_aggregate
 from rillet.operators.topk import top_k
 from rillet.plans.ingest import log_records
 from rillet.session import prepare
@@ -165,11 +165,25 @@ def emissions(
         )
         .withColumn("k", F.floor((_ms(F.col("window_end")) + disorder_ms - offset) / slide_ms).cast("long"))
     )
-    cells = records.groupBy(cell.alias("k")).agg(F.min("seq").alias("v")).withColumn("kind", F.lit(0))
-    thresholds = per_window.select("k").distinct().withColumn("v", F.lit(None).cast("long")).withColumn("kind", F.lit(1))
+    # Cells come from the audited rows (every valid record is in at least one of them).
+    cells = audited.groupBy(cell.alias("k")).agg(F.min("seq").alias("v"))
+    lo, hi = cells.agg(F.min("k"), F.max("k")).first()
+    if lo is None:
+        lo = hi = 0
+    reach = (size_ms + disorder_ms) // slide_ms + 2
+    # Every threshold cell from the first record cell to past the last window's end.
+    dense = records.sparkSession.range(lo - reach, hi + reach + 1).select(F.col("id").alias("k"))
+    grid = dense.join(cells, "k", "left")
+    n_buckets = max(1, 2 * records.sparkSession.sparkContext.defaultParallelism)
+    span = hi - lo + 2 * reach + 1
     suffix = running_aggregate(
-        cells.unionByName(thresholds), -2 * F.col("k") + F.col("kind"), {"cross_seq": F.col("v")}, how="min", inclusive=True
-    ).where(F.col("kind") == 1).select("k", "cross_seq")
+        grid,
+        -F.col("k"),
+        {"cross_seq": F.col("v")},
+        how="min",
+        inclusive=True,
+        buckets=OrderBuckets(-(hi + reach), max(1, -(-span // n_buckets)), n_buckets),
+    ).select("k", "cross_seq")
 
     w = per_window.join(suffix, "k", "left")
     k1 = (

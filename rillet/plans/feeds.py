@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rillet.functions.format import pair_line
 from rillet.operators.interval import interval_join
 from rillet.operators.ordered import running_aggregate
-from rillet.plans.ingest import feed_records
+from rillet.plans.ingest import feed_records, joint_buckets
 from rillet.session import prepare
 
 LOWER_MS = -2_000
@@ -86,9 +86,9 @@ def match_rate(left: DataFrame, found: DataFrame) -> DataFrame:
     return res.withColumn("match_rate", F.col("matched") / F.col("left_records"))
 
 
-def kept_pairs_text(records: DataFrame) -> DataFrame:
+def kept_pairs_text(records: DataFrame, buckets=None) -> DataFrame:
     """The pairs of kept records, rendered as ``LEFT:(k,t) => RIGHT:(k,t)`` lines."""
-    kept = with_lateness(records).where(~F.col("dropped"))
+    kept = with_lateness(records, buckets=buckets).where(~F.col("dropped"))
     found = pairs(kept.where(F.col("side") == "left"), kept.where(F.col("side") == "right"))
     return found.select("left_seq", "right_seq", pair_line(F.col("key"), F.col("left_ts"), F.col("right_ts")).alias("value"))
 
@@ -123,8 +123,9 @@ def interval_match_rate_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interval_match(spark: SparkSession, root: str) -> DataFrame:
-    left, right = _typed(spark, root)
-    return kept_pairs_text(left.unionByName(right))
+    prepare(spark)
+    left, right = feed_records(spark, root)
+    return kept_pairs_text(left.valid.unionByName(right.valid), joint_buckets(left, right))
 
 
 def feed_late_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +133,7 @@ def feed_late_counts(spark: SparkSession, root: str) -> DataFrame:
     left, right = feed_records(spark, root)
     checked = left.checked.unionByName(right.checked)
     valid = checked.where(F.col("reason").isNull()).select("side", "seq", "ts", "arrival")
-    late = with_lateness(valid).where(F.col("dropped")).groupBy(
+    late = with_lateness(valid, buckets=joint_buckets(left, right)).where(F.col("dropped")).groupBy(
         "side", F.date_trunc("hour", "arrival").alias("hour")
     ).agg(F.count(F.lit(1)).alias("dropped"))
     counts = checked.groupBy("side", F.date_trunc("hour", "arrival").alias("hour")).agg(

@@ -244,3 +244,15 @@ def typed_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def typed_product_lines(spark: SparkSession, root: str) -> DataFrame:
     """Valid product updates of the product_lines table."""
     return product_updates(spark, root).valid
+
+
+def joint_buckets(*parsed: Parsed, buckets: int | None = None):
+    """Buckets of a position shared by several raw inputs (one arrival order), from raw columns only."""
+    from rillet.operators.ordered import order_buckets
+
+    union = None
+    for p in parsed:
+        base = p.raw if p.raw is not None else p.checked
+        col = base.select(F.col(p.position).alias("_pos"))
+        union = col if union is None else union.unionByName(col)
+    return order_buckets(union, "_pos", buckets)

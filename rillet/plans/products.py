@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.ordered import last_value_before
 from rillet.operators.topk import top_k
-from rillet.plans.ingest import order_records, product_file_lines, product_updates
+from rillet.plans.ingest import joint_buckets, order_records, product_file_lines, product_updates
 from rillet.session import prepare
 from rillet.sources.tables import read_table
 
@@ -120,9 +120,10 @@ def reconcile(file_dim: DataFrame, stream_dim: DataFrame) -> DataFrame:
 
 def both_names(spark: SparkSession, root: str) -> DataFrame:
     """Each valid order with its changing-dimension name and its product-file name."""
-    orders = order_records(spark, root).valid_with("arrival")
-    updates = product_updates(spark, root).valid
-    stream_named = enrich_changing(orders, updates).withColumnRenamed("pname", "stream_pname")
+    o, u = order_records(spark, root), product_updates(spark, root)
+    stream_named = enrich_changing(o.valid_with("arrival"), u.valid, joint_buckets(o, u)).withColumnRenamed(
+        "pname", "stream_pname"
+    )
     file_dim = dimension_from_lines(product_file_lines(spark, root).valid)
     return enrich_with(stream_named, file_dim, "file_pname")
 
@@ -158,8 +159,8 @@ def connect_order_product(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_changing_orders(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    out = enrich_changing(order_records(spark, root).valid, product_updates(spark, root).valid)
-    return out.select("seq", "pid", "pname", "ts")
+    o, u = order_records(spark, root), product_updates(spark, root)
+    return enrich_changing(o.valid, u.valid, joint_buckets(o, u)).select("seq", "pid", "pname", "ts")
 
 
 def enrich_file_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -208,8 +209,8 @@ def enrichment_disagreement(spark: SparkSession, root: str) -> DataFrame:
 
 def order_volume_by_product_window(spark: SparkSession, root: str, window: str = "5 minutes") -> DataFrame:
     prepare(spark)
-    orders = order_records(spark, root).valid_with("arrival")
-    named = enrich_changing(orders, product_updates(spark, root).valid)
+    o, u = order_records(spark, root), product_updates(spark, root)
+    named = enrich_changing(o.valid_with("arrival"), u.valid, joint_buckets(o, u))
     return named.groupBy(F.window("arrival", window).alias("w"), "pid", "pname").agg(
         F.count(F.lit(1)).alias("orders")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "pid", "pname", "orders")
