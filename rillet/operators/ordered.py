@@ -37,6 +37,10 @@ class OrderBuckets:
         # earlier bucket than a row with a smaller order.
         return F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
+    def negated(self) -> "OrderBuckets":
+        """The same cut for the negated order (for scans from the end backwards)."""
+        return OrderBuckets(-(self.low + self.width * self.count - 1), self.width, self.count)
+
 
 def order_buckets(df: DataFrame, order: str | Column, buckets: int | None = None) -> OrderBuckets:
     """Size buckets for ``order`` from one pass of min, max and count.

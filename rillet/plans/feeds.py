@@ -142,3 +142,26 @@ def feed_late_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(late, ["side", "hour"], "left").select(
         "side", "hour", "rows", "valid", F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped")
     )
+
+
+def gap_profile(found: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per key: pair count and the spread of right-minus-left gaps (exact extremes and mean, approximate quartiles)."""
+    q = F.percentile_approx("gap_ms", [0.25, 0.5, 0.75], accuracy)
+    res = found.groupBy("key").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.min("gap_ms").alias("min_gap"),
+        F.max("gap_ms").alias("max_gap"),
+        F.avg("gap_ms").alias("mean_gap"),
+        q.alias("q"),
+    )
+    return res.select(
+        "key", "pairs", "min_gap",
+        F.col("q")[0].alias("p25_gap"), F.col("q")[1].alias("p50_gap"), F.col("q")[2].alias("p75_gap"),
+        "max_gap", "mean_gap",
+    )
+
+
+def interval_gap_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per key, how far right events of interval pairs fall from their left events."""
+    left, right = _typed(spark, root)
+    return gap_profile(pairs(left, right))

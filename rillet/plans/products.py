@@ -41,10 +41,11 @@ def latest_by_key(updates: DataFrame) -> DataFrame:
     return updates.groupBy("pid").agg(F.max_by("pname", "seq").alias("pname"), F.max("seq").alias("seq"))
 
 
-def history(updates: DataFrame) -> DataFrame:
+def history(updates: DataFrame, buckets=None) -> DataFrame:
     """Each update with the previous name of its pid and the seq of the next update."""
-    prev = last_value_before(updates, ["pid"], "seq", F.col("pname"), "previous")
-    both = last_value_before(prev, ["pid"], "seq", F.col("seq"), "next_seq", after=True)
+    prev = last_value_before(updates, ["pid"], "seq", F.col("pname"), "previous", buckets=buckets)
+    after = buckets.negated() if buckets is not None else None
+    both = last_value_before(prev, ["pid"], "seq", F.col("seq"), "next_seq", after=True, buckets=after)
     return both.select("pid", "previous", "pname", "seq", "next_seq")
 
 
@@ -143,7 +144,8 @@ def current_products(spark: SparkSession, root: str) -> DataFrame:
 
 def product_history(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    return history(product_updates(spark, root).valid)
+    parsed = product_updates(spark, root)
+    return history(parsed.valid, parsed.order_buckets())
 
 
 def products_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

@@ -72,3 +72,37 @@ def key_skew_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ranked.join(F.broadcast(totals), "source").select(
         "source", F.col("rank").cast("int"), "key", "rows", (F.col("rows") / F.col("_total")).alias("share")
     )
+
+
+def key_variants(keyed: DataFrame) -> DataFrame:
+    """Keys that differ from another key of the same source only by case or surrounding spaces.
+
+    ``keyed`` holds (source, key).  One row per source and raw variant of a
+    normalized key (lowercased, spaces trimmed) that has at least two variants,
+    with the variant's rows and the number of variants; the raw keys are
+    counted by an aggregate, never collected.
+    """
+    norm = F.lower(F.trim(F.col("key")))
+    per_variant = keyed.groupBy("source", norm.alias("normal_key"), "key").agg(F.count(F.lit(1)).alias("rows"))
+    counts = per_variant.groupBy("source", "normal_key").agg(F.count(F.lit(1)).alias("variants"))
+    return (
+        per_variant.join(counts.where(F.col("variants") > 1), ["source", "normal_key"])
+        .select("source", "normal_key", F.col("key").alias("variant"), "rows", "variants")
+    )
+
+
+def key_variant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per keyed text source, the keys that only differ by case or surrounding spaces."""
+    prepare(spark)
+    left, right = feed_records(spark, root)
+    sources = {
+        "log_lines": log_records(spark, root).valid.select(F.col("name").alias("key")),
+        "feed_left": left.valid.select("key"),
+        "feed_right": right.valid.select("key"),
+        "visit_topic": visit_records(spark, root).valid.select(F.col("user").alias("key")),
+    }
+    keyed = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("source"), F.col("key")) for name, df in sources.items()],
+    )
+    return key_variants(keyed)

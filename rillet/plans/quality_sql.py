@@ -1,3 +1,21 @@
 """DuckDB statements for the quality reports."""
 
 DEDUPE_LOG_LINES_SQL = "SELECT DISTINCT seq, arrival, value FROM log_lines"
+
+from rillet.plans.activity_sql import VALID_LOG_RECORDS_SQL  # noqa: E402
+from rillet.plans.ingest_sql import VALID_FEEDS_CTE  # noqa: E402
+from rillet.plans.visits_sql import DECODED_CTE  # noqa: E402
+
+# Log names, feed keys and visit users that differ only by case or surrounding spaces.
+KEY_VARIANT_REPORT_SQL = VALID_LOG_RECORDS_SQL + f""", {VALID_FEEDS_CTE}, {DECODED_CTE},
+keyed AS (
+  SELECT 'log_lines' AS source, name AS key FROM recs
+  UNION ALL SELECT 'feed_' || side, key FROM valid_feeds
+  UNION ALL SELECT 'visit_topic', "user" FROM decoded
+),
+per_variant AS (
+  SELECT source, lower(trim(key, ' ')) AS normal_key, key AS variant, count(*) AS rows FROM keyed GROUP BY 1, 2, 3
+)
+SELECT source, normal_key, variant, rows, count(*) OVER (PARTITION BY source, normal_key) AS variants
+FROM per_variant QUALIFY count(*) OVER (PARTITION BY source, normal_key) > 1
+"""

@@ -140,3 +140,17 @@ def test_dedupe_keeps_one_row_per_seq(spark):
     con = duckdb.connect()
     n = con.execute(f"SELECT count(DISTINCT seq) FROM '{root}/log_lines.parquet'").fetchone()[0]
     assert got.count() == n == got.select("seq").distinct().count()
+
+
+def test_gap_profile_matches_pairs(spark):
+    from rillet.plans import feeds
+
+    root = str(data_dir() / "sf0.01")
+    pairs = feeds.interval_pairs(spark, root).toPandas()
+    got = feeds.interval_gap_profile(spark, root).toPandas().set_index("key")
+    for key, g in pairs.groupby("key"):
+        row = got.loc[key]
+        gaps = sorted(g["gap_ms"])
+        assert row["pairs"] == len(gaps) and row["min_gap"] == gaps[0] and row["max_gap"] == gaps[-1]
+        assert math.isclose(row["mean_gap"], sum(gaps) / len(gaps))
+        assert row["p50_gap"] in gaps

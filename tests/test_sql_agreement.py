@@ -46,6 +46,7 @@ PAIRS = {
     "visits_per_user_minute": (visits.visits_per_user_minute, visits_sql.VISITS_PER_USER_MINUTE_SQL),
     "top_urls_per_day": (visits.top_urls_per_day, visits_sql.TOP_URLS_PER_DAY_SQL),
     "dedupe_log_lines": (quality.dedupe_log_lines, quality_sql.DEDUPE_LOG_LINES_SQL),
+    "key_variant_report": (quality.key_variant_report, quality_sql.KEY_VARIANT_REPORT_SQL),
     "sliding_activity": (activity.sliding_activity, activity_sql.SLIDING_ACTIVITY_SQL),
     "sliding_activity_counts": (activity.sliding_activity_counts, activity_sql.SLIDING_ACTIVITY_COUNTS_SQL),
     "late_record_audit": (activity.late_record_audit, activity_sql.LATE_RECORD_AUDIT_SQL),
