@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TARGET_ROWS_PER_BUCKET = 250_000
+TARGET_ROWS_PER_BUCKET = 100_000
 MAX_BUCKETS = 1_000_000
 BROADCAST_BUCKETS = 200_000
 

@@ -43,6 +43,32 @@ def _ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
+def collapse_copies(records: DataFrame) -> DataFrame:
+    """One row per seq with ``copies``: how many times that delivery was replayed.
+
+    Copies share seq and are equal in every column, so every rule that
+    depends on seq gives them the same answer.  The grouping combines copies
+    map-side, so even a replay group holding a large share of all rows never
+    reaches one task whole.
+    """
+    if "copies" in records.columns:
+        return records
+    cols = [c for c in records.columns if c != "seq"]
+    return records.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """One row per copy again."""
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_copy", "copies")
+
+
+def _expanded(recs: Column) -> Column:
+    """A sorted list of (seq, time, copies) as (seq, time) with each entry repeated per copy."""
+    return F.flatten(
+        F.transform(recs, lambda r: F.array_repeat(F.struct(r["seq"].alias("seq"), r["time"].alias("time")), r["copies"].cast("int")))
+    )
+
+
 def assign_windows(records: DataFrame, size_ms: int = SIZE_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """One row per record and sliding window holding it: adds window_start and window_end."""
     w = F.window("event_time", _interval(size_ms), _interval(slide_ms))
@@ -81,8 +107,8 @@ def audit(
     buckets=None,
     prior_max: int | None = None,
 ) -> DataFrame:
-    """Every record-window pair with its outcome: on_time, late or dropped."""
-    assigned = assign_windows(with_max_before(records, buckets, prior_max), size_ms, slide_ms)
+    """Every distinct record-window pair with its outcome and the record's ``copies``."""
+    assigned = assign_windows(with_max_before(collapse_copies(records), buckets, prior_max), size_ms, slide_ms)
     return assigned.withColumn(
         "outcome", outcome(F.col("max_before"), F.col("window_end"), disorder_ms, lateness_ms)
     )
@@ -91,12 +117,12 @@ def audit(
 def window_results(audited: DataFrame, with_times: bool = True) -> DataFrame:
     """Per name and window: kept records ``n`` and their time texts in seq order."""
     kept = audited.where(F.col("outcome") != "dropped")
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.sum("copies").alias("n")]
     if with_times:
-        aggs.append(F.sort_array(F.collect_list(F.struct("seq", "time"))).alias("_recs"))
+        aggs.append(F.sort_array(F.collect_list(F.struct("seq", "time", "copies"))).alias("_recs"))
     out = kept.groupBy("name", "window_start", "window_end").agg(*aggs)
     if with_times:
-        out = out.withColumn("times", F.transform("_recs", lambda r: r["time"])).drop("_recs")
+        out = out.withColumn("times", F.transform(_expanded(F.col("_recs")), lambda r: r["time"])).drop("_recs")
     return out
 
 
@@ -159,10 +185,11 @@ def emissions(
         audited.where(F.col("outcome") != "dropped")
         .groupBy("name", "window_start", "window_end")
         .agg(
-            F.sort_array(F.collect_list(F.struct("seq", "time"))).alias("recs"),
+            F.sort_array(F.collect_list(F.struct("seq", "time", "copies"))).alias("recs"),
             F.min("seq").alias("first_seq"),
-            F.count(F.lit(1)).alias("total"),
+            F.sum("copies").alias("total"),
         )
+        .withColumn("recs", _expanded(F.col("recs")))
         .withColumn("k", F.floor((_ms(F.col("window_end")) + disorder_ms - offset) / slide_ms).cast("long"))
     )
     # Cells come from the audited rows (every valid record is in at least one of them).
@@ -210,9 +237,10 @@ def late_rates(audited: DataFrame) -> DataFrame:
     """Per name and hour of window start: pair counts per outcome and the dropped share."""
     hour = F.date_trunc("hour", "window_start").alias("hour")
     counts = audited.groupBy("name", hour).agg(
-        F.count(F.when(F.col("outcome") == "on_time", 1)).alias("on_time"),
-        F.count(F.when(F.col("outcome") == "late", 1)).alias("late"),
-        F.count(F.when(F.col("outcome") == "dropped", 1)).alias("dropped"),
+        *[
+            F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("copies"))), F.lit(0)).alias(o)
+            for o in ("on_time", "late", "dropped")
+        ]
     )
     total = F.col("on_time") + F.col("late") + F.col("dropped")
     return counts.withColumn("dropped_share", F.col("dropped") / total)
@@ -267,7 +295,7 @@ def sliding_window_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_record_audit(spark: SparkSession, root: str) -> DataFrame:
-    return _audited(spark, root).select("seq", "name", "ts", "window_start", "window_end", "outcome")
+    return expand_copies(_audited(spark, root)).select("seq", "name", "ts", "window_start", "window_end", "outcome")
 
 
 def sliding_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -290,8 +318,8 @@ def write_activity_lines(spark: SparkSession, root: str, out_dir: str) -> None:
 def dropped_log_records(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     parsed = log_records(spark, root)
-    recs = with_max_before(parsed.valid_with("arrival"), parsed.order_buckets())
-    return dropped_everywhere(recs).select("seq", "name", "time", "ts", "arrival")
+    recs = with_max_before(collapse_copies(parsed.valid_with("arrival")), parsed.order_buckets())
+    return expand_copies(dropped_everywhere(recs)).select("seq", "name", "time", "ts", "arrival")
 
 
 def sliding_activity_emissions(spark: SparkSession, root: str) -> DataFrame:
@@ -332,7 +360,7 @@ def backfill_rows(records: DataFrame, start: str, end: str, buckets=None) -> Dat
     """
     lo = F.to_timestamp(F.lit(start))
     hi = F.to_timestamp(F.lit(end))
-    with_max = with_max_before(records, buckets)
+    with_max = with_max_before(collapse_copies(records), buckets)
     near = with_max.where(
         (F.col("event_time") >= lo) & (F.col("event_time") < hi + F.expr(f"INTERVAL {SIZE_MS} MILLISECONDS"))
     )
