@@ -53,8 +53,10 @@ def collapse_copies(records: DataFrame) -> DataFrame:
     """
     if "copies" in records.columns:
         return records
-    cols = [c for c in records.columns if c != "seq"]
-    return records.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
+    cols = [c for c in records.columns if c not in ("seq", "event_time")]
+    out = records.groupBy("seq").agg(*[F.any_value(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
+    # Event time is the same instant as ts; rebuilding it keeps the shuffled rows narrow.
+    return out.withColumn("event_time", F.timestamp_millis("ts")) if "event_time" in records.columns else out
 
 
 def expand_copies(df: DataFrame) -> DataFrame:
