@@ -377,3 +377,38 @@ def backfill_sliding_activity(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     parsed = log_records(spark, root)
     return backfill_rows(parsed.valid, BACKFILL_FROM, BACKFILL_TO, parsed.order_buckets())
+
+
+def write_result_table(result: DataFrame, path: str) -> None:
+    """Create an activity result table at ``path``, partitioned by the UTC day of window start."""
+    result.withColumn("window_day", F.to_date("window_start")).write.mode("errorifexists").partitionBy(
+        "window_day"
+    ).parquet(path)
+
+
+def replace_range(result_rows: DataFrame, path: str, start: str, end: str) -> None:
+    """Replace the windows starting in ``[start, end)`` of the result table at ``path``.
+
+    The range must cover whole UTC days.  Only the day partitions present in
+    the new rows are rewritten (dynamic partition overwrite); every other day
+    is left untouched.
+    """
+    for bound in (start, end):
+        if not bound.endswith("00:00:00"):
+            raise ValueError("backfill ranges must start and end at midnight UTC")
+    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    rows = result_rows.where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
+    (
+        rows.withColumn("window_day", F.to_date("window_start"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("window_day")
+        .parquet(path)
+    )
+
+
+def backfill_table(spark: SparkSession, root: str, path: str, start: str = BACKFILL_FROM, end: str = BACKFILL_TO) -> None:
+    """Recompute ``[start, end)`` from stored history and replace that range in the result table."""
+    prepare(spark)
+    parsed = log_records(spark, root)
+    replace_range(backfill_rows(parsed.valid, start, end, parsed.order_buckets()), path, start, end)

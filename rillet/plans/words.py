@@ -34,10 +34,21 @@ def totals(toks: DataFrame) -> DataFrame:
     return toks.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def windowed_counts(lines: DataFrame, tokenizer: Tokenizer, window: str = "5 seconds") -> DataFrame:
-    """Per tumbling arrival window and token: occurrences; windows are aligned to the epoch."""
-    toks = tokens(lines, tokenizer, ("arrival",))
-    return toks.groupBy(F.window("arrival", window).alias("w"), F.col("token").alias("word")).agg(
+def windowed_counts(
+    lines: DataFrame, tokenizer: Tokenizer, window: str = "5 seconds", time_col: str | None = "arrival"
+) -> DataFrame:
+    """Per tumbling window and token: occurrences; windows are aligned to the epoch.
+
+    Windows follow the recorded ``arrival`` column by default, so a replay
+    gives the same counts; with ``time_col=None`` they follow the processing
+    clock (``current_timestamp()``, fixed per micro-batch), which cannot be
+    replayed.
+    """
+    if time_col is None:
+        lines = lines.withColumn("_now", F.current_timestamp())
+        time_col = "_now"
+    toks = tokens(lines, tokenizer, (time_col,))
+    return toks.groupBy(F.window(time_col, window).alias("w"), F.col("token").alias("word")).agg(
         F.count(F.lit(1)).alias("n")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n")
 

@@ -66,6 +66,13 @@ class ExactIntervalBatch:
                 "left_seq", "right_seq", pair_line(F.col("key"), F.col("left_ts"), F.col("right_ts")).alias("value")
             )
             write_batch(text, f"{self.out}/pairs", batch_id)
+            (
+                text.select("value", F.lit(batch_id).cast("long").alias(BATCH))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH)
+                .text(f"{self.out}/lines")
+            )
             write_batch(kept, f"{self.out}/buffer", batch_id)
             save_max(
                 valid,

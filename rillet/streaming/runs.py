@@ -90,7 +90,8 @@ def resume_click_etl(spark: SparkSession, root: str, chunks: int = CHUNKS) -> Da
     run_in_two_legs(
         replay,
         lambda: SV.click_etl_stream(
-            spark, SV.visit_source(replay.path("visit_topic")), sink, f"{base}/quarantine", f"{base}/checkpoint"
+            spark, SV.visit_source(replay.path("visit_topic")), sink, f"{base}/quarantine", f"{base}/checkpoint",
+            topic_dir=f"{base}/topic",
         ),
     )
     return SV.read_sink(spark, sink)

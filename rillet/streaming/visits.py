@@ -16,6 +16,7 @@ from rillet.plans.ingest import parse_visit_records
 from rillet.plans.visits import copy_with_suffix
 from rillet.sources.catalog import TableSpec, declare, insert_by_position
 from rillet.sources.tables import TOPIC_SCHEMA
+from rillet.sources.topic import to_topic_records
 from rillet.streaming.sinks import read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -31,16 +32,25 @@ def visit_sink(path: str) -> TableSpec:
     return TableSpec("visit_sink", SINK_SCHEMA, "parquet", {}, path)
 
 
+OUT_TOPIC = "visits_2"
+
+
 class ClickCopyBatch:
-    def __init__(self, sink: TableSpec, quarantine_dir: str):
+    """Decode, rewrite and insert one micro-batch; also emit it in the topic layout (no key, CSV bytes)."""
+
+    def __init__(self, sink: TableSpec, quarantine_dir: str, topic_dir: str | None = None, topic: str = OUT_TOPIC):
         self.sink, self.quarantine = sink, quarantine_dir.rstrip("/")
+        self.topic_dir, self.topic = topic_dir, topic
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         records = records.persist()
         try:
             parsed = parse_visit_records(records)
             write_batch(parsed.rejected, self.quarantine, batch_id)
-            write_batch(insert_by_position(copy_with_suffix(parsed.valid), self.sink), self.sink.path, batch_id)
+            copies = insert_by_position(copy_with_suffix(parsed.valid), self.sink)
+            write_batch(copies, self.sink.path, batch_id)
+            if self.topic_dir:
+                write_batch(to_topic_records(copies, F.col("value"), self.topic), self.topic_dir, batch_id)
         finally:
             records.unpersist()
 
@@ -52,11 +62,12 @@ def click_etl_stream(
     quarantine_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
+    topic_dir: str | None = None,
 ) -> StreamingQuery:
     """Start copying visit records from the source table to the sink table, earliest records first."""
     records = declare(spark, source, streaming=True)
     return (
-        records.writeStream.foreachBatch(ClickCopyBatch(sink, quarantine_dir))
+        records.writeStream.foreachBatch(ClickCopyBatch(sink, quarantine_dir, topic_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()

@@ -43,3 +43,38 @@ def test_idle_inputs_still_close_windows(spark):
     closed = runs.idle_input_progress(spark, root, chunks=4)
     assert closed.count() > 0
     assert closed.where("n <= 0").count() == 0
+
+
+def test_file_enrichment_stream_uses_the_dimension_frozen_at_start(spark, scratch):
+    from rillet.plans.ingest import product_file_lines
+    from rillet.sources.tables import read_table
+    from rillet.streaming.enrich_file import enrich_file_stream
+    from rillet.streaming.replay import OrderedReplay, run_in_two_legs
+    from rillet.streaming.sinks import read_batches
+
+    root = str(data_dir() / "sf0.001")
+    dim = products.dimension_from_lines(product_file_lines(spark, root).valid)
+    replay = OrderedReplay({"order_lines": read_table(spark, root, "order_lines")}, "seq", f"{scratch}/in", 4)
+    run_in_two_legs(
+        replay, lambda: enrich_file_stream(spark, replay.path("order_lines"), dim, f"{scratch}/out", f"{scratch}/chk")
+    )
+    got = read_batches(spark, f"{scratch}/out/orders").select("seq", "pid", "pname", "ts")
+    want = products.enrich_file_orders(spark, root)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_backfill_replaces_only_its_days(spark, scratch):
+    from pyspark.sql import functions as F
+
+    root = str(data_dir() / "sf0.001")
+    path = f"{scratch}/activity"
+    full = activity.sliding_activity(spark, root)
+    # Made-up damage: every count in the table is set to zero before the backfill repairs one day.
+    activity.write_result_table(full.withColumn("n", F.lit(0).cast("long")), path)
+    activity.backfill_table(spark, root, path)
+    table = spark.read.parquet(path).drop("window_day")
+    day = "window_start >= '2026-02-03 00:00:00' AND window_start < '2026-02-04 00:00:00'"
+    inside, outside = table.where(day), table.where(f"NOT ({day})")
+    assert inside.count() == full.where(day).count() > 0
+    assert inside.exceptAll(full.where(day).select(*inside.columns)).count() == 0
+    assert outside.where("n <> 0").count() == 0 and outside.count() == full.where(f"NOT ({day})").count()
