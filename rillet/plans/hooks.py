@@ -9,7 +9,6 @@ summary.  Tests check both against the native operators they mirror.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.functions.hooks import flat_map, map_records
 from rillet.plans import activity as A

@@ -1,10 +1,10 @@
 """DuckDB statements for the quality reports."""
 
-DEDUPE_LOG_LINES_SQL = "SELECT DISTINCT seq, arrival, value FROM log_lines"
+from rillet.plans.activity_sql import VALID_LOG_RECORDS_SQL
+from rillet.plans.ingest_sql import VALID_FEEDS_CTE
+from rillet.plans.visits_sql import DECODED_CTE
 
-from rillet.plans.activity_sql import VALID_LOG_RECORDS_SQL  # noqa: E402
-from rillet.plans.ingest_sql import VALID_FEEDS_CTE  # noqa: E402
-from rillet.plans.visits_sql import DECODED_CTE  # noqa: E402
+DEDUPE_LOG_LINES_SQL = "SELECT DISTINCT seq, arrival, value FROM log_lines"
 
 # Log names, feed keys and visit users that differ only by case or surrounding spaces.
 KEY_VARIANT_REPORT_SQL = VALID_LOG_RECORDS_SQL + f""", {VALID_FEEDS_CTE}, {DECODED_CTE},

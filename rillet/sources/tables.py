@@ -72,7 +72,7 @@ def read_table(spark: SparkSession, root: str, name: str, min_splits: int | None
 
     A Parquet file splits only at row-group borders, so a table kept as a few
     large row groups is scanned by a few tasks, and so is every per-row parse
-    that follows.  Such a scan is spread round-robin over ``min_splits``
+    that follows.  Such a scan is spread over ``min_splits``
     partitions (default: the cluster's parallelism) by a hash of each row's
     position in the scan, which a re-run task reads again in the same order,
     so rows land in the same partition on a retry.  Identical rows are spread

@@ -66,8 +66,13 @@ def test_lateness_outcomes_and_lists(spark):
     assert outcome[(7, 0)] == "dropped" and outcome[(7, 3)] == "late"
     assert all(v == "on_time" for k, v in outcome.items() if k[0] in (1, 2, 3, 4, 6))
     res = {(r["name"], r["window_start"]): list(r["times"]) for r in A.activity(audited).collect()}
-    t = lambda s: at(s).strftime("%Y-%m-%d %H:%M:%S")
-    ws = lambda s: at(s).replace(tzinfo=None)
+
+    def t(s):
+        return at(s).strftime("%Y-%m-%d %H:%M:%S")
+
+    def ws(s):
+        return at(s).replace(tzinfo=None)
+
     assert res == {
         ("a", ws(-3)): [t(1)], ("a", ws(0)): [t(1), t(4), t(2)], ("a", ws(3)): [t(4), t(3)],
         ("a", ws(33)): [t(36)], ("a", ws(36)): [t(36)], ("a", ws(39)): [t(41)], ("b", ws(0)): [t(2)],
@@ -144,6 +149,7 @@ def test_inner_lookup(spark):
 
 
 def test_malformed_lines_follow_the_strict_rules(spark):
+    # Made-up malformed lines, one per rule.
     orders = parse_order_lines(
         lines(spark, [(i, 0, v) for i, v in enumerate(
             ["1,100,extra", "+1,100", "x,100", "1", "1, 100", " 1,100", "2147483648,1", "1,", "-5,-7", "1,1.0"])])
