@@ -76,3 +76,23 @@ def click_etl_stream(
 
 def read_sink(spark: SparkSession, sink: TableSpec) -> DataFrame:
     return read_batches(spark, sink.path).select(*[f.name for f in sink.struct.fields])
+
+
+def topic_lines_stream(
+    spark: SparkSession, source: TableSpec, out_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append topic record values as text lines; read progress lives in the checkpoint.
+
+    Over a live topic declared with ``sources.topic.kafka_source_options`` the
+    start position ('earliest' or 'latest') applies to the first run only;
+    restarts continue after the last record read.
+    """
+    records = declare(spark, source, streaming=True)
+    lines = records.select("partition", "offset", F.col("value").cast("string").alias("line"))
+    return (
+        lines.writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )

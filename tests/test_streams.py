@@ -78,3 +78,17 @@ def test_backfill_replaces_only_its_days(spark, scratch):
     assert inside.count() == full.where(day).count() > 0
     assert inside.exceptAll(full.where(day).select(*inside.columns)).count() == 0
     assert outside.where("n <> 0").count() == 0 and outside.count() == full.where(f"NOT ({day})").count()
+
+
+def test_topic_lines_stream_continues_after_restart(spark, scratch):
+    from rillet.sources.tables import read_table
+    from rillet.streaming import visits as stream_visits
+    from rillet.streaming.replay import OrderedReplay, run_in_two_legs
+
+    root = str(data_dir() / "sf0.001")
+    replay = OrderedReplay({"visit_topic": read_table(spark, root, "visit_topic")}, "offset", f"{scratch}/in", 4)
+    source = stream_visits.visit_source(replay.path("visit_topic"))
+    run_in_two_legs(replay, lambda: stream_visits.topic_lines_stream(spark, source, f"{scratch}/out", f"{scratch}/chk"))
+    got = spark.read.parquet(f"{scratch}/out")
+    want = visits.decode_topic_lines(spark, root)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
