@@ -92,3 +92,12 @@ def test_topic_lines_stream_continues_after_restart(spark, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     want = visits.decode_topic_lines(spark, root)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+@pytest.mark.parametrize("chunks", [2, 7])
+def test_changing_dimension_does_not_depend_on_batch_cuts(spark, chunks):
+    root = str(data_dir() / "odd")
+    got = runs.resume_enrich_changing(spark, root, chunks=chunks)
+    want = products.enrich_changing_orders(spark, root)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
