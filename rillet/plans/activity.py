@@ -194,8 +194,7 @@ def emissions(
         .withColumn("recs", _expanded(F.col("recs")))
         .withColumn("k", F.floor((_ms(F.col("window_end")) + disorder_ms - offset) / slide_ms).cast("long"))
     )
-    # Cells come from the audited rows (every valid record is in at least one of them).
-    cells = audited.groupBy(cell.alias("k")).agg(F.min("seq").alias("v"))
+    cells = records.groupBy(cell.alias("k")).agg(F.min("seq").alias("v"))
     lo, hi = cells.agg(F.min("k"), F.max("k")).first()
     if lo is None:
         lo = hi = 0

@@ -17,7 +17,7 @@ from rillet.functions.csv import csv_field, is_two_field_record
 from rillet.functions.fields import TIME_TEXT, TIME_PATTERN, field, split_fields, strict_int
 from rillet.operators.once import computed_once
 from rillet.session import prepare
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, spread
 
 REASON = "reason"
 
@@ -70,7 +70,7 @@ def _reasons(*rules: tuple[Column, str]) -> Column:
 
 def _split(lines: DataFrame, *keep: str) -> DataFrame:
     """Raw value and its comma-separated fields, computed once."""
-    return lines.select(*keep, F.col("value").alias("_raw"), split_fields(F.col("value")).alias("_fs"))
+    return spread(lines).select(*keep, F.col("value").alias("_raw"), split_fields(F.col("value")).alias("_fs"))
 
 
 def parse_log_lines(lines: DataFrame, source: str = "log_lines") -> Parsed:
@@ -171,7 +171,7 @@ def parse_visit_records(records: DataFrame, source: str = "visit_topic") -> Pars
     Records with a null value carry nothing and are skipped, not rejected.
     ``ts`` is the record's own timestamp.
     """
-    x = records.where(F.col("value").isNotNull()).select(
+    x = spread(records).where(F.col("value").isNotNull()).select(
         "partition", "offset", F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("_raw")
     )
     x = x.withColumn("_ok", is_two_field_record(F.col("_raw")))

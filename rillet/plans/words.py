@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from rillet.functions.text import ASCII_WORD, explode_tokens, space_tokens, word_tokens
 from rillet.operators.topk import top_k
 from rillet.session import prepare
-from rillet.sources.tables import read_table
+from rillet.sources.tables import read_table, spread
 
 Tokenizer = Callable[[Column], Column]
 
 
 def tokens(lines: DataFrame, tokenizer: Tokenizer, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """One row per token: the kept line columns, ``pos`` (0-based) and ``token``."""
-    return explode_tokens(lines, tokenizer(F.col("value")), list(keep))
+    return explode_tokens(spread(lines), tokenizer(F.col("value")), list(keep))
 
 
 def word_pattern_tokenizer(pattern: str = ASCII_WORD) -> Tokenizer:

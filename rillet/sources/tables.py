@@ -67,22 +67,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, min_splits: int | None = None) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``root`` with its declared schema.
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as Parquet under ``root`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Spread a bounded input with fewer partitions than ``min_splits`` before per-row work.
 
     A Parquet file splits only at row-group borders, so a table kept as a few
     large row groups is scanned by a few tasks, and so is every per-row parse
-    that follows.  Such a scan is spread over ``min_splits``
-    partitions (default: the cluster's parallelism) by a hash of each row's
-    position in the scan, which a re-run task reads again in the same order,
-    so rows land in the same partition on a retry.  Identical rows are spread
-    too.  A large table already has at least that many splits and is left
-    alone.
+    that follows.  Such an input is hashed over ``min_splits`` partitions
+    (default: the cluster's parallelism) by each row's position in the scan,
+    which a re-run task reads again in the same order, so rows land in the
+    same partition on a retry; identical rows are spread too.  A large input
+    already has at least that many splits and is left alone, as is a stream.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    want = min_splits or spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    want = min_splits or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want, F.monotonically_increasing_id())
+        return df.repartition(want, F.monotonically_increasing_id())
     return df
 
 
