@@ -77,3 +77,30 @@ SELECT name, date_trunc('hour', make_timestamp(ws * 1000)) AS hour,
        count(*) FILTER (WHERE outcome = 'dropped') / count(*) AS dropped_share
 FROM audit GROUP BY 1, 2
 """
+
+_RESULT_CTE = AUDIT_CTE_SQL + r""", result AS (
+  SELECT name, make_timestamp(ws * 1000) AS window_start, make_timestamp(we * 1000) AS window_end,
+         name || chr(9) || '[' || strftime(make_timestamp(ws * 1000), '%Y-%m-%d %H:%M:%S') || ','
+              || strftime(make_timestamp(we * 1000), '%Y-%m-%d %H:%M:%S') || ')' AS label,
+         count(*) AS n, list(time ORDER BY seq) AS times
+  FROM audit WHERE outcome <> 'dropped' GROUP BY name, ws, we
+)
+"""
+
+RENDER_ACTIVITY_LINES_SQL = _RESULT_CTE + r"""
+SELECT name, window_start, '(' || label || ',' || n || ',List(' || array_to_string(times, ', ') || '))' AS line
+FROM result
+"""
+
+BUSIEST_WINDOWS_TOPK_SQL = _RESULT_CTE + r"""
+SELECT name, rank, window_start, window_end, n FROM (
+  SELECT name, window_start, window_end, n,
+         CAST(row_number() OVER (PARTITION BY name ORDER BY n DESC, window_start) AS INTEGER) AS rank
+  FROM result)
+WHERE rank <= 3
+"""
+
+BACKFILL_SLIDING_ACTIVITY_SQL = _RESULT_CTE + r"""
+SELECT * FROM result
+WHERE window_start >= TIMESTAMP '2026-02-03 00:00:00' AND window_start < TIMESTAMP '2026-02-04 00:00:00'
+"""

@@ -28,3 +28,22 @@ SELECT day, rank, url, visits FROM (
   SELECT day, url, visits, row_number() OVER (PARTITION BY day ORDER BY visits DESC, url) AS rank FROM (
     SELECT CAST(ts AS DATE) AS day, url, count(*) AS visits FROM decoded GROUP BY 1, 2))
 WHERE rank <= 10"""
+
+
+def _csv_quote(field: str) -> str:
+    return (
+        "CASE WHEN regexp_matches(" + field + ", '[,\"\\r\\n]') THEN '\"' || replace(" + field
+        + ", '\"', '\"\"') || '\"' ELSE " + field + " END"
+    )
+
+
+_SUFFIXED = "(\"user\" || '_2')"
+
+CLICK_ETL_SQL = f"""WITH {DECODED_CTE}
+SELECT partition, "offset", "user" || '_2' AS "user", url,
+       {_csv_quote(_SUFFIXED)} || ',' || {_csv_quote('url')} AS value
+FROM decoded"""
+
+VIEW_QUERY_SQL = f"""WITH {DECODED_CTE}
+SELECT "user", count(*) AS visits, count(DISTINCT url) AS distinct_urls, min(ts) AS first_visit, max(ts) AS last_visit
+FROM decoded GROUP BY "user" """

@@ -47,6 +47,12 @@ PAIRS = {
     "top_urls_per_day": (visits.top_urls_per_day, visits_sql.TOP_URLS_PER_DAY_SQL),
     "dedupe_log_lines": (quality.dedupe_log_lines, quality_sql.DEDUPE_LOG_LINES_SQL),
     "key_variant_report": (quality.key_variant_report, quality_sql.KEY_VARIANT_REPORT_SQL),
+    "key_skew_report": (quality.key_skew_report, quality_sql.KEY_SKEW_REPORT_SQL),
+    "render_activity_lines": (activity.render_activity_lines, activity_sql.RENDER_ACTIVITY_LINES_SQL),
+    "busiest_windows_topk": (activity.busiest_windows_topk, activity_sql.BUSIEST_WINDOWS_TOPK_SQL),
+    "backfill_sliding_activity": (activity.backfill_sliding_activity, activity_sql.BACKFILL_SLIDING_ACTIVITY_SQL),
+    "click_etl": (visits.click_etl, visits_sql.CLICK_ETL_SQL),
+    "sql_view_query": (visits.sql_view_query, visits_sql.VIEW_QUERY_SQL),
     "sliding_activity": (activity.sliding_activity, activity_sql.SLIDING_ACTIVITY_SQL),
     "sliding_activity_counts": (activity.sliding_activity_counts, activity_sql.SLIDING_ACTIVITY_COUNTS_SQL),
     "late_record_audit": (activity.late_record_audit, activity_sql.LATE_RECORD_AUDIT_SQL),
