@@ -94,3 +94,50 @@ def fold(
 def per_row(df: DataFrame, fn: Callable[[DataFrame], dict[str, Column]], keep: list[str]) -> DataFrame:
     """A Column callback over each row (a window result, a joined pair): adds the returned columns."""
     return df.select(*keep, *[c.alias(name) for name, c in fn(df).items()])
+
+
+def connect_with_state(
+    control: DataFrame,
+    data: DataFrame,
+    key: str,
+    order: str,
+    on_control: Callable[[tuple | None, dict], tuple | None],
+    on_data: Callable[[tuple | None, dict], tuple | None],
+    output_schema: StructType | str,
+    state_schema: StructType | str,
+) -> DataFrame:
+    """Two streams, one keyed handler pair: control rows write the key's state, data rows read it.
+
+    Both inputs must be streams sharing ``key`` and an ``order`` column; within
+    a micro-batch a key's rows are handled in ``order``.  ``on_control`` returns
+    the new state (a tuple of ``state_schema``), ``on_data`` an output tuple or
+    None.  State is kept per key in Spark's state store and survives restarts;
+    a key's rows of one micro-batch are handled together, so a hot key is
+    bounded by the batch size.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    out = _schema(output_schema)
+    names = out.fieldNames()
+    tagged = control.withColumn("_side", F.lit("control")).unionByName(
+        data.withColumn("_side", F.lit("data")), allowMissingColumns=True
+    )
+
+    def run(_key, chunks, state):
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        current = tuple(state.get) if state.exists else None
+        rows = []
+        for row in pdf.to_dict("records"):
+            if row["_side"] == "control":
+                current = on_control(current, row)
+            else:
+                result = on_data(current, row)
+                if result is not None:
+                    rows.append(result)
+        if current is not None:
+            state.update(current)
+        yield pd.DataFrame(rows, columns=names)
+
+    return tagged.groupBy(key).applyInPandasWithState(
+        run, out, _schema(state_schema), "append", GroupStateTimeout.NoTimeout
+    )

@@ -101,3 +101,43 @@ def test_changing_dimension_does_not_depend_on_batch_cuts(spark, chunks):
     want = products.enrich_changing_orders(spark, root)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def _remember_name(state, row):
+    return (row["pname"],)
+
+
+def _name_order(state, row):
+    return (row["seq"], row["pid"], state[0] if state else "N/A", row["ts"])
+
+
+def test_user_stateful_connect_reproduces_the_changing_dimension(spark, scratch):
+    from rillet.functions.hooks import connect_with_state
+    from rillet.plans.ingest import parse_order_lines, parse_product_lines
+    from rillet.session import ship_by_value
+    from rillet.sources.tables import LINE_SCHEMA, read_stream, read_table
+    from rillet.streaming.replay import OrderedReplay, run_in_one_leg
+
+    ship_by_value(__name__)
+    root = str(data_dir() / "sf0.001")
+    replay = OrderedReplay(
+        {"order_lines": read_table(spark, root, "order_lines"), "product_lines": read_table(spark, root, "product_lines")},
+        "seq", f"{scratch}/in", 3,
+    )
+
+    def start():
+        orders = parse_order_lines(read_stream(spark, replay.path("order_lines"), LINE_SCHEMA, 1)).valid
+        updates = parse_product_lines(read_stream(spark, replay.path("product_lines"), LINE_SCHEMA, 1)).valid
+        named = connect_with_state(
+            updates, orders, "pid", "seq", _remember_name, _name_order,
+            "seq long, pid int, pname string, ts long", "pname string",
+        )
+        return (
+            named.writeStream.format("parquet").option("path", f"{scratch}/out")
+            .option("checkpointLocation", f"{scratch}/chk").trigger(availableNow=True).start()
+        )
+
+    run_in_one_leg(replay, start)
+    got = spark.read.parquet(f"{scratch}/out")
+    want = products.enrich_changing_orders(spark, root)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
