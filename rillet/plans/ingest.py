@@ -256,3 +256,9 @@ def joint_buckets(*parsed: Parsed, buckets: int | None = None):
         col = base.select(F.col(p.position).alias("_pos"))
         union = col if union is None else union.unionByName(col)
     return order_buckets(union, "_pos", buckets)
+
+
+def write_parsed(parsed: Parsed, typed_path: str, quarantine_path: str) -> None:
+    """Write the typed rows and the quarantined rows of one input as two Parquet tables."""
+    parsed.valid.write.mode("errorifexists").parquet(typed_path)
+    parsed.rejected.write.mode("errorifexists").parquet(quarantine_path)

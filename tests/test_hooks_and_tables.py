@@ -97,3 +97,23 @@ def test_text_file_dimension_keeps_file_order(spark, scratch):
     with open(path, "w", encoding="utf-8") as f:
         f.write("1,changed\n")
     assert sorted(tuple(r) for r in snapshot.collect()) == [(1, "z", 4), (2, "b", 2), (3, "c", 3)]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from rillet.__main__ import main
+    from rillet.jobs import JOBS
+
+    assert "sliding_activity" in JOBS
+    out = f"{scratch}/result"
+    assert main(["run", "word_totals_words", "--tables", str(data_dir() / "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == words.word_totals_words(spark, str(data_dir() / "sf0.001")).count()
+
+
+def test_write_parsed_writes_both_tables(spark, scratch):
+    from rillet.plans.ingest import log_records, write_parsed
+
+    parsed = log_records(spark, str(data_dir() / "odd"))
+    write_parsed(parsed, f"{scratch}/typed", f"{scratch}/quarantine")
+    typed, quarantine = spark.read.parquet(f"{scratch}/typed"), spark.read.parquet(f"{scratch}/quarantine")
+    raw = spark.read.parquet(str(data_dir() / "odd" / "log_lines.parquet")).count()
+    assert typed.count() + quarantine.count() == raw and quarantine.count() > 0
