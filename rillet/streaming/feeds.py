@@ -25,20 +25,58 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 class ExactIntervalBatch:
-    """``foreachBatch`` function of the exact interval-match stream."""
+    """``foreachBatch`` function of the exact interval-match stream.
 
-    def __init__(self, out_dir: str, lower_ms=J.LOWER_MS, upper_ms=J.UPPER_MS, disorder_ms=J.DISORDER_MS):
+    Every ``compact_every`` batches the buffered records that a future record
+    can still reach are written as one snapshot; later batches read that
+    snapshot and the batches after it, so reading the buffer does not grow
+    with the age of the stream.
+    """
+
+    def __init__(
+        self, out_dir: str, lower_ms=J.LOWER_MS, upper_ms=J.UPPER_MS, disorder_ms=J.DISORDER_MS, compact_every: int = 20
+    ):
         self.out = out_dir.rstrip("/")
         self.lower_ms, self.upper_ms, self.disorder_ms = lower_ms, upper_ms, disorder_ms
+        self.compact_every = compact_every
+
+    def _floors(self, max_left: int | None, max_right: int | None) -> tuple[int | None, int | None]:
+        """Oldest left and right event times a record kept from now on can still pair with."""
+        if max_left is None or max_right is None:
+            return None, None
+        low = min(max_left, max_right) - self.disorder_ms - 1
+        return low - self.upper_ms, low + self.lower_ms
 
-    def _buffer(self, spark: SparkSession, batch_id: int, side: str, floor: int | None) -> DataFrame | None:
+    def _buffered(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Buffered kept records of batches before ``batch_id``: latest snapshot plus later batches."""
+        snaps = read_batches(spark, f"{self.out}/buffer_snapshot")
+        base, start = None, -1
+        if snaps is not None:
+            last = snaps.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
+            if last is not None:
+                base, start = snaps.where(F.col(BATCH) == last).select("side", "seq", "key", "ts"), last
         buf = read_batches(spark, f"{self.out}/buffer")
-        if buf is None:
+        if buf is not None:
+            recent = buf.where((F.col(BATCH) > start) & (F.col(BATCH) < batch_id)).select("side", "seq", "key", "ts")
+            base = recent if base is None else base.unionByName(recent)
+        return base
+
+    def _buffer(self, buffered: DataFrame | None, side: str, floor: int | None) -> DataFrame | None:
+        if buffered is None:
             return None
-        buf = buf.where((F.col(BATCH) < batch_id) & (F.col("side") == side))
-        if floor is not None:
-            buf = buf.where(F.col("ts") >= floor)
-        return buf.select("side", "seq", "key", "ts")
+        buf = buffered.where(F.col("side") == side)
+        return buf if floor is None else buf.where(F.col("ts") >= floor)
+
+    def _compact(self, spark: SparkSession, batch_id: int, maxes: dict) -> None:
+        floor_l, floor_r = self._floors(maxes["max_left"], maxes["max_right"])
+        live = self._buffered(spark, batch_id + 1)
+        if live is None:
+            return
+        if floor_l is not None:
+            live = live.where(
+                ((F.col("side") == "left") & (F.col("ts") >= floor_l)) | ((F.col("side") == "right") & (F.col("ts") >= floor_r))
+            )
+        write_batch(live, f"{self.out}/buffer_snapshot", batch_id)
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
@@ -53,12 +91,11 @@ class ExactIntervalBatch:
                 valid, self.disorder_ms, prior_left=prior["max_left"], prior_right=prior["max_right"]
             )
             kept = judged.where(~F.col("dropped")).select("side", "seq", "key", "ts").persist()
-            low = None
-            if prior["max_left"] is not None and prior["max_right"] is not None:
-                low = min(prior["max_left"], prior["max_right"]) - self.disorder_ms - 1
+            floor_l, floor_r = self._floors(prior["max_left"], prior["max_right"])
             new_l, new_r = kept.where(F.col("side") == "left"), kept.where(F.col("side") == "right")
-            old_l = self._buffer(spark, batch_id, "left", None if low is None else low - self.upper_ms)
-            old_r = self._buffer(spark, batch_id, "right", None if low is None else low + self.lower_ms)
+            buffered = self._buffered(spark, batch_id)
+            old_l = self._buffer(buffered, "left", floor_l)
+            old_r = self._buffer(buffered, "right", floor_r)
             found = J.pairs(new_l, new_r if old_r is None else new_r.unionByName(old_r), self.lower_ms, self.upper_ms)
             if old_l is not None:
                 found = found.unionByName(J.pairs(old_l, new_r, self.lower_ms, self.upper_ms))
@@ -83,6 +120,8 @@ class ExactIntervalBatch:
                     "max_right": F.when(F.col("side") == "right", F.col("ts")),
                 },
             )
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self._compact(spark, batch_id, carried_max(spark, f"{self.out}/state", batch_id + 1, ["max_left", "max_right"]))
             kept.unpersist()
         finally:
             lines.unpersist()
@@ -98,7 +137,10 @@ def exact_interval_stream(
     trigger: dict | None = None,
     **rule,
 ) -> StreamingQuery:
-    """Start the interval match over two folders of raw feed line files."""
+    """Start the interval match over two folders of raw feed line files.
+
+    ``rule`` may set ``lower_ms``, ``upper_ms``, ``disorder_ms`` and ``compact_every``.
+    """
     left = read_stream(spark, left_source, LINE_SCHEMA, max_files_per_trigger).withColumn("side", F.lit("left"))
     right = read_stream(spark, right_source, LINE_SCHEMA, max_files_per_trigger).withColumn("side", F.lit("right"))
     return (

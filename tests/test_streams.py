@@ -141,3 +141,26 @@ def test_user_stateful_connect_reproduces_the_changing_dimension(spark, scratch)
     got = spark.read.parquet(f"{scratch}/out")
     want = products.enrich_changing_orders(spark, root)
     assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_interval_stream_with_buffer_snapshots_equals_batch(spark, scratch):
+    from rillet.sources.tables import read_table
+    from rillet.streaming import feeds as stream_feeds
+    from rillet.streaming.replay import OrderedReplay, run_in_two_legs
+
+    root = str(data_dir() / "sf0.01")
+    replay = OrderedReplay(
+        {"feed_left": read_table(spark, root, "feed_left"), "feed_right": read_table(spark, root, "feed_right")},
+        "seq", f"{scratch}/in", 9,
+    )
+
+    def start():
+        left, right = replay.path("feed_left"), replay.path("feed_right")
+        return stream_feeds.exact_interval_stream(spark, left, right, f"{scratch}/out", f"{scratch}/chk", compact_every=2)
+
+    run_in_two_legs(replay, start)
+    got = stream_feeds.read_interval_pairs(spark, f"{scratch}/out")
+    want = feeds.interval_match(spark, root)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    assert spark.read.parquet(f"{scratch}/out/buffer_snapshot").select("batch_id").distinct().count() >= 2
