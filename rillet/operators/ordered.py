@@ -1,11 +1,13 @@
 """Running aggregates and previous-value lookups over a global order.
 
 A window ordered over a whole table runs in one task.  Instead the order
-column is cut into equal-width buckets; each bucket is scanned by its own
-window, and a small table with one row per bucket carries the aggregate of
-all earlier buckets across the border.  The carry table has at most
-``MAX_BUCKETS`` rows, so it is broadcast only below ``BROADCAST_BUCKETS`` and
-joined by a shuffle otherwise.
+column is cut into buckets; each bucket is scanned by its own window, and a
+small table with one row per bucket carries the aggregate of all earlier
+buckets across the border.  Bucket borders are approximate quantiles of the
+order column, so a burst of arrivals in a narrow range of the order is split
+like any other stretch; only rows sharing one order value stay together.  The
+carry table has at most ``MAX_BUCKETS`` rows, so it is broadcast only below
+``BROADCAST_BUCKETS`` and joined by a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ _BUCKET = "_ob"
 
 @dataclass(frozen=True)
 class OrderBuckets:
-    """Equal-width buckets ``[low + i*width, low + (i+1)*width)`` of an integer order."""
+    """Equal-width buckets ``[low + i*width, low + (i+1)*width)`` of an integer order.
+
+    Used where the order is known to be uniform (a dense grid of cells).
+    """
 
     low: int
     width: int
@@ -41,25 +46,64 @@ class OrderBuckets:
         """The same cut for the negated order (for scans from the end backwards)."""
         return OrderBuckets(-(self.low + self.width * self.count - 1), self.width, self.count)
 
+    def assign(self, df: DataFrame, order: str, out: str) -> DataFrame:
+        return df.withColumn(out, self.bucket(F.col(order)))
+
+
+@dataclass(frozen=True)
+class QuantileBuckets:
+    """Buckets between sorted inner borders; bucket ``i`` holds orders in ``[borders[i-1], borders[i])``.
+
+    Assignment is a binary search in the JVM (Spark's ``Bucketizer``) on the
+    order as a double; rounding only merges neighbouring orders, which keeps
+    the assignment monotone, and monotonicity is all the scans need.
+    """
+
+    borders: tuple[float, ...]
+
+    @property
+    def count(self) -> int:
+        return len(self.borders) + 1
+
+    def negated(self) -> "QuantileBuckets":
+        return QuantileBuckets(tuple(sorted(-b for b in self.borders)))
+
+    def assign(self, df: DataFrame, order: str, out: str) -> DataFrame:
+        if not self.borders:
+            return df.withColumn(out, F.lit(0).cast("long"))
+        from pyspark.ml.feature import Bucketizer
+
+        inf = float("inf")
+        cut = Bucketizer(splits=[-inf, *self.borders, inf], inputCol="_ord_d", outputCol="_ob_d")
+        tmp = df.withColumn("_ord_d", F.col(order).cast("double"))
+        return cut.transform(tmp).withColumn(out, F.col("_ob_d").cast("long")).drop("_ord_d", "_ob_d")
+
+
+QUANTILE_ACCURACY = 10_000
+
 
-def order_buckets(df: DataFrame, order: str | Column, buckets: int | None = None) -> OrderBuckets:
-    """Size buckets for ``order`` from one pass of min, max and count.
+def order_buckets(df: DataFrame, order: str | Column, buckets: int | None = None) -> QuantileBuckets:
+    """Size buckets for ``order``: a count, then approximate quantiles of the order as borders.
 
     Without an explicit bucket count, there is about one bucket per
     ``TARGET_ROWS_PER_BUCKET`` rows, and at least two per core so that small
-    inputs still run in parallel.
+    inputs still run in parallel.  Both passes read the order column only.
     """
     col = F.col(order) if isinstance(order, str) else order
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None:
-        return OrderBuckets(0, 1, 1)
+    n = df.select(col.alias("_o")).where(F.col("_o").isNotNull()).count()
+    if n == 0:
+        return QuantileBuckets(())
     if buckets is None:
         floor = 2 * df.sparkSession.sparkContext.defaultParallelism
         buckets = max(floor, math.ceil(n / TARGET_ROWS_PER_BUCKET))
-    buckets = max(1, min(int(buckets), MAX_BUCKETS))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
-    return OrderBuckets(int(lo), width, math.ceil((int(hi) - int(lo) + 1) / width))
+    buckets = max(1, min(int(buckets), MAX_BUCKETS, n))
+    if buckets == 1:
+        return QuantileBuckets(())
+    probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(QUANTILE_ACCURACY, 4 * buckets)
+    row = df.agg(F.percentile_approx(col, probs, accuracy).alias("q")).first()
+    borders = sorted({float(v) for v in (row["q"] or []) if v is not None})
+    return QuantileBuckets(tuple(borders))
 
 
 def _carry_join(x: DataFrame, carry: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
@@ -73,7 +117,7 @@ def running_aggregate(
     values: dict[str, Column],
     how: str = "max",
     inclusive: bool = False,
-    buckets: OrderBuckets | int | None = None,
+    buckets: OrderBuckets | QuantileBuckets | int | None = None,
 ) -> DataFrame:
     """Add, for every row, the max (or min) of each value over rows earlier in ``order``.
 
@@ -88,8 +132,8 @@ def running_aggregate(
     agg = F.max if how == "max" else F.min
     pick = F.greatest if how == "max" else F.least
     x = df.withColumn(_ORD, F.col(order) if isinstance(order, str) else order)
-    ob = buckets if isinstance(buckets, OrderBuckets) else order_buckets(x, _ORD, buckets)
-    x = x.withColumn(_BUCKET, ob.bucket(F.col(_ORD)))
+    ob = buckets if isinstance(buckets, (OrderBuckets, QuantileBuckets)) else order_buckets(x, _ORD, buckets)
+    x = ob.assign(x, _ORD, _BUCKET)
     tmp = {name: f"_v_{i}" for i, name in enumerate(values)}
     x = x.withColumns({tmp[name]: expr for name, expr in values.items()})
 
@@ -115,7 +159,7 @@ def last_value_before(
     value: Column,
     out: str,
     after: bool = False,
-    buckets: OrderBuckets | int | None = None,
+    buckets: OrderBuckets | QuantileBuckets | int | None = None,
 ) -> DataFrame:
     """Add ``out``: the non-null ``value`` of the same key at the closest earlier order.
 
@@ -126,8 +170,8 @@ def last_value_before(
     ``buckets`` must be sized on the order as given (negated when ``after``).
     """
     x = df.withColumn(_ORD, -F.col(order) if after else F.col(order))
-    ob = buckets if isinstance(buckets, OrderBuckets) else order_buckets(x, _ORD, buckets)
-    x = x.withColumn(_BUCKET, ob.bucket(F.col(_ORD))).withColumn("_val", value)
+    ob = buckets if isinstance(buckets, (OrderBuckets, QuantileBuckets)) else order_buckets(x, _ORD, buckets)
+    x = ob.assign(x, _ORD, _BUCKET).withColumn("_val", value)
 
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(_ORD).rangeBetween(Window.unboundedPreceding, -1)
     w = x.withColumn("_in", F.last("_val", ignorenulls=True).over(inside))

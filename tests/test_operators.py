@@ -80,3 +80,15 @@ def test_top_k_two_phase_equals_one_phase(spark, rows, k, salts):
         ranked = sorted([(w, n) for (g2, w), n in uniq if g2 == g], key=lambda x: (-x[1], x[0].encode()))
         want += [(g, w, n, i + 1) for i, (w, n) in enumerate(ranked[:k])]
     assert got == sorted(want)
+
+
+def test_quantile_buckets_split_a_dense_burst(spark):
+    from rillet.operators.ordered import order_buckets
+
+    # A third of the rows sit in a narrow stretch of the order.
+    df = spark.range(0, 60_000).select(
+        F.when(F.col("id") < 20_000, F.col("id") % 500 + 10**12).otherwise(F.col("id") * 10**9).alias("o")
+    )
+    ob = order_buckets(df, "o", 10)
+    sizes = [r["count"] for r in ob.assign(df, "o", "b").groupBy("b").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 2 * 60_000 / 10
