@@ -52,58 +52,87 @@ class OrderBuckets:
 
 @dataclass(frozen=True)
 class QuantileBuckets:
-    """Buckets between sorted inner borders; bucket ``i`` holds orders in ``[borders[i-1], borders[i])``.
-
-    Assignment is a binary search in the JVM (Spark's ``Bucketizer``) on the
-    order as a double; rounding only merges neighbouring orders, which keeps
-    the assignment monotone, and monotonicity is all the scans need.
+    """Coarse buckets between approximate quantiles, each cut into ``sub`` equal-width parts.
+
+    ``edges`` are the coarse borders including the smallest and one past the
+    largest order seen; coarse bucket ``i`` holds orders in
+    ``[edges[i], edges[i+1])`` and about the same number of rows as every
+    other, so a fine bucket never holds more than one coarse bucket's share
+    of the rows.  The coarse index is found by a binary search in the JVM
+    (Spark's ``Bucketizer``) on the order as a double; rounding only merges
+    neighbouring orders, which keeps the assignment monotone, and
+    monotonicity is all the scans need.
     """
 
-    borders: tuple[float, ...]
+    edges: tuple[float, ...]
+    sub: int = 1
 
     @property
     def count(self) -> int:
-        return len(self.borders) + 1
+        return max(1, len(self.edges) - 1) * self.sub
 
     def negated(self) -> "QuantileBuckets":
-        return QuantileBuckets(tuple(sorted(-b for b in self.borders)))
+        if len(self.edges) < 2:
+            return self
+        # Negated orders lie in (-last, -first]; shift by one so the half-open cut still covers them.
+        return QuantileBuckets(tuple(sorted(1 - e for e in self.edges)), self.sub)
 
     def assign(self, df: DataFrame, order: str, out: str) -> DataFrame:
-        if not self.borders:
+        if len(self.edges) < 2:
             return df.withColumn(out, F.lit(0).cast("long"))
         from pyspark.ml.feature import Bucketizer
 
-        inf = float("inf")
-        cut = Bucketizer(splits=[-inf, *self.borders, inf], inputCol="_ord_d", outputCol="_ob_d")
-        tmp = df.withColumn("_ord_d", F.col(order).cast("double"))
-        return cut.transform(tmp).withColumn(out, F.col("_ob_d").cast("long")).drop("_ord_d", "_ob_d")
+        inner = list(self.edges[1:-1])
+        v = F.col(order).cast("double")
+        x = df.withColumn("_ord_d", v)
+        if inner:
+            inf = float("inf")
+            cut = Bucketizer(splits=[-inf, *inner, inf], inputCol="_ord_d", outputCol="_cb_d")
+            x = cut.transform(x).withColumn("_cb", F.col("_cb_d").cast("int")).drop("_cb_d")
+        else:
+            x = x.withColumn("_cb", F.lit(0))
+        if self.sub == 1:
+            return x.withColumn(out, F.col("_cb").cast("long")).drop("_ord_d", "_cb")
+        lows = F.expr("array(" + ", ".join(repr(float(e)) + "D" for e in self.edges[:-1]) + ")")
+        highs = F.expr("array(" + ", ".join(repr(float(e)) + "D" for e in self.edges[1:]) + ")")
+        lo, hi = F.element_at(lows, F.col("_cb") + 1), F.element_at(highs, F.col("_cb") + 1)
+        width = F.greatest((hi - lo) / F.lit(self.sub), F.lit(1e-9))
+        part = F.least(F.greatest(F.floor((F.col("_ord_d") - lo) / width), F.lit(0)), F.lit(self.sub - 1))
+        return x.withColumn(out, (F.col("_cb").cast("long") * self.sub + part).cast("long")).drop("_ord_d", "_cb")
 
 
 QUANTILE_ACCURACY = 10_000
+# Coarse quantile borders are capped so the quantile sketch stays small at any input size.
+MAX_COARSE = 4_096
 
 
 def order_buckets(df: DataFrame, order: str | Column, buckets: int | None = None) -> QuantileBuckets:
-    """Size buckets for ``order``: a count, then approximate quantiles of the order as borders.
+    """Size buckets for ``order``: count and range, then approximate quantiles as coarse borders.
 
     Without an explicit bucket count, there is about one bucket per
     ``TARGET_ROWS_PER_BUCKET`` rows, and at least two per core so that small
-    inputs still run in parallel.  Both passes read the order column only.
+    inputs still run in parallel.  Up to ``MAX_COARSE`` buckets are cut at
+    quantiles; beyond that each quantile bucket is split evenly.  Both passes
+    read the order column only.
     """
     col = F.col(order) if isinstance(order, str) else order
-    n = df.select(col.alias("_o")).where(F.col("_o").isNotNull()).count()
-    if n == 0:
+    row = df.agg(F.count(col).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    n, lo, hi = row["n"], row["lo"], row["hi"]
+    if not n:
         return QuantileBuckets(())
     if buckets is None:
         floor = 2 * df.sparkSession.sparkContext.defaultParallelism
         buckets = max(floor, math.ceil(n / TARGET_ROWS_PER_BUCKET))
     buckets = max(1, min(int(buckets), MAX_BUCKETS, n))
-    if buckets == 1:
-        return QuantileBuckets(())
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(QUANTILE_ACCURACY, 4 * buckets)
-    row = df.agg(F.percentile_approx(col, probs, accuracy).alias("q")).first()
-    borders = sorted({float(v) for v in (row["q"] or []) if v is not None})
-    return QuantileBuckets(tuple(borders))
+    coarse = min(buckets, MAX_COARSE)
+    sub = max(1, min(math.ceil(buckets / coarse), MAX_BUCKETS // coarse))
+    inner: list[float] = []
+    if coarse > 1:
+        probs = [i / coarse for i in range(1, coarse)]
+        q = df.agg(F.percentile_approx(col, probs, max(QUANTILE_ACCURACY, 4 * coarse)).alias("q")).first()["q"]
+        inner = [float(v) for v in (q or []) if v is not None]
+    edges = sorted({float(lo), *inner, float(hi) + 1.0})
+    return QuantileBuckets(tuple(edges), sub)
 
 
 def _carry_join(x: DataFrame, carry: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:

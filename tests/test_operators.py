@@ -92,3 +92,18 @@ def test_quantile_buckets_split_a_dense_burst(spark):
     ob = order_buckets(df, "o", 10)
     sizes = [r["count"] for r in ob.assign(df, "o", "b").groupBy("b").count().collect()]
     assert len(sizes) == 10 and max(sizes) < 2 * 60_000 / 10
+
+
+def test_even_split_inside_quantile_buckets_is_monotone(spark, monkeypatch):
+    import rillet.operators.ordered as ordered
+    from pyspark.sql import Window
+
+    monkeypatch.setattr(ordered, "MAX_COARSE", 4)
+    df = spark.range(0, 20_000).select((F.col("id") * F.col("id") % 1_000_003).alias("o"))
+    ob = ordered.order_buckets(df, "o", 12)
+    assert ob.sub == 3 and ob.count == 12
+    for buckets, col in ((ob, F.col("o")), (ob.negated(), -F.col("o"))):
+        got = buckets.assign(df.withColumn("k", col), "k", "b")
+        prev = F.lag("b").over(Window.orderBy("k"))
+        assert got.withColumn("p", prev).where("p > b").count() == 0
+        assert got.where("b < 0 OR b >= 12").count() == 0
