@@ -32,3 +32,14 @@ def test_no_python_in_batch_jobs(spark):
     for df in (products.enrich_changing_orders(spark, root), feeds.interval_match(spark, root)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_only_bucket_summaries_meet_in_one_partition(spark):
+    from rillet.plans import activity
+
+    root = str(data_dir() / "sf0.001")
+    for df in (activity.sliding_activity(spark, root), feeds.interval_match(spark, root), products.product_history(spark, root)):
+        lines = _plan(df).split("\n")
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                assert "HashAggregate(keys=[_ob" in lines[i + 1], lines[i + 1]
