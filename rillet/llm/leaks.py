@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import read, read_documents, stored
+from rillet.llm.tables import copied_if_small, read, read_documents, stored
 from rillet.llm.words import Hasher, Words, inside_text, mix, ranges, slices
 from rillet.session import ship_by_value
 
@@ -188,7 +188,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Drop the documents that hold a benchmark item; columns stay as they are."""
     leaked = stored(benchmark_leaks(docs, items).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copied_if_small(leaked), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
-from rillet.llm.tables import read_documents, stored
+from rillet.llm.tables import copied_if_small, read_documents, stored
 from rillet.llm.words import Hasher, inside_text, mix, slices
 from rillet.session import ship_by_value
 
@@ -159,8 +159,10 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = R
     banded = one_each.select(sketches.text_id, F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(F.min("text_id").alias("lead"), F.max("text_id").alias("other"))
     met = met.filter("lead != other").select("band", "lead")
-    edges = banded.join(met, "band").select(F.col("text_id").alias("a"), F.col("lead").alias("b"))
-    groups = components(edges)
+    # One edge per text, to its smallest lead; its other leads join that one and are mostly shared with other texts.
+    leads = banded.join(met, "band").groupBy("text_id").agg(F.collect_set("lead").alias("leads"))
+    ends = F.explode(F.array_append("leads", F.col("text_id"))).alias("a")
+    groups = components(leads.select(ends, F.array_min("leads").alias("b")).distinct())
     members = groups.join(distinct, groups.node == distinct.text_id).select("text_id", "first", "size", "label")
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_BYTES)).cast("int")
     sized = members.groupBy("label").agg(blocks.alias("blocks"))
@@ -170,7 +172,7 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = R
         ),
         "members",
     )
-    found = texts.join(members, "text_id").filter(F.col("doc_id").eqNullSafe(F.col("first")))
+    found = texts.join(copied_if_small(members), "text_id").filter(F.col("doc_id").eqNullSafe(F.col("first")))
     dealt = found.select(
         "text_id", "text", "label", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
     ).select("text_id", "text", "label", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
@@ -197,7 +199,7 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     extra = classes.filter(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id", "text_id").distinct()
     extra = stored(extra.select(F.col("doc_id").alias("__id"), F.col("text_id").alias("__text")), "extra")
     same = docs["doc_id"].eqNullSafe(extra["__id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == extra["__text"])
-    return docs.join(extra, same, "left_anti")
+    return docs.join(copied_if_small(extra), same, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,16 @@ def _fields(schema: str) -> str:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+# A table of a few numbers per row is copied to all executors up to this many rows (some tens of MB).
+COPIED_ROWS = 1_000_000
+
+
+def copied_if_small(numbers: DataFrame) -> DataFrame:
+    """Mark a written table of fixed-width columns for a broadcast join if its row count allows it.
+
+    The other side, which carries the texts, then stays where it is.  A larger
+    table is joined by a shuffle.
+    """
+    return F.broadcast(numbers) if numbers.count() <= COPIED_ROWS else numbers
