@@ -113,11 +113,11 @@ def learn_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> lis
     votes = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     votes = stored(votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "labels")
     rated = docs.select("doc_id", "text").join(votes, "doc_id").select("doc_id", "quality", text_statistics(F.col("text")).alias("s"))
-    rated = rated.filter(~let(F.col("s"), base_failed))
+    rated = stored(rated, "statistics").filter(~base_failed(F.col("s")))
     rows = rated.select(
         F.array(*_shares(F.col("s"))).alias("x"), (F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grow")
     )
-    rows = stored(rows.coalesce(8), "rated")
+    rows = stored(rows.coalesce(8), "shares")
     shares = lambda i: F.get("x", F.lit(i))
     n = len(_shares(F.struct(*(F.lit(0).alias(x) for x in STATISTICS))))
     ranks = [(i + 0.5) / _STEPS for i in range(_STEPS)]
