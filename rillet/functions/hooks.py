@@ -16,7 +16,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from rillet.session import ship_by_value
 
@@ -122,12 +122,16 @@ def connect_with_state(
     tagged = control.withColumn("_side", F.lit("control")).unionByName(
         data.withColumn("_side", F.lit("data")), allowMissingColumns=True
     )
+    # pandas holds integers with gaps as floats, so they travel as text.
+    whole = [f.name for f in tagged.schema.fields if isinstance(f.dataType, IntegralType) and f.name not in (key, order)]
+    tagged = tagged.withColumns({c: F.col(c).cast("string") for c in whole})
 
     def run(_key, chunks, state):
         pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
         current = tuple(state.get) if state.exists else None
         rows = []
         for row in pdf.to_dict("records"):
+            row |= {c: int(row[c]) if isinstance(row[c], str) else None for c in whole}
             if row["_side"] == "control":
                 current = on_control(current, row)
             else:

@@ -10,12 +10,18 @@ over all of its time range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _bucket(ms, width: int):
-    return F.floor(ms / F.lit(width)).cast("long")
+def shifted(ms: Column, by: int) -> Column:
+    """``ms + by``, held at the largest or smallest 64-bit integer where it would pass them."""
+    return F.coalesce(F.try_add(ms, F.lit(by).cast("long")), F.lit(2**63 - 1 if by > 0 else -(2**63)))
+
+
+def _bucket(ms: Column, width: int) -> Column:
+    # Whole-number division, exact for every 64-bit value.
+    return F.call_function("div", ms, F.lit(width).cast("long"))
 
 
 def interval_join(
@@ -40,7 +46,7 @@ def interval_join(
         "_tb",
         F.explode(
             F.sequence(
-                _bucket(F.col(left_ts) + F.lit(lower_ms), width), _bucket(F.col(left_ts) + F.lit(upper_ms), width)
+                _bucket(shifted(F.col(left_ts), lower_ms), width), _bucket(shifted(F.col(left_ts), upper_ms), width)
             )
         ),
     )
@@ -48,7 +54,7 @@ def interval_join(
     cond = (
         (lb[left_key] == rb[right_key])
         & (lb["_tb"] == rb["_tb_r"])
-        & (rb[right_ts] >= lb[left_ts] + F.lit(lower_ms))
-        & (rb[right_ts] <= lb[left_ts] + F.lit(upper_ms))
+        & (rb[right_ts] >= shifted(lb[left_ts], lower_ms))
+        & (rb[right_ts] <= shifted(lb[left_ts], upper_ms))
     )
     return lb.join(rb, cond, "inner").drop("_tb", "_tb_r")

@@ -27,7 +27,7 @@ from rillet.functions.format import summary_line, window_label
 from rillet.operators.ordered import OrderBuckets, running_aggregate
 from rillet.operators.topk import top_k
 from rillet.plans.ingest import log_records
-from rillet.session import prepare
+from rillet.session import prepare, work_dir
 
 SIZE_MS = 5_000
 SLIDE_MS = 3_000
@@ -372,10 +372,12 @@ def backfill_rows(records: DataFrame, start: str, end: str, buckets=None) -> Dat
     return res.where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
 
 
-def backfill_sliding_activity(spark: SparkSession, root: str) -> DataFrame:
+def backfill_sliding_activity(
+    spark: SparkSession, root: str, start: str = BACKFILL_FROM, end: str = BACKFILL_TO
+) -> DataFrame:
     prepare(spark)
     parsed = log_records(spark, root)
-    return backfill_rows(parsed.valid, BACKFILL_FROM, BACKFILL_TO, parsed.order_buckets())
+    return backfill_rows(parsed.valid, start, end, parsed.order_buckets())
 
 
 def write_result_table(result: DataFrame, path: str) -> None:
@@ -388,22 +390,24 @@ def write_result_table(result: DataFrame, path: str) -> None:
 def replace_range(result_rows: DataFrame, path: str, start: str, end: str) -> None:
     """Replace the windows starting in ``[start, end)`` of the result table at ``path``.
 
-    The range must cover whole UTC days.  Only the day partitions present in
-    the new rows are rewritten (dynamic partition overwrite); every other day
-    is left untouched.
+    Only the days that the range touches are rewritten.  Their windows outside
+    the range are kept, and windows that the new rows no longer have go, also
+    where that leaves a day without any.
     """
-    for bound in (start, end):
-        if not bound.endswith("00:00:00"):
-            raise ValueError("backfill ranges must start and end at midnight UTC")
+    spark = result_rows.sparkSession
     lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
-    rows = result_rows.where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
-    (
-        rows.withColumn("window_day", F.to_date("window_start"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_day")
-        .parquet(path)
-    )
+    inside = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
+    touched = (F.col("window_day") >= F.to_date(lo)) & (F.col("window_day") <= F.to_date(hi))
+    old = spark.read.parquet(path).where(touched)
+    new = result_rows.where(inside).withColumn("window_day", F.to_date("window_start"))
+    days = work_dir(spark, "backfill")
+    old.where(~inside).unionByName(new).write.partitionBy("window_day").parquet(days)
+    schema = old.schema
+    merged = spark.read.schema(schema).parquet(days)
+    emptied = old.select("window_day").distinct().join(merged.select("window_day").distinct(), "window_day", "left_anti").collect()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(path)
+    for row in emptied:
+        merged.drop("window_day").limit(0).write.mode("overwrite").parquet(f"{path}/window_day={row['window_day']}")
 
 
 def backfill_table(spark: SparkSession, root: str, path: str, start: str = BACKFILL_FROM, end: str = BACKFILL_TO) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.format import pair_line
-from rillet.operators.interval import interval_join
+from rillet.operators.interval import interval_join, shifted
 from rillet.operators.ordered import running_aggregate
 from rillet.plans.ingest import feed_records, joint_buckets
 from rillet.session import prepare
@@ -65,7 +65,7 @@ def with_lateness(
     for col, prior in (("_max_left", prior_left), ("_max_right", prior_right)):
         if prior is not None:
             maxes = maxes.withColumn(col, F.greatest(F.col(col), F.lit(prior).cast("long")))
-    low = F.least("_max_left", "_max_right") - F.lit(disorder_ms + 1)
+    low = shifted(F.least("_max_left", "_max_right"), -(disorder_ms + 1))
     dropped = F.col("_max_left").isNotNull() & F.col("_max_right").isNotNull() & (F.col("ts") < low)
     return maxes.withColumn("dropped", dropped).drop("_max_left", "_max_right")
 

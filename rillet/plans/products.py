@@ -24,8 +24,6 @@ from rillet.session import prepare
 from rillet.sources.tables import read_table
 
 MISSING = "N/A"
-# Dimensions up to this many rows are shipped whole to every task.
-BROADCAST_ROWS = 2_000_000
 AS_OF = "2026-02-03 12:00:00"
 
 
@@ -75,23 +73,19 @@ def enrich_changing(orders: DataFrame, updates: DataFrame, buckets=None) -> Data
     return out.drop("_name", "kind")
 
 
-def small_side(dim: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The dimension with a broadcast hint when it has at most ``max_rows`` rows.
+def enrich_with(orders: DataFrame, dim: DataFrame, out: str = "pname") -> DataFrame:
+    """Left lookup of each order's pid in a one-row-per-pid dimension; a miss gives N/A.
 
-    Larger dimensions join by shuffle, where adaptive execution splits hot keys.
+    Adaptive execution copies a dimension of few bytes to all executors and
+    splits hot keys of a larger one.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
-def enrich_with(orders: DataFrame, dim: DataFrame, out: str = "pname") -> DataFrame:
-    """Left lookup of each order's pid in a one-row-per-pid dimension; a miss gives N/A."""
-    d = small_side(dim.select("pid", F.col("pname").alias("_dim_name")))
+    d = dim.select("pid", F.col("pname").alias("_dim_name"))
     return orders.join(d, "pid", "left").withColumn(out, F.coalesce("_dim_name", F.lit(MISSING))).drop("_dim_name")
 
 
 def lookup_inner(probes: DataFrame, dim: DataFrame) -> DataFrame:
     """Inner lookup: probes with a matching pid get its name, others are dropped."""
-    return probes.join(small_side(dim.select("pid", "pname")), "pid", "inner").select("pid", "payload", "pname")
+    return probes.join(dim.select("pid", "pname"), "pid", "inner").select("pid", "payload", "pname")
 
 
 def update_stats(updates: DataFrame) -> DataFrame:

@@ -63,22 +63,18 @@ def top_words(lines: DataFrame, k: int = 10, tokenizer: Tokenizer = word_tokens)
     return ranked.select("hour", F.col("rank").cast("int"), "word", "n")
 
 
-def frequent_words(lines: DataFrame, support: float = 1 / 1000, limit: int = 200) -> DataFrame:
+def frequent_words(lines: DataFrame, support: float = 1 / 1000) -> DataFrame:
     """Words occurring at least ``support`` times the total token count, most frequent first.
 
     Counts are exact (a distributed aggregate with map-side combining), so
-    they meet any count-error allowance; only words above the support
-    threshold are kept, at most ``limit`` of them.
+    they meet any count-error allowance; every word at or above the support
+    threshold is kept.
     """
     counts = totals(tokens(lines, word_tokens))
     total = counts.agg(F.sum("n")).first()[0] or 0
     threshold = total * support
-    return (
-        counts.where(F.col("n") >= F.lit(threshold))
-        .orderBy(F.col("n").desc(), F.col("word").asc())
-        .limit(limit)
-        .select("word", F.col("n").alias("n_est"))
-    )
+    frequent = counts.where(F.col("n") >= F.lit(threshold)).orderBy(F.col("n").desc(), F.col("word").asc())
+    return frequent.select("word", F.col("n").alias("n_est"))
 
 
 def distinct_words_per_hour(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

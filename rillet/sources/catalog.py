@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+# Sources that bring their own columns; the declaration is compared with them.
+FIXED_SCHEMA = ("kafka", "rate", "rate-micro-batch", "socket", "binaryFile")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     name: str
@@ -35,8 +39,13 @@ class TableSpec:
 def declare(spark: SparkSession, spec: TableSpec, streaming: bool = False) -> DataFrame:
     """Read the declared table (as a stream when asked) and register it as a temporary view."""
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format(spec.format).schema(spec.struct).options(**spec.options)
+    reader = reader.format(spec.format).options(**spec.options)
+    if spec.format not in FIXED_SCHEMA:
+        reader = reader.schema(spec.struct)
     df = reader.load(spec.path) if spec.path else reader.load()
+    given = [(f.name, f.dataType) for f in df.schema.fields]
+    if given != [(f.name, f.dataType) for f in spec.struct.fields]:
+        raise ValueError(f"{spec.name} is declared as {spec.schema}, its source gives {df.schema.simpleString()}")
     df.createOrReplaceTempView(spec.name)
     return df
 

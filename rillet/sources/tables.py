@@ -78,15 +78,16 @@ def spread(df: DataFrame, min_splits: int | None = None) -> DataFrame:
     A Parquet file splits only at row-group borders, so a table kept as a few
     large row groups is scanned by a few tasks, and so is every per-row parse
     that follows.  Such an input is hashed over ``min_splits`` partitions
-    (default: the cluster's parallelism) by each row's position in the scan,
+    (default: the session's ``spark.rillet.inputSplits``) by each row's position in the scan,
     which a re-run task reads again in the same order, so rows land in the
-    same partition on a retry; identical rows are spread too.  A large input
-    already has at least that many splits and is left alone, as is a stream.
+    same partition on a retry; identical rows are spread too.  Without a
+    number nothing is shuffled; an input that has as many splits is left
+    alone, as is a stream.
     """
     if df.isStreaming:
         return df
-    want = min_splits or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    want = min_splits or int(df.sparkSession.conf.get("spark.rillet.inputSplits", "0"))
+    if want and df.rdd.getNumPartitions() < want:
         return df.repartition(want, F.monotonically_increasing_id())
     return df
 

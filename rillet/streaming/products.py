@@ -67,7 +67,8 @@ def enrich_changing_stream(
     """Start enriching orders from the product update stream; enriched orders are appended to ``out_dir``."""
     orders = parse_order_lines(read_stream(spark, order_source, LINE_SCHEMA, max_files_per_trigger)).valid
     updates = parse_product_lines(read_stream(spark, product_source, LINE_SCHEMA, max_files_per_trigger)).valid
-    both = connect(orders, updates)
+    # A missing time would turn the column into floats and round large times; updates have none.
+    both = connect(orders, updates).withColumn("ts", F.coalesce("ts", F.lit(0).cast("long")))
     named = both.groupBy("pid").applyInPandasWithState(
         name_orders, ENRICHED_SCHEMA, NAME_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
