@@ -96,7 +96,7 @@ def _write(folder: str, date: str):
         name, count = f"{uuid.uuid4().hex}.warc.zst", 0
         words = _trained(first)
         pack = zstandard.ZstdCompressor(dict_data=words) if words else zstandard.ZstdCompressor()
-        with store.open_output_stream(f"{root}/{name}") as out:
+        with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             body = words.as_bytes() if words else b""
             out.write(struct.pack("<II", _DICTIONARY_FRAME, len(body)) + body)
             while first:
@@ -192,7 +192,7 @@ def _read(with_payload: bool):
             for path in batch.column(0).to_pylist():
                 store, file = fs.FileSystem.from_uri(path)
                 rows, size = [], 0
-                with store.open_input_stream(file) as stream:
+                with store.open_input_stream(file, compression=None) as stream:
                     for record in _frames(stream):
                         rows.append(parse_record(record))
                         size += len(record) if with_payload else 500

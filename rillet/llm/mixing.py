@@ -22,7 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillet.llm.tables import WORD, let, read_documents, stored
+from rillet.llm.tables import WORD, copied_if_small, let, read_documents, stored
 
 # Weights of the sources in order of their names, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -157,9 +157,10 @@ def _taken(units: DataFrame, names: list[str]) -> DataFrame:
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The mix itself: each document as often as it is taken; columns stay as they are."""
     taken = copies(docs, weights, most).filter("copies > 0")
-    taken = stored(taken.select(*(F.col(x).alias(f"__{x}") for x in ("doc_id", "source", "size", "copies"))), "copies")
+    taken = taken.select("doc_id", F.xxhash64("source").alias("source"), "size", "copies")
+    taken = copied_if_small(stored(taken.select(*(F.col(x).alias(f"__{x}") for x in taken.columns)), "copies"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-    same = docs["doc_id"].eqNullSafe(taken["__doc_id"]) & docs["source"].eqNullSafe(taken["__source"]) & (size == taken["__size"])
+    same = docs["doc_id"].eqNullSafe(taken["__doc_id"]) & (F.xxhash64(docs["source"]) == taken["__source"]) & (size == taken["__size"])
     repeated = F.explode(F.array_repeat(F.lit(0), F.col("__copies").cast("int"))).alias("__copy")
     return docs.join(taken, same).select(*(docs[x] for x in docs.columns), repeated).drop("__copy")
 
