@@ -31,7 +31,7 @@ from rillet.session import ship_by_value
 KINDS = ("email", "ip", "card", "phone")
 # Candidates are reported from this probability on.
 SURE = 0.9
-# The classifier is trained on at most this many spans.
+# The classifier is trained on about this many spans, or on all if there are fewer.
 SAMPLE = 20_000
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -208,13 +208,14 @@ def personal_data(docs: DataFrame, sure: float = SURE) -> DataFrame:
     ``KINDS``) and plain (found by a fixed pattern), by start and kind.
     """
     found = stored(docs.select("doc_id", "text").mapInArrow(_find, f"doc_id bigint, spans array<{_SPAN}>"), "spans")
-    each = found.select(F.explode("spans").alias("s"))
+    each = found.select("doc_id", F.explode("spans").alias("s"))
     counts = each.groupBy(F.col("s.votes").alias("votes")).count().collect()
     accepted = F.col("spans")
     if counts:
         patterns, number = np.array([r["votes"] for r in counts]), np.array([r["count"] for r in counts], dtype=float)
         truth = {tuple(p): t for p, t in zip(patterns.tolist(), estimate(patterns, number), strict=True)}
-        sample = each.select("s.votes", "s.features").orderBy(F.xxhash64("s"), "s").limit(SAMPLE).collect()
+        part = F.pmod(F.xxhash64("doc_id", "s"), F.lit(1_000_000)) < 1e6 * SAMPLE / number.sum()
+        sample = each.filter(part).select("s.votes", "s.features").collect()
         weights = train(np.array([r["features"] for r in sample]), np.array([truth[tuple(r["votes"])] for r in sample]))
         value = lambda s: F.aggregate(
             F.zip_with(s["features"], F.array(*map(F.lit, weights.tolist())), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b

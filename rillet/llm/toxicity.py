@@ -35,12 +35,14 @@ from rillet.llm.words import column_bytes, mix, slices
 from rillet.session import ship_by_value
 
 # Labelled documents used for fitting, per label, and the longest text among them in bytes.
-SAMPLE = 3000
-SAMPLE_BYTES = 40_000
+SAMPLE = 2500
+SAMPLE_BYTES = 20_000
 TOXIC_FROM = 0.7
 
 _LENGTH, _SPAN, _DECAY, _BITS = 4, 6, 0.6, 20
 _LANDMARKS = 320
+# Words scored at a time, to bound memory.
+_BLOCK = 50_000
 _ROUNDS = 6
 # Offsets of the characters of a subsequence after its first one.
 _SHAPES = [c for c in combinations(range(1, _SPAN), _LENGTH - 1)]
@@ -97,8 +99,10 @@ class Subsequences:
     def scores(self, weights: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Kernel machine's value for each word."""
         out = np.zeros(len(start))
-        for word, feature, weight in self.each(data, start, end):
-            out += weight * np.bincount(word, weights=weights[feature], minlength=len(start))
+        for first in range(0, len(start), _BLOCK):
+            block = slice(first, min(first + _BLOCK, len(start)))
+            for word, feature, weight in self.each(data, start[block], end[block]):
+                out[block] += weight * np.bincount(word, weights=weights[feature], minlength=block.stop - first)
         return out / self.norms(end - start)
 
     def rows(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
