@@ -10,7 +10,7 @@ over all of its time range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,3 +58,34 @@ def interval_join(
         & (rb[right_ts] <= shifted(lb[left_ts], upper_ms))
     )
     return lb.join(rb, cond, "inner").drop("_tb", "_tb_r")
+
+
+def partner_counts(left: DataFrame, right: DataFrame, key: str, ts: str, lower_ms: int = -2000, upper_ms: int = 3000) -> DataFrame:
+    """Per key and time of left rows: ``records``, and ``partners``, the right rows in each one's band.
+
+    No pair is built.  Both sides are first counted per key and time, and a
+    band's count is the right rows up to its end less those before its start.
+    The running counts restart in every time bucket as wide as the band, so a
+    band needs one or two of them and a hot key is spread over its time range.
+    """
+    width = max(1, upper_ms - lower_ms)
+    start, end = shifted(F.col(ts), lower_ms), shifted(F.col(ts), upper_ms)
+
+    def mark(at: Column, place: int, goes_on: Column) -> Column:
+        return F.struct(at.alias("_at"), F.lit(place).alias("_place"), _bucket(at, width).alias("_tb"), goes_on.alias("_on"))
+
+    # At equal times a band's start comes before the right rows, and its end after them.
+    bands = left.groupBy(key, ts).agg(F.count(F.lit(1)).alias("records")).select(
+        key, ts, "records",
+        F.inline(F.array(mark(start, 0, _bucket(start, width) != _bucket(end, width)), mark(end, 2, F.lit(False)))),
+    )
+    rows = right.groupBy(key, F.col(ts).alias("_at")).agg(F.count(F.lit(1)).alias("_n")).select(
+        key, "_at", F.lit(1).alias("_place"), _bucket(F.col("_at"), width).alias("_tb"), "_n"
+    )
+    bucket = Window.partitionBy(key, "_tb")
+    so_far = F.coalesce(F.sum("_n").over(bucket.orderBy("_at", "_place").rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    rest = F.when(F.col("_on"), F.coalesce(F.sum("_n").over(bucket), F.lit(0))).otherwise(0)
+    counted = bands.unionByName(rows, allowMissingColumns=True).withColumn(
+        "_part", F.when(F.col("_place") == 2, so_far).otherwise(rest - so_far)
+    )
+    return counted.where("_place <> 1").groupBy(key, ts).agg(F.max("records").alias("records"), F.sum("_part").alias("partners"))

@@ -13,9 +13,10 @@ Lateness follows a bounded-disorder watermark with allowed lateness.  Let
   the window's result is emitted again;
 * otherwise the record is dropped from that window.
 
-``M`` depends on the whole arrival order, so it is computed with the bucketed
-running maximum of :mod:`rillet.operators.ordered`, never with a window over
-the whole table.
+``M >= t`` holds exactly when a record with ``ts >= t`` has a smaller ``seq``.
+So all a record needs is, for each of its windows, the first ``seq`` at which
+any record reached the two limits: :func:`limits` works these out in a table
+with one row per window end, and the records themselves are never put in order.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.format import summary_line, window_label
-from rillet.operators.ordered import OrderBuckets, running_aggregate
+from rillet.operators.ordered import BROADCAST_BUCKETS, OrderBuckets, running_aggregate
 from rillet.operators.topk import top_k
 from rillet.plans.ingest import log_records
 from rillet.session import prepare, work_dir
@@ -33,6 +34,8 @@ SIZE_MS = 5_000
 SLIDE_MS = 3_000
 DISORDER_MS = 30_000
 LATENESS_MS = 5_000
+# Window ends that one task puts in order.
+ENDS_PER_BUCKET = 20_000
 
 
 def _interval(ms: int) -> str:
@@ -43,34 +46,6 @@ def _ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-def collapse_copies(records: DataFrame) -> DataFrame:
-    """One row per seq with ``copies``: how many times that delivery was replayed.
-
-    Copies share seq and are equal in every column, so every rule that
-    depends on seq gives them the same answer.  The grouping combines copies
-    map-side, so even a replay group holding a large share of all rows never
-    reaches one task whole.
-    """
-    if "copies" in records.columns:
-        return records
-    cols = [c for c in records.columns if c not in ("seq", "event_time")]
-    out = records.groupBy("seq").agg(*[F.any_value(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
-    # Event time is the same instant as ts; rebuilding it keeps the shuffled rows narrow.
-    return out.withColumn("event_time", F.timestamp_millis("ts")) if "event_time" in records.columns else out
-
-
-def expand_copies(df: DataFrame) -> DataFrame:
-    """One row per copy again."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_copy", "copies")
-
-
-def _expanded(recs: Column) -> Column:
-    """A sorted list of (seq, time, copies) as (seq, time) with each entry repeated per copy."""
-    return F.flatten(
-        F.transform(recs, lambda r: F.array_repeat(F.struct(r["seq"].alias("seq"), r["time"].alias("time")), r["copies"].cast("int")))
-    )
-
-
 def assign_windows(records: DataFrame, size_ms: int = SIZE_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
     """One row per record and sliding window holding it: adds window_start and window_end."""
     w = F.window("event_time", _interval(size_ms), _interval(slide_ms))
@@ -79,25 +54,63 @@ def assign_windows(records: DataFrame, size_ms: int = SIZE_MS, slide_ms: int = S
     ).drop("_w")
 
 
-def with_max_before(records: DataFrame, buckets=None, prior_max: int | None = None) -> DataFrame:
-    """Adds ``max_before``: the largest ts among records with a smaller seq (null for the first).
+def limits(
+    records: DataFrame,
+    size_ms: int = SIZE_MS,
+    slide_ms: int = SLIDE_MS,
+    disorder_ms: int = DISORDER_MS,
+    lateness_ms: int = LATENESS_MS,
+) -> DataFrame:
+    """Per window end that records fall in (``end_ms``): after which ``seq`` its records are late, and dropped.
 
-    ``prior_max`` is the largest ts of records seen before this input (earlier
-    micro-batches of a stream); it is folded into every row's value.
+    ``late_after`` is the first arrival at or past ``end + disorder``, and
+    ``dropped_after`` that at or past ``end + disorder + lateness``; null if
+    there is none.  The records are reduced to the first arrival of each event
+    time before anything else, so what is ordered here grows with the number of
+    distinct times, and not with the distance between them.
     """
-    out = running_aggregate(records, "seq", {"max_before": F.col("ts")}, how="max", buckets=buckets)
-    if prior_max is not None:
-        out = out.withColumn("max_before", F.greatest(F.col("max_before"), F.lit(prior_max).cast("long")))
-    return out
+    ts = F.col("ts")
+    none = F.lit(None).cast("long")
+
+    def step(end: Column, late: Column, dropped: Column) -> Column:
+        return F.struct(end.alias("end_ms"), late.alias("late_after"), dropped.alias("dropped_after"))
+
+    def last_end(delay: int) -> Column:
+        """The last window end that this time lies at least ``delay`` past."""
+        return F.floor((ts - size_ms - delay) / slide_ms) * slide_ms + size_ms
+
+    own = F.floor(ts / slide_ms) * slide_ms + size_ms
+    first = records.groupBy("ts").agg(F.min("seq").alias("seq"))
+    steps = F.array(
+        step(last_end(disorder_ms), F.col("seq"), none),
+        step(last_end(disorder_ms + lateness_ms), none, F.col("seq")),
+        *[step(own - i * slide_ms, none, none) for i in range(-(-size_ms // slide_ms))],
+    )
+    ends = first.select(F.inline(steps)).groupBy("end_ms").agg(
+        F.min("late_after").alias("late_after"), F.min("dropped_after").alias("dropped_after")
+    )
+    # A record past one end is past all earlier ends too: a running minimum from the last end backwards.
+    return running_aggregate(
+        ends,
+        -F.col("end_ms"),
+        {"late_after": F.col("late_after"), "dropped_after": F.col("dropped_after")},
+        how="min",
+        inclusive=True,
+        buckets=OrderBuckets(0, ENDS_PER_BUCKET * slide_ms, BROADCAST_BUCKETS + 1),
+    )
 
 
-def outcome(max_before: Column, window_end: Column, disorder_ms: int, lateness_ms: int) -> Column:
-    end = _ms(window_end)
-    return (
-        F.when(max_before.isNull() | (max_before < end + disorder_ms), F.lit("on_time"))
-        .when(max_before < end + disorder_ms + lateness_ms, F.lit("late"))
-        .otherwise(F.lit("dropped"))
-    )
+def outcome(end_ms: Column, disorder_ms: int, lateness_ms: int, prior_max: int | None = None) -> Column:
+    """On time, late or dropped, from ``seq`` and the window's limits.
+
+    ``prior_max`` is the largest ts of records seen before this input (earlier
+    micro-batches of a stream).
+    """
+    late, dropped = F.col("late_after") < F.col("seq"), F.col("dropped_after") < F.col("seq")
+    if prior_max is not None:
+        late |= end_ms + disorder_ms <= prior_max
+        dropped |= end_ms + disorder_ms + lateness_ms <= prior_max
+    return F.when(dropped, "dropped").when(late, "late").otherwise("on_time")
 
 
 def audit(
@@ -106,28 +119,33 @@ def audit(
     slide_ms: int = SLIDE_MS,
     disorder_ms: int = DISORDER_MS,
     lateness_ms: int = LATENESS_MS,
-    buckets=None,
     prior_max: int | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Every distinct record-window pair with its outcome and the record's ``copies``."""
-    assigned = assign_windows(with_max_before(collapse_copies(records), buckets, prior_max), size_ms, slide_ms)
-    return assigned.withColumn(
-        "outcome", outcome(F.col("max_before"), F.col("window_end"), disorder_ms, lateness_ms)
-    )
+    """Every record-window pair with its outcome; ``only`` picks the records to judge, against all of them."""
+    judged = records if only is None else records.where(only)
+    assigned = assign_windows(judged, size_ms, slide_ms).withColumn("end_ms", _ms(F.col("window_end")))
+    found = assigned.join(limits(records, size_ms, slide_ms, disorder_ms, lateness_ms), "end_ms")
+    return found.withColumn("outcome", outcome(F.col("end_ms"), disorder_ms, lateness_ms, prior_max)).drop("end_ms")
 
 
 def window_results(audited: DataFrame, with_times: bool = True) -> DataFrame:
     """Per name and window: kept records ``n`` and their time texts in seq order."""
     kept = audited.where(F.col("outcome") != "dropped")
-    aggs = [F.sum("copies").alias("n")]
+    aggs = [F.count(F.lit(1)).alias("n")]
     if with_times:
-        aggs.append(F.sort_array(F.collect_list(F.struct("seq", "time", "copies"))).alias("_recs"))
+        aggs.append(arrivals().alias("_recs"))
     out = kept.groupBy("name", "window_start", "window_end").agg(*aggs)
     if with_times:
-        out = out.withColumn("times", F.transform(_expanded(F.col("_recs")), lambda r: r["time"])).drop("_recs")
+        out = out.withColumn("times", F.transform("_recs", lambda r: r["time"])).drop("_recs")
     return out
 
 
+def arrivals() -> Column:
+    """The (seq, time) of a group's records in seq order."""
+    return F.sort_array(F.collect_list(F.struct("seq", "time")))
+
+
 def activity(audited: DataFrame) -> DataFrame:
     """The sliding activity result: name, bounds, label, n and times."""
     res = window_results(audited)
@@ -147,7 +165,7 @@ def rendered_lines(result: DataFrame) -> DataFrame:
 
 
 def dropped_everywhere(
-    records_with_max: DataFrame,
+    records: DataFrame,
     size_ms: int = SIZE_MS,
     slide_ms: int = SLIDE_MS,
     disorder_ms: int = DISORDER_MS,
@@ -158,71 +176,35 @@ def dropped_everywhere(
     A record's windows differ only in their end, so it is dropped from all of
     them exactly when it is dropped from the one that ends last.
     """
-    last_end = F.floor(F.col("ts") / slide_ms).cast("long") * slide_ms + size_ms
-    return records_with_max.where(
-        (F.col("ts") < last_end) & (F.col("max_before") >= last_end + disorder_ms + lateness_ms)
-    )
+    last_end = F.floor(F.col("ts") / slide_ms) * slide_ms + size_ms
+    placed = records.withColumn("end_ms", last_end).where("ts < end_ms")
+    found = placed.join(limits(records, size_ms, slide_ms, disorder_ms, lateness_ms), "end_ms")
+    return found.where("dropped_after < seq").select(*records.columns)
 
 
-def emissions(
-    records: DataFrame,
-    audited: DataFrame,
-    size_ms: int = SIZE_MS,
-    slide_ms: int = SLIDE_MS,
-    disorder_ms: int = DISORDER_MS,
-) -> DataFrame:
+def emissions(audited: DataFrame) -> DataFrame:
     """Every result a window emits: the first firing and one revision per later kept record.
 
-    A window fires after the first record at which the largest event time so
-    far reaches ``end + disorder`` while the window holds a kept record.  The
-    first record whose own ts reaches that threshold is where the running
-    maximum crosses it, so the crossing point of every window end is the
-    minimum seq over all records with ``ts >= end + disorder``: a suffix
-    minimum over event-time cells of width ``slide``, aligned to the
-    thresholds, computed with the bucketed running operator.
+    A window fires after the first record that reaches ``end + disorder``
+    (its ``late_after``) while the window holds a kept record.
     """
-    offset = (size_ms + disorder_ms) % slide_ms
-    cell = F.floor((F.col("ts") - offset) / slide_ms).cast("long")
     per_window = (
         audited.where(F.col("outcome") != "dropped")
         .groupBy("name", "window_start", "window_end")
         .agg(
-            F.sort_array(F.collect_list(F.struct("seq", "time", "copies"))).alias("recs"),
+            arrivals().alias("recs"),
             F.min("seq").alias("first_seq"),
-            F.sum("copies").alias("total"),
+            F.count(F.lit(1)).alias("total"),
+            F.min("late_after").alias("fired_by"),
         )
-        .withColumn("recs", _expanded(F.col("recs")))
-        .withColumn("k", F.floor((_ms(F.col("window_end")) + disorder_ms - offset) / slide_ms).cast("long"))
     )
-    cells = records.groupBy(cell.alias("k")).agg(F.min("seq").alias("v"))
-    lo, hi = cells.agg(F.min("k"), F.max("k")).first()
-    if lo is None:
-        lo = hi = 0
-    reach = (size_ms + disorder_ms) // slide_ms + 2
-    # Every threshold cell from the first record cell to past the last window's end.
-    dense = records.sparkSession.range(lo - reach, hi + reach + 1).select(F.col("id").alias("k"))
-    grid = dense.join(cells, "k", "left")
-    n_buckets = max(1, 2 * records.sparkSession.sparkContext.defaultParallelism)
-    span = hi - lo + 2 * reach + 1
-    suffix = running_aggregate(
-        grid,
-        -F.col("k"),
-        {"cross_seq": F.col("v")},
-        how="min",
-        inclusive=True,
-        buckets=OrderBuckets(-(hi + reach), max(1, -(-span // n_buckets)), n_buckets),
-    ).select("k", "cross_seq")
-
-    w = per_window.join(suffix, "k", "left")
-    k1 = (
-        F.when(F.col("cross_seq").isNull(), F.col("total"))
-        .when(F.col("cross_seq") <= F.col("first_seq"), F.lit(1).cast("long"))
-        .otherwise(F.size(F.filter("recs", lambda r: r["seq"] < F.col("cross_seq"))).cast("long"))
+    held = (
+        F.when(F.col("fired_by").isNull(), F.col("total"))
+        .when(F.col("fired_by") <= F.col("first_seq"), F.lit(1).cast("long"))
+        .otherwise(F.size(F.filter("recs", lambda r: r["seq"] < F.col("fired_by"))).cast("long"))
     )
-    w = w.withColumn("k1", k1)
-    out = w.select(
-        "name", "window_start", "window_end", "recs",
-        F.posexplode(F.sequence(F.col("k1"), F.col("total"))).alias("e", "n"),
+    out = per_window.select(
+        "name", "window_start", "window_end", "recs", F.posexplode(F.sequence(held, F.col("total"))).alias("e", "n")
     )
     return out.select(
         "name",
@@ -239,7 +221,7 @@ def late_rates(audited: DataFrame) -> DataFrame:
     hour = F.date_trunc("hour", "window_start").alias("hour")
     counts = audited.groupBy("name", hour).agg(
         *[
-            F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("copies"))), F.lit(0)).alias(o)
+            F.count(F.when(F.col("outcome") == o, 1)).alias(o)
             for o in ("on_time", "late", "dropped")
         ]
     )
@@ -285,8 +267,7 @@ def busiest(result: DataFrame, k: int = 3) -> DataFrame:
 
 def _audited(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    parsed = log_records(spark, root)
-    return audit(parsed.valid, buckets=parsed.order_buckets())
+    return audit(log_records(spark, root).valid)
 
 
 def sliding_window_assign(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +277,7 @@ def sliding_window_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_record_audit(spark: SparkSession, root: str) -> DataFrame:
-    return expand_copies(_audited(spark, root)).select("seq", "name", "ts", "window_start", "window_end", "outcome")
+    return _audited(spark, root).select("seq", "name", "ts", "window_start", "window_end", "outcome")
 
 
 def sliding_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -318,15 +299,11 @@ def write_activity_lines(spark: SparkSession, root: str, out_dir: str) -> None:
 
 def dropped_log_records(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    parsed = log_records(spark, root)
-    recs = with_max_before(collapse_copies(parsed.valid_with("arrival")), parsed.order_buckets())
-    return expand_copies(dropped_everywhere(recs)).select("seq", "name", "time", "ts", "arrival")
+    return dropped_everywhere(log_records(spark, root).valid_with("arrival")).select("seq", "name", "time", "ts", "arrival")
 
 
 def sliding_activity_emissions(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    parsed = log_records(spark, root)
-    return emissions(parsed.valid, audit(parsed.valid, buckets=parsed.order_buckets()))
+    return emissions(_audited(spark, root))
 
 
 def late_rate_by_name_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -352,23 +329,16 @@ BACKFILL_FROM = "2026-02-03 00:00:00"
 BACKFILL_TO = "2026-02-04 00:00:00"
 
 
-def backfill_rows(records: DataFrame, start: str, end: str, buckets=None) -> DataFrame:
+def backfill_rows(records: DataFrame, start: str, end: str) -> DataFrame:
     """Activity rows whose window starts in ``[start, end)``, recomputed from all history.
 
-    The running maximum still covers every earlier record, so dropping is the
-    same as in the full job; only records that can fall in those windows are
-    windowed and grouped.
+    The lateness limits still cover every record, so dropping is the same as in
+    the full job; only records that can fall in those windows are windowed and
+    grouped.
     """
-    lo = F.to_timestamp(F.lit(start))
-    hi = F.to_timestamp(F.lit(end))
-    with_max = with_max_before(collapse_copies(records), buckets)
-    near = with_max.where(
-        (F.col("event_time") >= lo) & (F.col("event_time") < hi + F.expr(f"INTERVAL {SIZE_MS} MILLISECONDS"))
-    )
-    assigned = assign_windows(near).withColumn(
-        "outcome", outcome(F.col("max_before"), F.col("window_end"), DISORDER_MS, LATENESS_MS)
-    )
-    res = activity(assigned)
+    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    near = (F.col("event_time") >= lo) & (F.col("event_time") < hi + F.expr(f"INTERVAL {SIZE_MS} MILLISECONDS"))
+    res = activity(audit(records, only=near))
     return res.where((F.col("window_start") >= lo) & (F.col("window_start") < hi))
 
 
@@ -376,8 +346,7 @@ def backfill_sliding_activity(
     spark: SparkSession, root: str, start: str = BACKFILL_FROM, end: str = BACKFILL_TO
 ) -> DataFrame:
     prepare(spark)
-    parsed = log_records(spark, root)
-    return backfill_rows(parsed.valid, start, end, parsed.order_buckets())
+    return backfill_rows(log_records(spark, root).valid, start, end)
 
 
 def write_result_table(result: DataFrame, path: str) -> None:
@@ -413,5 +382,4 @@ def replace_range(result_rows: DataFrame, path: str, start: str, end: str) -> No
 def backfill_table(spark: SparkSession, root: str, path: str, start: str = BACKFILL_FROM, end: str = BACKFILL_TO) -> None:
     """Recompute ``[start, end)`` from stored history and replace that range in the result table."""
     prepare(spark)
-    parsed = log_records(spark, root)
-    replace_range(backfill_rows(parsed.valid, start, end, parsed.order_buckets()), path, start, end)
+    replace_range(backfill_rows(log_records(spark, root).valid, start, end), path, start, end)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.format import pair_line
-from rillet.operators.interval import interval_join, shifted
+from rillet.operators.interval import interval_join, partner_counts, shifted
 from rillet.operators.ordered import running_aggregate
 from rillet.plans.ingest import feed_records, joint_buckets
 from rillet.session import prepare
@@ -70,18 +70,18 @@ def with_lateness(
     return maxes.withColumn("dropped", dropped).drop("_max_left", "_max_right")
 
 
-def unmatched_left(left: DataFrame, found: DataFrame) -> DataFrame:
-    matched = found.select(F.col("left_seq").alias("seq")).distinct()
-    return left.join(matched, "seq", "left_anti").select("seq", "key", "ts")
+def unmatched_left(left: DataFrame, right: DataFrame, lower_ms: int = LOWER_MS, upper_ms: int = UPPER_MS) -> DataFrame:
+    """Left records without a right record of their key in the band."""
+    alone = partner_counts(left, right, "key", "ts", lower_ms, upper_ms).where("partners = 0")
+    return left.join(alone, ["key", "ts"], "left_semi").select("seq", "key", "ts")
 
 
-def match_rate(left: DataFrame, found: DataFrame) -> DataFrame:
-    per_left = found.groupBy(F.col("left_seq").alias("seq")).agg(F.count(F.lit(1)).alias("_pairs"))
-    j = left.join(per_left, "seq", "left")
-    res = j.groupBy("key").agg(
-        F.count(F.lit(1)).alias("left_records"),
-        F.count("_pairs").alias("matched"),
-        F.coalesce(F.sum("_pairs"), F.lit(0)).cast("long").alias("pairs"),
+def match_rate(left: DataFrame, right: DataFrame, lower_ms: int = LOWER_MS, upper_ms: int = UPPER_MS) -> DataFrame:
+    """Per key of left records: how many there are, how many have a partner, and the number of pairs."""
+    res = partner_counts(left, right, "key", "ts", lower_ms, upper_ms).groupBy("key").agg(
+        F.sum("records").alias("left_records"),
+        F.sum(F.when(F.col("partners") > 0, F.col("records")).otherwise(0)).alias("matched"),
+        F.sum(F.col("records") * F.col("partners")).alias("pairs"),
     )
     return res.withColumn("match_rate", F.col("matched") / F.col("left_records"))
 
@@ -114,12 +114,12 @@ def interval_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def interval_unmatched_left(spark: SparkSession, root: str) -> DataFrame:
     left, right = _typed(spark, root)
-    return unmatched_left(left, pairs(left, right))
+    return unmatched_left(left, right)
 
 
 def interval_match_rate_by_key(spark: SparkSession, root: str) -> DataFrame:
     left, right = _typed(spark, root)
-    return match_rate(left, pairs(left, right))
+    return match_rate(left, right)
 
 
 def interval_match(spark: SparkSession, root: str) -> DataFrame:

@@ -21,10 +21,10 @@ judged AS (SELECT *, ml IS NOT NULL AND mr IS NOT NULL AND ts < least(ml, mr) -
 INTERVAL_PAIRS_SQL = _PAIRS + "SELECT * FROM pairs"
 INTERVAL_UNMATCHED_LEFT_SQL = _PAIRS + "SELECT seq, key, ts FROM l WHERE seq NOT IN (SELECT left_seq FROM pairs)"
 INTERVAL_MATCH_RATE_BY_KEY_SQL = _PAIRS + """
-SELECT l.key, count(*) AS left_records, count(p.n) AS matched, coalesce(sum(p.n), 0)::BIGINT AS pairs,
-       count(p.n) / count(*) AS match_rate
-FROM l LEFT JOIN (SELECT left_seq, count(*) AS n FROM pairs GROUP BY 1) p ON p.left_seq = l.seq
-GROUP BY l.key"""
+SELECT key, left_records, matched, coalesce(n, 0) AS pairs, matched / left_records AS match_rate
+FROM (SELECT key, count(*) AS left_records, count(*) FILTER (WHERE seq IN (SELECT left_seq FROM pairs)) AS matched
+      FROM l GROUP BY key)
+LEFT JOIN (SELECT key, count(*) AS n FROM pairs GROUP BY key) USING (key)"""
 INTERVAL_MATCH_SQL = _PAIRS + """
 SELECT a.seq AS left_seq, b.seq AS right_seq,
        'LEFT:(' || a.key || ',' || a.ts || ') => RIGHT:(' || b.key || ',' || b.ts || ')' AS value

@@ -8,9 +8,11 @@ summary.  Tests check both against the native operators they mirror.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rillet.functions.hooks import flat_map, map_records
+from rillet.functions.format import window_label
+from rillet.functions.hooks import flat_map, per_row
 from rillet.plans import activity as A
 from rillet.plans.ingest import log_records
 from rillet.session import prepare, ship_by_value
@@ -18,8 +20,6 @@ from rillet.sources.tables import read_table
 
 ship_by_value(__name__)
 
-LABEL_TIME = "%Y-%m-%d %H:%M:%S"
-
 
 def split_words(row: dict) -> list[tuple]:
     """Emit (seq, word, 1) for each space-separated word, dropping trailing empty words.
@@ -37,12 +37,12 @@ def split_words(row: dict) -> list[tuple]:
     return [(row["seq"], word, 1) for word in parts]
 
 
-def summarize_window(row: dict) -> tuple:
-    """(name, window_start, label, n, times) from a window's name, bounds and time texts."""
-    start, end = row["window_start"], row["window_end"]
-    label = f"{row['name']}\t[{start.strftime(LABEL_TIME)},{end.strftime(LABEL_TIME)})"
-    times = list(row["times"])
-    return (row["name"], start, label, len(times), times)
+def summarize_window(window: DataFrame) -> dict[str, Column]:
+    """Label and record count from a window's name, bounds and time texts."""
+    return {
+        "label": window_label(window["name"], window["window_start"], window["window_end"]),
+        "n": F.size(window["times"]).cast("long"),
+    }
 
 
 def user_flat_map_job(spark: SparkSession, root: str, fn=split_words) -> DataFrame:
@@ -52,11 +52,6 @@ def user_flat_map_job(spark: SparkSession, root: str, fn=split_words) -> DataFra
 
 
 def user_window_function(spark: SparkSession, root: str, fn=summarize_window) -> DataFrame:
-    prepare(spark)
-    parsed = log_records(spark, root)
-    res = A.window_results(A.audit(parsed.valid, buckets=parsed.order_buckets()))
-    return map_records(
-        res.select("name", "window_start", "window_end", "times"),
-        fn,
-        "name string, window_start timestamp, label string, n long, times array<string>",
-    )
+    """Activity windows with the columns that ``fn`` makes of each."""
+    windows = A.window_results(A.audit(log_records(prepare(spark), root).valid))
+    return per_row(windows, fn, ["name", "window_start", "times"]).select("name", "window_start", "label", "n", "times")

@@ -48,8 +48,8 @@ def simulate(records):
     return out
 
 
-def _spark_emissions(recs, buckets=None):
-    res = A.emissions(recs, A.audit(recs, buckets=buckets))
+def _spark_emissions(recs):
+    res = A.emissions(A.audit(recs))
     got = {}
     for r in res.collect():
         got.setdefault((r["name"], r["window_start"]), []).append((r["emission"], r["n"], list(r["times"])))
@@ -70,7 +70,7 @@ def test_emissions_on_late_walk_through(spark):
     walk = [(1, "a", 1), (2, "a", 4), (3, "b", 2), (4, "a", 36), (5, "a", 2), (6, "a", 41), (7, "a", 3), (7, "a", 3)]
     recs = parse_log_lines(lines(spark, [(s, s, log_line(n, t)) for s, n, t in walk])).valid
     rows = [(r["seq"], r["name"], r["ts"], r["time"]) for r in recs.collect()]
-    assert _spark_emissions(recs, buckets=3) == _keyed(simulate(rows))
+    assert _spark_emissions(recs) == _keyed(simulate(rows))
 
 
 def test_emissions_on_stored_logs(spark):
@@ -79,8 +79,17 @@ def test_emissions_on_stored_logs(spark):
         parsed = log_records(spark, str(data_dir() / tables))
         recs = parsed.valid
         rows = [(r["seq"], r["name"], r["ts"], r["time"]) for r in recs.collect()]
-        got = _spark_emissions(recs, parsed.order_buckets())
+        got = _spark_emissions(recs)
         want = _keyed(simulate(rows))
         assert got == want
         revisions += sum(len(v) for v in got.values()) - len(got)
     assert revisions > 0
+
+
+def test_a_record_of_another_age_adds_no_work(spark):
+    # Thousands of years apart: a grid over the whole time range would hold billions of window ends.
+    far = [(1, 1, log_line("a", 1)), (2, 2, "b,9000-12-31 23:59:59"), (3, 3, "c,1000-01-02 00:00:00"), (4, 4, log_line("a", 2))]
+    recs = parse_log_lines(lines(spark, far)).valid
+    rows = [(r["seq"], r["name"], r["ts"], r["time"]) for r in recs.collect()]
+    assert A.limits(recs).count() <= 4 * len(rows)
+    assert {name for name, _ in _spark_emissions(recs)} == {name for name, _ in simulate(rows)} == {"a", "b"}

@@ -43,3 +43,17 @@ def test_only_bucket_summaries_meet_in_one_partition(spark):
         for i, line in enumerate(lines):
             if "Exchange SinglePartition" in line:
                 assert "HashAggregate(keys=[_ob" in lines[i + 1], lines[i + 1]
+
+
+def test_counting_partners_builds_no_pairs(spark):
+    root = str(data_dir() / "sf0.001")
+    assert "Join" not in _plan(feeds.interval_match_rate_by_key(spark, root))
+    assert "LeftSemi" in _plan(feeds.interval_unmatched_left(spark, root))
+
+
+def test_lateness_puts_no_records_in_order(spark):
+    from rillet.plans import activity
+
+    # Only the table of window ends is windowed and gathered by key; records keep their place.
+    plan = activity.late_record_audit(spark, str(data_dir() / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Exchange" in line and "name#" in line and "Broadcast" not in line]

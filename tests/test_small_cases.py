@@ -60,7 +60,7 @@ def _fx2(spark):
 
 def test_lateness_outcomes_and_lists(spark):
     recs = _fx2(spark)
-    audited = A.audit(recs, buckets=3)
+    audited = A.audit(recs)
     outcome = {(r["seq"], r["window_start"].second if r["window_start"].year == 2024 else -3): r["outcome"] for r in audited.collect()}
     assert outcome[(5, 0)] == "late"
     assert outcome[(7, 0)] == "dropped" and outcome[(7, 3)] == "late"
@@ -89,7 +89,7 @@ def test_label_and_rendered_line(spark):
 
 def test_dropped_everywhere_only_when_all_windows_drop(spark):
     recs = parse_log_lines(lines(spark, [(1, 0, log_line("a", 100)), (2, 1, log_line("a", 50)), (3, 2, log_line("a", 64))])).valid
-    dropped = A.dropped_everywhere(A.with_max_before(recs)).select("seq").collect()
+    dropped = A.dropped_everywhere(recs).select("seq").collect()
     # seq 2 (ts 50): windows end 53 and 56, both + 35 <= 100.  seq 3 (ts 64): dropped from the
     # window ending 65, kept in the one ending 68.
     assert [r["seq"] for r in dropped] == [2]
