@@ -119,6 +119,7 @@ class ExactIntervalBatch:
                     "max_left": F.when(F.col("side") == "left", F.col("ts")),
                     "max_right": F.when(F.col("side") == "right", F.col("ts")),
                 },
+                prior,
             )
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 self._compact(spark, batch_id, carried_max(spark, f"{self.out}/state", batch_id + 1, ["max_left", "max_right"]))
@@ -133,7 +134,7 @@ def exact_interval_stream(
     right_source: str,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     **rule,
 ) -> StreamingQuery:

@@ -1,9 +1,8 @@
 """Stream jobs run over stored tables, replayed in arrival order.
 
-The ``resume_*`` runs stop each job after about half of its input and resume
-it from its checkpoint, which must neither lose nor repeat a result; the
-other runs replay the input once.  Every run works in a new folder under the
-shared checkpoint root and returns the job's result table.
+Every run stops its job after each chunk of the input and resumes it from its
+checkpoint, which must neither lose nor repeat a result.  It works in a new
+folder under the shared checkpoint root and returns the job's result table.
 """
 
 from __future__ import annotations
@@ -19,34 +18,33 @@ from rillet.streaming import feeds as SF
 from rillet.streaming import products as SP
 from rillet.streaming import visits as SV
 from rillet.streaming import words as SW
-from rillet.streaming.replay import OrderedReplay, run_in_one_leg, run_in_two_legs
+from rillet.streaming.replay import OrderedReplay, run_chunks
 
-CHUNKS = 8
 SHARDS = 4
 
 
-def resume_wordcount_space(spark: SparkSession, root: str, chunks: int = CHUNKS) -> DataFrame:
+def resume_wordcount_space(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "wordcount-space")
     replay = OrderedReplay({"text_lines": read_table(spark, root, "text_lines")}, "seq", f"{base}/input", chunks)
-    run_in_two_legs(
+    run_chunks(
         replay,
         lambda: SW.wordcount_stream(spark, replay.path("text_lines"), f"{base}/out", f"{base}/checkpoint", space_tokens),
     )
     return SW.read_wordcount_result(spark, f"{base}/out").select("window_start", "window_end", "word", "n")
 
 
-def resume_sliding_activity(spark: SparkSession, root: str, chunks: int = CHUNKS) -> DataFrame:
+def resume_sliding_activity(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "sliding-activity")
     replay = OrderedReplay({"log_lines": read_table(spark, root, "log_lines")}, "seq", f"{base}/input", chunks)
-    run_in_two_legs(
+    run_chunks(
         replay, lambda: SA.exact_activity_stream(spark, replay.path("log_lines"), f"{base}/out", f"{base}/checkpoint")
     )
     return SA.read_activity_result(spark, f"{base}/out")
 
 
-def resume_interval_match(spark: SparkSession, root: str, chunks: int = CHUNKS) -> DataFrame:
+def resume_interval_match(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "interval-match")
     replay = OrderedReplay(
@@ -55,7 +53,7 @@ def resume_interval_match(spark: SparkSession, root: str, chunks: int = CHUNKS)
         f"{base}/input",
         chunks,
     )
-    run_in_two_legs(
+    run_chunks(
         replay,
         lambda: SF.exact_interval_stream(
             spark, replay.path("feed_left"), replay.path("feed_right"), f"{base}/out", f"{base}/checkpoint"
@@ -64,7 +62,7 @@ def resume_interval_match(spark: SparkSession, root: str, chunks: int = CHUNKS)
     return SF.read_interval_pairs(spark, f"{base}/out")
 
 
-def resume_enrich_changing(spark: SparkSession, root: str, chunks: int = CHUNKS) -> DataFrame:
+def resume_enrich_changing(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "enrich-changing")
     replay = OrderedReplay(
@@ -73,7 +71,7 @@ def resume_enrich_changing(spark: SparkSession, root: str, chunks: int = CHUNKS)
         f"{base}/input",
         chunks,
     )
-    run_in_two_legs(
+    run_chunks(
         replay,
         lambda: SP.enrich_changing_stream(
             spark, replay.path("order_lines"), replay.path("product_lines"), f"{base}/out", f"{base}/checkpoint"
@@ -82,12 +80,12 @@ def resume_enrich_changing(spark: SparkSession, root: str, chunks: int = CHUNKS)
     return spark.read.parquet(f"{base}/out").select("seq", "pid", "pname", "ts")
 
 
-def resume_click_etl(spark: SparkSession, root: str, chunks: int = CHUNKS) -> DataFrame:
+def resume_click_etl(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "click-etl")
     replay = OrderedReplay({"visit_topic": read_table(spark, root, "visit_topic")}, "offset", f"{base}/input", chunks)
     sink = SV.visit_sink(f"{base}/sink")
-    run_in_two_legs(
+    run_chunks(
         replay,
         lambda: SV.click_etl_stream(
             spark, SV.visit_source(replay.path("visit_topic")), sink, f"{base}/quarantine", f"{base}/checkpoint",
@@ -97,27 +95,27 @@ def resume_click_etl(spark: SparkSession, root: str, chunks: int = CHUNKS) -> Da
     return SV.read_sink(spark, sink)
 
 
-def upsert_current_products(spark: SparkSession, root: str, chunks: int = CHUNKS) -> DataFrame:
+def upsert_current_products(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "upsert-products")
     replay = OrderedReplay({"product_lines": read_table(spark, root, "product_lines")}, "seq", f"{base}/input", chunks)
-    run_in_two_legs(
+    run_chunks(
         replay, lambda: SP.upsert_products_stream(spark, replay.path("product_lines"), f"{base}/table", f"{base}/checkpoint")
     )
     return SP.snapshot(spark, f"{base}/table")
 
 
-def sliding_activity_watermark(spark: SparkSession, root: str, chunks: int = CHUNKS) -> DataFrame:
+def sliding_activity_watermark(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "activity-watermark")
     replay = OrderedReplay({"log_lines": read_table(spark, root, "log_lines")}, "seq", f"{base}/input", chunks)
-    run_in_one_leg(
+    run_chunks(
         replay, lambda: SA.watermark_activity_stream(spark, replay.path("log_lines"), f"{base}/out", f"{base}/checkpoint")
     )
     return SA.read_watermark_result(spark, f"{base}/out")
 
 
-def idle_input_progress(spark: SparkSession, root: str, chunks: int = CHUNKS, shards: int = SHARDS) -> DataFrame:
+def idle_input_progress(spark: SparkSession, root: str, chunks: int | None = None, shards: int = SHARDS) -> DataFrame:
     """Closed sliding windows from a log split into ``shards`` inputs by a hash of the name.
 
     Each name lives in one input; while an input has no records its watermark
@@ -129,7 +127,7 @@ def idle_input_progress(spark: SparkSession, root: str, chunks: int = CHUNKS, sh
     shard = F.pmod(F.xxhash64(F.split(F.col("value"), ",").getItem(0)), F.lit(shards))
     tables = {f"shard{i}": logs.where(shard == i) for i in range(shards)}
     replay = OrderedReplay(tables, "seq", f"{base}/input", chunks)
-    run_in_one_leg(
+    run_chunks(
         replay,
         lambda: SA.multi_input_activity_stream(
             spark, [replay.path(n) for n in tables], f"{base}/out", f"{base}/checkpoint"

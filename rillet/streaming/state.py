@@ -2,10 +2,10 @@
 
 Rules such as "the largest event time seen before this record" couple all
 keys, so they cannot live in Spark's per-key state store.  Instead each
-micro-batch computes them exactly with the bucketed operators, and carries a
-handful of numbers (one row per batch) to the next batch through a small
-table.  The table is read only for batches before the current one, so a
-batch that is run again sees exactly what it saw the first time.
+micro-batch computes them exactly with bucketed operators, and hands a row of
+maxima over all batches so far to the next one.  A batch reads only the row of
+the batch before it, so its cost does not grow with the age of the stream, and
+a batch that is run again sees exactly what it saw the first time.
 """
 
 from __future__ import annotations
@@ -13,18 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.streaming.sinks import BATCH, read_batches, write_batch
+from rillet.streaming.sinks import BATCH, write_batch
 
 
 def carried_max(spark: SparkSession, folder: str, batch_id: int, columns: list[str]) -> dict[str, int | None]:
     """The maximum of each column over all batches before ``batch_id``."""
-    df = read_batches(spark, folder)
-    if df is None:
-        return {c: None for c in columns}
-    row = df.where(F.col(BATCH) < batch_id).agg(*[F.max(c).alias(c) for c in columns]).first()
-    return {c: (row[c] if row is not None else None) for c in columns}
+    if batch_id == 0:
+        return dict.fromkeys(columns)
+    return spark.read.parquet(f"{folder}/{BATCH}={batch_id - 1}").select(*columns).first().asDict()
 
 
-def save_max(df: DataFrame, folder: str, batch_id: int, columns: dict[str, object]) -> None:
-    """Record this batch's maxima of the given expressions."""
-    write_batch(df.agg(*[F.max(expr).alias(name) for name, expr in columns.items()]), folder, batch_id)
+def save_max(df: DataFrame, folder: str, batch_id: int, columns: dict[str, object], prior: dict[str, int | None]) -> None:
+    """Record the maxima of the given expressions over this batch and, from ``prior``, all earlier ones."""
+    so_far = [F.greatest(F.max(expr), F.lit(prior[name]).cast("long")).alias(name) for name, expr in columns.items()]
+    write_batch(df.agg(*so_far), folder, batch_id)

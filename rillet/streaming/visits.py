@@ -23,9 +23,10 @@ AVAILABLE_NOW = {"availableNow": True}
 SINK_SCHEMA = "partition int, offset bigint, user string, url string, value string"
 
 
-def visit_source(path: str, max_files_per_trigger: int = 1) -> TableSpec:
+def visit_source(path: str, max_files_per_trigger: int | None = None) -> TableSpec:
     """The visit topic as a declared table over files with the topic's record layout."""
-    return TableSpec("visit_source", TOPIC_SCHEMA.simpleString(), "parquet", {"maxFilesPerTrigger": str(max_files_per_trigger)}, path)
+    limit = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    return TableSpec("visit_source", TOPIC_SCHEMA.simpleString(), "parquet", limit, path)
 
 
 def visit_sink(path: str) -> TableSpec:

@@ -44,14 +44,14 @@ def test_stream_quarantines_hold_every_rejected_line(spark, scratch):
     from rillet.sources.tables import read_table
     from rillet.streaming import activity as stream_activity
     from rillet.streaming.products import quarantine_stream
-    from rillet.streaming.replay import OrderedReplay, run_in_one_leg
+    from rillet.streaming.replay import OrderedReplay, run_chunks
 
     root = str(data_dir() / "odd")
     replay = OrderedReplay(
         {name: read_table(spark, root, name) for name in ("log_lines", "order_lines", "product_lines")},
         "seq", f"{scratch}/in", 3,
     )
-    run_in_one_leg(
+    run_chunks(
         replay,
         lambda: stream_activity.exact_activity_stream(spark, replay.path("log_lines"), f"{scratch}/act", f"{scratch}/c1"),
     )

@@ -49,13 +49,13 @@ def test_file_enrichment_stream_uses_the_dimension_frozen_at_start(spark, scratc
     from rillet.plans.ingest import product_file_lines
     from rillet.sources.tables import read_table
     from rillet.streaming.enrich_file import enrich_file_stream
-    from rillet.streaming.replay import OrderedReplay, run_in_two_legs
+    from rillet.streaming.replay import OrderedReplay, run_chunks
     from rillet.streaming.sinks import read_batches
 
     root = str(data_dir() / "sf0.001")
     dim = products.dimension_from_lines(product_file_lines(spark, root).valid)
     replay = OrderedReplay({"order_lines": read_table(spark, root, "order_lines")}, "seq", f"{scratch}/in", 4)
-    run_in_two_legs(
+    run_chunks(
         replay, lambda: enrich_file_stream(spark, replay.path("order_lines"), dim, f"{scratch}/out", f"{scratch}/chk")
     )
     got = read_batches(spark, f"{scratch}/out/orders").select("seq", "pid", "pname", "ts")
@@ -83,12 +83,12 @@ def test_backfill_replaces_only_its_days(spark, scratch):
 def test_topic_lines_stream_continues_after_restart(spark, scratch):
     from rillet.sources.tables import read_table
     from rillet.streaming import visits as stream_visits
-    from rillet.streaming.replay import OrderedReplay, run_in_two_legs
+    from rillet.streaming.replay import OrderedReplay, run_chunks
 
     root = str(data_dir() / "sf0.001")
     replay = OrderedReplay({"visit_topic": read_table(spark, root, "visit_topic")}, "offset", f"{scratch}/in", 4)
     source = stream_visits.visit_source(replay.path("visit_topic"))
-    run_in_two_legs(replay, lambda: stream_visits.topic_lines_stream(spark, source, f"{scratch}/out", f"{scratch}/chk"))
+    run_chunks(replay, lambda: stream_visits.topic_lines_stream(spark, source, f"{scratch}/out", f"{scratch}/chk"))
     got = spark.read.parquet(f"{scratch}/out")
     want = visits.decode_topic_lines(spark, root)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
@@ -116,7 +116,7 @@ def test_user_stateful_connect_reproduces_the_changing_dimension(spark, scratch)
     from rillet.plans.ingest import parse_order_lines, parse_product_lines
     from rillet.session import ship_by_value
     from rillet.sources.tables import LINE_SCHEMA, read_stream, read_table
-    from rillet.streaming.replay import OrderedReplay, run_in_one_leg
+    from rillet.streaming.replay import OrderedReplay, run_chunks
 
     ship_by_value(__name__)
     root = str(data_dir() / "sf0.001")
@@ -126,8 +126,8 @@ def test_user_stateful_connect_reproduces_the_changing_dimension(spark, scratch)
     )
 
     def start():
-        orders = parse_order_lines(read_stream(spark, replay.path("order_lines"), LINE_SCHEMA, 1)).valid
-        updates = parse_product_lines(read_stream(spark, replay.path("product_lines"), LINE_SCHEMA, 1)).valid
+        orders = parse_order_lines(read_stream(spark, replay.path("order_lines"), LINE_SCHEMA)).valid
+        updates = parse_product_lines(read_stream(spark, replay.path("product_lines"), LINE_SCHEMA)).valid
         named = connect_with_state(
             updates, orders, "pid", "seq", _remember_name, _name_order,
             "seq long, pid int, pname string, ts long", "pname string",
@@ -137,7 +137,7 @@ def test_user_stateful_connect_reproduces_the_changing_dimension(spark, scratch)
             .option("checkpointLocation", f"{scratch}/chk").trigger(availableNow=True).start()
         )
 
-    run_in_one_leg(replay, start)
+    run_chunks(replay, start)
     got = spark.read.parquet(f"{scratch}/out")
     want = products.enrich_changing_orders(spark, root)
     assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
@@ -146,7 +146,7 @@ def test_user_stateful_connect_reproduces_the_changing_dimension(spark, scratch)
 def test_interval_stream_with_buffer_snapshots_equals_batch(spark, scratch):
     from rillet.sources.tables import read_table
     from rillet.streaming import feeds as stream_feeds
-    from rillet.streaming.replay import OrderedReplay, run_in_two_legs
+    from rillet.streaming.replay import OrderedReplay, run_chunks
 
     root = str(data_dir() / "sf0.01")
     replay = OrderedReplay(
@@ -158,9 +158,32 @@ def test_interval_stream_with_buffer_snapshots_equals_batch(spark, scratch):
         left, right = replay.path("feed_left"), replay.path("feed_right")
         return stream_feeds.exact_interval_stream(spark, left, right, f"{scratch}/out", f"{scratch}/chk", compact_every=2)
 
-    run_in_two_legs(replay, start)
+    run_chunks(replay, start)
     got = stream_feeds.read_interval_pairs(spark, f"{scratch}/out")
     want = feeds.interval_match(spark, root)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
     assert spark.read.parquet(f"{scratch}/out/buffer_snapshot").select("batch_id").distinct().count() >= 2
+
+
+def test_a_chunk_keeps_its_files_and_a_batch_reads_only_the_last_state(spark, scratch):
+    from pathlib import Path
+
+    from rillet.sources.tables import read_table
+    from rillet.streaming import activity as stream_activity
+    from rillet.streaming.replay import OrderedReplay, run_chunks
+    from rillet.streaming.state import carried_max
+
+    root = str(data_dir() / "sf0.001")
+    replay = OrderedReplay({"log_lines": read_table(spark, root, "log_lines").repartition(3)}, "seq", f"{scratch}/in", 2)
+    run_chunks(
+        replay,
+        lambda: stream_activity.exact_activity_stream(spark, replay.path("log_lines"), f"{scratch}/out", f"{scratch}/chk"),
+    )
+    assert len(list(Path(f"{scratch}/in/log_lines/chunk-000001").glob("*.parquet"))) > 1
+    got, want = stream_activity.read_activity_result(spark, f"{scratch}/out"), activity.sliding_activity(spark, root)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    states = sorted(Path(f"{scratch}/out/state").glob("batch_id=*"))
+    assert len(states) == 2
+    carried = carried_max(spark, f"{scratch}/out/state", 2, ["ts"])["ts"]
+    assert carried == activity.log_records(spark, root).valid.selectExpr("max(ts)").first()[0]
