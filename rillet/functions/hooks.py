@@ -76,15 +76,17 @@ def fold(
     merge: Callable[[Column, Column], Column],
     finish: Callable[[Column], Column] = lambda acc: acc,
     out: str = "result",
-    salts: int = 16,
+    block_rows: int = 65_536,
 ) -> DataFrame:
     """A user aggregate with mergeable partial results, written as column lambdas.
 
-    Each group is first folded per salted slice with ``add``, then the
-    partials of a group are combined with ``merge``: a hot group never builds
-    one huge list in a single task.  ``zero`` must have the accumulator type.
+    Each group is first folded with ``add`` within blocks of ``block_rows``
+    input rows, so no list is longer than that however large a group is; then
+    the partials of a group are combined with ``merge``.  ``zero`` must have
+    the accumulator type.
     """
-    sliced = df.withColumn("_v", value).withColumn("_slice", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts)))
+    block = F.floor(F.monotonically_increasing_id() / F.lit(block_rows))
+    sliced = df.withColumn("_v", value).withColumn("_slice", block)
     partial = sliced.groupBy(*group, "_slice").agg(F.aggregate(F.collect_list("_v"), zero, add).alias("_acc"))
     return partial.groupBy(*group).agg(
         F.aggregate(F.collect_list("_acc"), zero, merge, finish).alias(out)

@@ -1,9 +1,8 @@
-"""Jobs that run user-supplied functions: a flat-map over text lines and a per-window function.
+"""Jobs that run user-supplied functions over lines, windows, joined pairs and orders.
 
-The default user functions are the classic ones: a splitter that emits each
-space-separated word of a line with the count 1, and a window function that
-turns a name, its window and the collected time texts into a labelled
-summary.  Tests check both against the native operators they mirror.
+Each job has a default function that does what a native operator does too,
+such as splitting lines into words or naming orders; tests check it against
+that operator.
 """
 
 from __future__ import annotations
@@ -11,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.format import window_label
-from rillet.functions.hooks import flat_map, per_row
+from rillet.functions.format import pair_line, window_label
+from rillet.functions.hooks import flat_map, fold, per_row
 from rillet.plans import activity as A
-from rillet.plans.ingest import log_records
+from rillet.plans import feeds
+from rillet.plans.ingest import log_records, order_records, product_file_lines
+from rillet.plans.products import MISSING, dimension_from_lines
 from rillet.session import prepare, ship_by_value
 from rillet.sources.tables import read_table
 
@@ -55,3 +56,79 @@ def user_window_function(spark: SparkSession, root: str, fn=summarize_window) ->
     """Activity windows with the columns that ``fn`` makes of each."""
     windows = A.window_results(A.audit(log_records(prepare(spark), root).valid))
     return per_row(windows, fn, ["name", "window_start", "times"]).select("name", "window_start", "label", "n", "times")
+
+
+def describe_pair(pair: DataFrame) -> dict[str, Column]:
+    """The text of a joined pair, and which of its records is the earlier one."""
+    gap = pair["right_ts"] - pair["left_ts"]
+    return {
+        "value": pair_line(pair["key"], pair["left_ts"], pair["right_ts"]),
+        "first": F.when(gap > 0, "left").when(gap < 0, "right").otherwise("both"),
+    }
+
+
+def user_join_function(spark: SparkSession, root: str, fn=describe_pair) -> DataFrame:
+    """Interval-joined pairs with the columns that ``fn`` makes of the two records."""
+    return per_row(feeds.interval_pairs(spark, root), fn, ["left_seq", "right_seq"])
+
+
+class TimeSpan:
+    """A user accumulator: how many records a window has, and its first and last event time."""
+
+    @staticmethod
+    def create() -> Column:
+        return F.expr("named_struct('n', 0L, 'first', cast(null as bigint), 'last', cast(null as bigint))")
+
+    @staticmethod
+    def add(acc: Column, ts: Column) -> Column:
+        return TimeSpan.merge(acc, F.struct(F.lit(1).cast("long").alias("n"), ts.alias("first"), ts.alias("last")))
+
+    @staticmethod
+    def merge(a: Column, b: Column) -> Column:
+        n, first, last = a["n"] + b["n"], F.least(a["first"], b["first"]), F.greatest(a["last"], b["last"])
+        return F.struct(n.alias("n"), first.alias("first"), last.alias("last"))
+
+    @staticmethod
+    def result(acc: Column) -> Column:
+        return F.struct(acc["n"].alias("n"), (acc["last"] - acc["first"]).alias("span_ms"))
+
+
+def user_accumulator(spark: SparkSession, root: str, user=TimeSpan) -> DataFrame:
+    """Activity windows reduced by a user accumulator with ``create``, ``add``, ``merge`` and ``result``."""
+    kept = A.audit(log_records(prepare(spark), root).valid).where("outcome != 'dropped'")
+    windows = ["name", "window_start", "window_end"]
+    return fold(kept, windows, F.col("ts"), user.create(), user.add, user.merge, user.result).select(*windows, "result.*")
+
+
+# Names that are handed to every task, at most.
+MOST_NAMES = 1_000_000
+
+
+def name_known_order(row: dict, names: dict[int, str]) -> list[tuple]:
+    return [(row["seq"], row["pid"], names.get(row["pid"], MISSING), row["ts"])]
+
+
+def user_setup_flat_map(spark: SparkSession, root: str, fn=name_known_order, setup=dict) -> DataFrame:
+    """Orders through a user function that gets what ``setup`` made, once per task, of the product file.
+
+    ``setup`` takes the pairs of product and name.  The file is copied to all
+    tasks, so one of more than ``MOST_NAMES`` products is refused; the lookup
+    join ``products.enrich_file_orders`` has no such limit.
+    """
+    prepare(spark)
+    names = dimension_from_lines(product_file_lines(spark, root).valid).select("pid", "pname").limit(MOST_NAMES + 1).collect()
+    if len(names) > MOST_NAMES:
+        raise ValueError(f"more than {MOST_NAMES} products: use products.enrich_file_orders")
+    shared = spark.sparkContext.broadcast([tuple(row) for row in names])
+    orders = order_records(spark, root).valid.select("seq", "pid", "ts")
+    return flat_map(orders, fn, "seq long, pid int, pname string, ts long", setup=lambda: setup(shared.value))
+
+
+def remember_name(state: tuple | None, update: dict) -> tuple:
+    """Handler of product updates: the state is the latest name."""
+    return (update["pname"],)
+
+
+def name_order(state: tuple | None, order: dict) -> tuple:
+    """Handler of orders: give the order the name in the state."""
+    return (order["seq"], order["pid"], state[0] if state else MISSING, order["ts"])

@@ -19,7 +19,7 @@ from rillet.plans import feeds as J
 from rillet.plans.ingest import parse_feed
 from rillet.sources.tables import LINE_SCHEMA, read_stream
 from rillet.streaming.sinks import BATCH, read_batches, write_batch
-from rillet.streaming.state import carried_max, save_max
+from rillet.streaming.state import carried_max, carried_rows, save_max
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -47,31 +47,18 @@ class ExactIntervalBatch:
         low = min(max_left, max_right) - self.disorder_ms - 1
         return low - self.upper_ms, low + self.lower_ms
 
-    def _buffered(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Buffered kept records of batches before ``batch_id``: latest snapshot plus later batches."""
-        snaps = read_batches(spark, f"{self.out}/buffer_snapshot")
-        base, start = None, -1
-        if snaps is not None:
-            last = snaps.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-            if last is not None:
-                base, start = snaps.where(F.col(BATCH) == last).select("side", "seq", "key", "ts"), last
-        buf = read_batches(spark, f"{self.out}/buffer")
-        if buf is not None:
-            recent = buf.where((F.col(BATCH) > start) & (F.col(BATCH) < batch_id)).select("side", "seq", "key", "ts")
-            base = recent if base is None else base.unionByName(recent)
-        return base
-
-    def _buffer(self, buffered: DataFrame | None, side: str, floor: int | None) -> DataFrame | None:
-        if buffered is None:
-            return None
+    def _buffered(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Buffered kept records of batches before ``batch_id``."""
+        schema = "side string, seq long, key string, ts long"
+        return carried_rows(spark, f"{self.out}/buffer", f"{self.out}/buffer_snapshot", batch_id, schema)
+
+    def _buffer(self, buffered: DataFrame, side: str, floor: int | None) -> DataFrame:
         buf = buffered.where(F.col("side") == side)
         return buf if floor is None else buf.where(F.col("ts") >= floor)
 
     def _compact(self, spark: SparkSession, batch_id: int, maxes: dict) -> None:
         floor_l, floor_r = self._floors(maxes["max_left"], maxes["max_right"])
         live = self._buffered(spark, batch_id + 1)
-        if live is None:
-            return
         if floor_l is not None:
             live = live.where(
                 ((F.col("side") == "left") & (F.col("ts") >= floor_l)) | ((F.col("side") == "right") & (F.col("ts") >= floor_r))
@@ -96,9 +83,8 @@ class ExactIntervalBatch:
             buffered = self._buffered(spark, batch_id)
             old_l = self._buffer(buffered, "left", floor_l)
             old_r = self._buffer(buffered, "right", floor_r)
-            found = J.pairs(new_l, new_r if old_r is None else new_r.unionByName(old_r), self.lower_ms, self.upper_ms)
-            if old_l is not None:
-                found = found.unionByName(J.pairs(old_l, new_r, self.lower_ms, self.upper_ms))
+            found = J.pairs(new_l, new_r.unionByName(old_r), self.lower_ms, self.upper_ms)
+            found = found.unionByName(J.pairs(old_l, new_r, self.lower_ms, self.upper_ms))
             text = found.select(
                 "left_seq", "right_seq", pair_line(F.col("key"), F.col("left_ts"), F.col("right_ts")).alias("value")
             )

@@ -1,58 +1,70 @@
 """Order enrichment from a changing product dimension, and product upserts, as streams.
 
-The changing-dimension join keeps one state row per product in Spark's state
-store (``applyInPandasWithState`` keyed by pid): the latest name received.
-Updates write it, orders only read it.  Within a micro-batch a product's rows
-are taken in seq order, so an order sees exactly the updates that arrived
-before it, in this batch or any earlier one.  State is per key, so no task
-ever holds the whole dimension.
+Both keep the latest name of every product in a table beside the checkpoint
+(``ProductTable``).  The enrichment reads the names of the products that a
+micro-batch asks for, puts them before the batch's own updates, and finds each
+order's name with the same as-of lookup as the batch job.  That lookup splits
+a product with many orders over several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.plans.ingest import parse_order_lines, parse_product_lines
-from rillet.plans.products import MISSING, connect
-from rillet.session import ship_by_value
+from rillet.plans.products import enrich_changing, latest_by_key
 from rillet.sources.tables import LINE_SCHEMA, read_stream
-from rillet.streaming.sinks import BATCH, read_batches, write_batch
-
-ship_by_value(__name__)
+from rillet.streaming.sinks import read_batches, write_batch
+from rillet.streaming.state import carried_rows
 
 AVAILABLE_NOW = {"availableNow": True}
-ENRICHED_SCHEMA = "seq long, pid int, pname string, ts long"
-NAME_STATE_SCHEMA = "pname string, seq long"
-
-
-def name_orders(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per product: give each order the latest name received before it and remember the newest name."""
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    names = pdf["pname"].where(pdf["kind"] == "product")
-    current = state.get[0] if state.exists else None
-    filled = names.ffill()
-    if current is not None:
-        filled = filled.where(filled.notna(), current)
-    orders = pdf[pdf["kind"] == "order"]
-    out = pd.DataFrame(
-        {
-            "seq": orders["seq"].astype("int64"),
-            "pid": orders["pid"].astype("int32"),
-            "pname": filled[orders.index].where(filled[orders.index].notna(), MISSING),
-            "ts": orders["ts"].astype("int64"),
-        }
-    )
-    updates = pdf[pdf["kind"] == "product"]
-    if len(updates):
-        last = updates.iloc[-1]
-        state.update((last["pname"], int(last["seq"])))
-    yield out
+
+
+class ProductTable:
+    """Latest name per product: the changes of every batch, and the whole table every ``compact_every`` batches.
+
+    Reading it takes one snapshot and the changes after it, however old the
+    stream is.  The largest ``seq`` wins, so a batch that is run again changes nothing.
+    """
+
+    def __init__(self, folder: str, compact_every: int = 20):
+        self.folder, self.compact_every = folder.rstrip("/"), compact_every
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The table (pid, pname, seq) as the batches before ``batch_id`` left it."""
+        schema = "pid int, pname string, seq long"
+        return latest_by_key(carried_rows(spark, f"{self.folder}/changes", f"{self.folder}/snapshots", batch_id, schema))
+
+    def update(self, updates: DataFrame, batch_id: int) -> None:
+        write_batch(latest_by_key(updates), f"{self.folder}/changes", batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            write_batch(self.before(updates.sparkSession, batch_id + 1), f"{self.folder}/snapshots", batch_id)
+
+
+class EnrichChangingBatch:
+    """``foreachBatch`` function: an order gets the name received last before it, in this batch or an earlier one."""
+
+    def __init__(self, out_dir: str, compact_every: int = 20):
+        self.out = out_dir.rstrip("/")
+        self.names = ProductTable(f"{self.out}/names", compact_every)
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        lines = lines.persist()
+        try:
+            start = lines.agg(F.min("seq")).first()[0]
+            if start is None:
+                return
+            orders = parse_order_lines(lines.where("kind = 'order'").drop("kind")).valid
+            updates = parse_product_lines(lines.where("kind = 'product'").drop("kind")).valid
+            known = self.names.before(lines.sparkSession, batch_id).join(orders.select("pid").distinct(), "pid", "left_semi")
+            known = known.select(F.lit(start - 1).cast("long").alias("seq"), "pid", "pname")
+            named = enrich_changing(orders, updates.select("seq", "pid", "pname").unionByName(known))
+            write_batch(named.select("seq", "pid", "pname", "ts"), f"{self.out}/orders", batch_id)
+            self.names.update(updates, batch_id)
+        finally:
+            lines.unpersist()
 
 
 def enrich_changing_stream(
@@ -63,25 +75,24 @@ def enrich_changing_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Start enriching orders from the product update stream; enriched orders are appended to ``out_dir``."""
-    orders = parse_order_lines(read_stream(spark, order_source, LINE_SCHEMA, max_files_per_trigger)).valid
-    updates = parse_product_lines(read_stream(spark, product_source, LINE_SCHEMA, max_files_per_trigger)).valid
-    # A missing time would turn the column into floats and round large times; updates have none.
-    both = connect(orders, updates).withColumn("ts", F.coalesce("ts", F.lit(0).cast("long")))
-    named = both.groupBy("pid").applyInPandasWithState(
-        name_orders, ENRICHED_SCHEMA, NAME_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """Start enriching orders from the product update stream; read the result with ``read_enriched_orders``."""
+    orders = read_stream(spark, order_source, LINE_SCHEMA, max_files_per_trigger).withColumn("kind", F.lit("order"))
+    updates = read_stream(spark, product_source, LINE_SCHEMA, max_files_per_trigger).withColumn("kind", F.lit("product"))
     return (
-        named.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
+        orders.unionByName(updates)
+        .writeStream.foreachBatch(EnrichChangingBatch(out_dir, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
 
+def read_enriched_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir.rstrip('/')}/orders").select("seq", "pid", "pname", "ts")
+
+
 def quarantine_stream(
     spark: SparkSession,
     sources: dict[str, str],
@@ -105,39 +116,6 @@ def quarantine_stream(
     )
 
 
-class UpsertProductsBatch:
-    """``foreachBatch`` function merging updates into a keyed product table, last update wins.
-
-    Each batch writes a full snapshot of the table under its own batch id,
-    built from the previous snapshot and the batch's latest update per pid.
-    Merging by largest seq makes a repeated run over the same updates a no-op.
-    """
-
-    def __init__(self, table_dir: str):
-        self.table = table_dir.rstrip("/")
-
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        updates = parse_product_lines(lines).valid
-        latest = updates.groupBy("pid").agg(F.max_by("pname", "seq").alias("pname"), F.max("seq").alias("seq"))
-        previous = snapshot(spark, self.table, before=batch_id)
-        merged = latest if previous is None else previous.unionByName(latest)
-        merged = merged.groupBy("pid").agg(F.max_by("pname", "seq").alias("pname"), F.max("seq").alias("seq"))
-        write_batch(merged, self.table, batch_id)
-
-
-def snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The keyed table as of its latest snapshot (before batch ``before`` when given)."""
-    snaps = read_batches(spark, table_dir)
-    if snaps is None:
-        return None
-    ids = snaps if before is None else snaps.where(F.col(BATCH) < before)
-    last = ids.agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
-    return snaps.where(F.col(BATCH) == last).select("pid", "pname", "seq")
-
-
 def upsert_products_stream(
     spark: SparkSession,
     product_source: str,
@@ -145,11 +123,19 @@ def upsert_products_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
+    """Start merging updates into a keyed product table, last update wins; read it with ``current_table``."""
+    table = ProductTable(table_dir, compact_every)
     lines = read_stream(spark, product_source, LINE_SCHEMA, max_files_per_trigger)
     return (
-        lines.writeStream.foreachBatch(UpsertProductsBatch(table_dir))
+        lines.writeStream.foreachBatch(lambda batch, batch_id: table.update(parse_product_lines(batch).valid, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The keyed table after all batches so far."""
+    return ProductTable(table_dir).before(spark, 2**62)

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.hooks import connect_with_state
 from rillet.functions.text import space_tokens
+from rillet.plans.hooks import name_order, remember_name
+from rillet.plans.ingest import parse_order_lines, parse_product_lines
 from rillet.session import prepare, work_dir
-from rillet.sources.tables import read_table
+from rillet.sources.tables import LINE_SCHEMA, read_stream, read_table
 from rillet.streaming import activity as SA
 from rillet.streaming import feeds as SF
 from rillet.streaming import products as SP
@@ -77,7 +80,28 @@ def resume_enrich_changing(spark: SparkSession, root: str, chunks: int | None =
             spark, replay.path("order_lines"), replay.path("product_lines"), f"{base}/out", f"{base}/checkpoint"
         ),
     )
-    return spark.read.parquet(f"{base}/out").select("seq", "pid", "pname", "ts")
+    return SP.read_enriched_orders(spark, f"{base}/out")
+
+
+def user_connect_functions(
+    spark: SparkSession, root: str, on_update=remember_name, on_order=name_order, chunks: int | None = None
+) -> DataFrame:
+    """Orders and product updates connected by two user functions that share one state per product."""
+    prepare(spark)
+    base = work_dir(spark, "user-connect")
+    tables = {name: read_table(spark, root, name) for name in ("order_lines", "product_lines")}
+    replay = OrderedReplay(tables, "seq", f"{base}/input", chunks)
+
+    def start():
+        orders = parse_order_lines(read_stream(spark, replay.path("order_lines"), LINE_SCHEMA)).valid
+        updates = parse_product_lines(read_stream(spark, replay.path("product_lines"), LINE_SCHEMA)).valid
+        out, state = "seq long, pid int, pname string, ts long", "pname string"
+        named = connect_with_state(updates, orders, "pid", "seq", on_update, on_order, out, state)
+        sink = named.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
+        return sink.trigger(availableNow=True).start(f"{base}/out")
+
+    run_chunks(replay, start)
+    return spark.read.parquet(f"{base}/out")
 
 
 def resume_click_etl(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
@@ -102,7 +126,7 @@ def upsert_current_products(spark: SparkSession, root: str, chunks: int | None =
     run_chunks(
         replay, lambda: SP.upsert_products_stream(spark, replay.path("product_lines"), f"{base}/table", f"{base}/checkpoint")
     )
-    return SP.snapshot(spark, f"{base}/table")
+    return SP.current_table(spark, f"{base}/table")
 
 
 def sliding_activity_watermark(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rillet.streaming.sinks import BATCH, write_batch
+from rillet.streaming.sinks import BATCH, read_batches, write_batch
 
 
 def carried_max(spark: SparkSession, folder: str, batch_id: int, columns: list[str]) -> dict[str, int | None]:
@@ -27,3 +28,22 @@ def save_max(df: DataFrame, folder: str, batch_id: int, columns: dict[str, objec
     """Record the maxima of the given expressions over this batch and, from ``prior``, all earlier ones."""
     so_far = [F.greatest(F.max(expr), F.lit(prior[name]).cast("long")).alias(name) for name, expr in columns.items()]
     write_batch(df.agg(*so_far), folder, batch_id)
+
+
+def carried_rows(spark: SparkSession, log: str, snapshots: str, before: int, schema: str) -> DataFrame:
+    """Rows kept by batches before ``before``: the latest snapshot and what the batches after it added to the log.
+
+    Both folders are partitioned by batch, so older parts of the log are not read.
+    """
+    names = StructType.fromDDL(schema).fieldNames()
+    base, start = None, -1
+    snaps = read_batches(spark, snapshots, StructType.fromDDL(schema))
+    if snaps is not None:
+        last = snaps.where(F.col(BATCH) < before).agg(F.max(BATCH)).first()[0]
+        if last is not None:
+            base, start = snaps.where(F.col(BATCH) == last).select(*names), last
+    added = read_batches(spark, log, StructType.fromDDL(schema))
+    if added is not None:
+        recent = added.where((F.col(BATCH) > start) & (F.col(BATCH) < before)).select(*names)
+        base = recent if base is None else base.unionByName(recent)
+    return spark.createDataFrame([], schema) if base is None else base

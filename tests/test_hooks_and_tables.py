@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.functions.hooks import flat_map, fold, map_records, per_row
-from rillet.plans import activity, hooks, words
+from rillet.plans import activity, feeds, hooks, products, words
 from rillet.sources.catalog import TableSpec, declare, insert_by_position
 from rillet.sources.topic import kafka_sink_options, kafka_source_options, to_topic_records
 from tests.conftest import data_dir
@@ -29,6 +29,22 @@ def test_user_window_function_equals_native_summary(spark):
     assert got.exceptAll(want).count() == 0
 
 
+def _same(got, want):
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_user_functions_equal_the_native_jobs(spark):
+    root = str(data_dir() / "sf0.001")
+    _same(hooks.user_setup_flat_map(spark, root), products.enrich_file_orders(spark, root))
+    pairs = hooks.user_join_function(spark, root)
+    _same(pairs.select("left_seq", "right_seq"), feeds.interval_pairs(spark, root))
+    assert {r["first"] for r in pairs.select("first").distinct().collect()} <= {"left", "right", "both"}
+    spans = hooks.user_accumulator(spark, root)
+    _same(spans.select("name", "window_start", "n"), activity.sliding_activity_counts(spark, root))
+    assert spans.where("span_ms < 0 or span_ms >= 5000").count() == 0
+
+
 def test_flat_map_with_setup_runs_setup_per_task(spark):
     src = lines(spark, [(1, 0, "a b"), (2, 0, "c")])
     out = flat_map(
@@ -46,7 +62,7 @@ def test_fold_merges_partials(spark):
     df = spark.createDataFrame([(k, v) for k in ("x", "y") for v in range(100)] + [("z", 5)], "k string, v long")
     out = fold(
         df, ["k"], F.col("v"), F.lit(0).cast("long"),
-        add=lambda acc, x: acc + x, merge=lambda a, b: a + b, finish=lambda acc: acc * 2, salts=7,
+        add=lambda acc, x: acc + x, merge=lambda a, b: a + b, finish=lambda acc: acc * 2, block_rows=7,
     )
     assert sorted(tuple(r) for r in out.collect()) == [("x", 9900), ("y", 9900), ("z", 10)]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from rillet.plans import activity, feeds, products, visits, words
@@ -38,13 +40,6 @@ def test_watermark_stream_keeps_no_more_than_the_exact_rule_allows(spark):
     assert joined.where("n > count").count() == 0
 
 
-def test_idle_inputs_still_close_windows(spark):
-    root = str(data_dir() / "sf0.001")
-    closed = runs.idle_input_progress(spark, root, chunks=4)
-    assert closed.count() > 0
-    assert closed.where("n <= 0").count() == 0
-
-
 def test_file_enrichment_stream_uses_the_dimension_frozen_at_start(spark, scratch):
     from rillet.plans.ingest import product_file_lines
     from rillet.sources.tables import read_table
@@ -103,44 +98,45 @@ def test_changing_dimension_does_not_depend_on_batch_cuts(spark, chunks):
     assert got.exceptAll(want).count() == 0
 
 
-def _remember_name(state, row):
-    return (row["pname"],)
-
-
-def _name_order(state, row):
-    return (row["seq"], row["pid"], state[0] if state else "N/A", row["ts"])
-
-
-def test_user_stateful_connect_reproduces_the_changing_dimension(spark, scratch):
-    from rillet.functions.hooks import connect_with_state
-    from rillet.plans.ingest import parse_order_lines, parse_product_lines
-    from rillet.session import ship_by_value
-    from rillet.sources.tables import LINE_SCHEMA, read_stream, read_table
-    from rillet.streaming.replay import OrderedReplay, run_chunks
-
-    ship_by_value(__name__)
+def test_user_stateful_connect_reproduces_the_changing_dimension(spark):
     root = str(data_dir() / "sf0.001")
-    replay = OrderedReplay(
-        {"order_lines": read_table(spark, root, "order_lines"), "product_lines": read_table(spark, root, "product_lines")},
-        "seq", f"{scratch}/in", 3,
-    )
+    got, want = runs.user_connect_functions(spark, root, chunks=3), products.enrich_changing_orders(spark, root)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
 
-    def start():
-        orders = parse_order_lines(read_stream(spark, replay.path("order_lines"), LINE_SCHEMA)).valid
-        updates = parse_product_lines(read_stream(spark, replay.path("product_lines"), LINE_SCHEMA)).valid
-        named = connect_with_state(
-            updates, orders, "pid", "seq", _remember_name, _name_order,
-            "seq long, pid int, pname string, ts long", "pname string",
-        )
-        return (
-            named.writeStream.format("parquet").option("path", f"{scratch}/out")
-            .option("checkpointLocation", f"{scratch}/chk").trigger(availableNow=True).start()
-        )
 
-    run_chunks(replay, start)
-    got = spark.read.parquet(f"{scratch}/out")
-    want = products.enrich_changing_orders(spark, root)
-    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+def test_changing_dimension_keeps_large_times_and_reads_only_the_last_snapshot(spark, scratch):
+    from rillet.streaming.products import enrich_changing_stream, read_enriched_orders
+    from tests.helpers import lines
+
+    big = 2**53 + 1
+    for i, (name, first) in enumerate([("old", 0), ("new", 100), (None, 200), (None, 300)]):
+        updates = [(first, 0, f"7,{name}")] if name else []
+        lines(spark, updates).write.parquet(f"{scratch}/updates/{i}")
+        lines(spark, [(first + k, 0, f"7,{big + k}") for k in range(1, 50)]).write.parquet(f"{scratch}/orders/{i}")
+        args = f"{scratch}/orders/*", f"{scratch}/updates/*", f"{scratch}/out", f"{scratch}/chk"
+        enrich_changing_stream(spark, *args, compact_every=2).awaitTermination()
+        if i == 2:
+            # What the snapshot covers is made unreadable: later batches must not need it.
+            for part in Path(f"{scratch}/out/names/changes/batch_id=0").glob("*.parquet"):
+                part.write_bytes(b"damaged on purpose by this test")
+    got = read_enriched_orders(spark, f"{scratch}/out").collect()
+    assert len(got) == 4 * 49
+    assert all(r["ts"] == big + r["seq"] % 100 and r["pname"] == ("old" if r["seq"] < 100 else "new") for r in got)
+
+
+@pytest.mark.parametrize("policy", ["max", "min"])
+def test_a_silent_input_holds_windows_open_only_under_the_min_policy(spark, scratch, policy):
+    from rillet.streaming.activity import multi_input_activity_stream
+    from tests.helpers import lines, log_line
+
+    for i in range(3):
+        lines(spark, [(i * 100 + s, s, log_line("busy", i * 100 + s)) for s in range(100)]).write.parquet(f"{scratch}/busy/{i}")
+        silent = [(0, 0, log_line("silent", 0))] if i == 0 else []
+        lines(spark, silent).write.parquet(f"{scratch}/silent/{i}")
+        sources = [f"{scratch}/busy/*", f"{scratch}/silent/*"]
+        multi_input_activity_stream(spark, sources, f"{scratch}/out", f"{scratch}/chk", policy=policy).awaitTermination()
+    closed = spark.read.schema("name string, window_end timestamp, n long").parquet(f"{scratch}/out")
+    assert (closed.where("name = 'busy'").count() > 30) == (policy == "max")
 
 
 def test_interval_stream_with_buffer_snapshots_equals_batch(spark, scratch):
@@ -167,8 +163,6 @@ def test_interval_stream_with_buffer_snapshots_equals_batch(spark, scratch):
 
 
 def test_a_chunk_keeps_its_files_and_a_batch_reads_only_the_last_state(spark, scratch):
-    from pathlib import Path
-
     from rillet.sources.tables import read_table
     from rillet.streaming import activity as stream_activity
     from rillet.streaming.replay import OrderedReplay, run_chunks
