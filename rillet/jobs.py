@@ -2,11 +2,18 @@
 
 Each job takes ``(spark, tables)`` where ``tables`` holds ``<name>.parquet``
 for every raw input, and returns its result DataFrame.
+
+Each stream job takes the session, its folders of line files in order, an
+output folder, a checkpoint folder and its own options, and starts the query.
 """
 
 from __future__ import annotations
 
 from rillet.plans import activity, feeds, hooks, ingest, products, quality, visits, words
+from rillet.streaming.activity import exact_activity_stream
+from rillet.streaming.feeds import exact_interval_stream
+from rillet.streaming.products import enrich_changing_stream, upsert_products_stream
+from rillet.streaming.words import wordcount_stream
 
 JOBS = {
     # Typed inputs and quality.
@@ -74,3 +81,11 @@ JOBS = {
     "user_flat_map": hooks.user_flat_map_job,
     "user_window_function": hooks.user_window_function,
 }
+
+STREAMS = {
+    "wordcount": wordcount_stream,
+    "sliding_activity": exact_activity_stream,
+    "interval_match": exact_interval_stream,
+    "enrich_changing": enrich_changing_stream,
+    "current_products": upsert_products_stream,
+}

@@ -133,3 +133,14 @@ def test_write_parsed_writes_both_tables(spark, scratch):
     typed, quarantine = spark.read.parquet(f"{scratch}/typed"), spark.read.parquet(f"{scratch}/quarantine")
     raw = spark.read.parquet(str(data_dir() / "odd" / "log_lines.parquet")).count()
     assert typed.count() + quarantine.count() == raw and quarantine.count() > 0
+
+
+def test_command_line_runs_a_stream_with_a_chosen_window(spark, scratch):
+    from rillet.__main__ import main
+    from rillet.streaming.activity import read_activity_result
+    from tests.helpers import log_line
+
+    lines(spark, [(s, s, log_line("a", s)) for s in range(20)]).write.parquet(f"{scratch}/in")
+    folders = ["--source", f"{scratch}/in", "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/chk"]
+    assert main(["stream", "sliding_activity", *folders, "--set", "size_ms=10000", "--set", "slide_ms=10000"]) == 0
+    assert [r["n"] for r in read_activity_result(spark, f"{scratch}/out").collect()] == [10, 10]
