@@ -5,9 +5,10 @@ with numbers, units after a number, and names replaced by one placeholder per
 kind.  Five-word windows of the templates are sampled so that any 13 words in
 common share a sampled window, and a hash join on the windows names candidate
 documents and items.  Each candidate pair is then compared word by word.  It is
-a leak if a run of at least 13 template words (or the whole item) agrees, at
-least half of them plain words, and the slots are consistent: wherever the
-item repeats a value, the document repeats one too, and never one value for two.
+a leak if at least 13 words in a row (or the whole item) are the same, whatever
+they are.  It is also one if as many template words in a row agree, at least
+half of them plain words, and the slots are consistent: wherever the item
+repeats a value, the document repeats one too, and never one value for two.
 
 A name is a word inside a sentence whose first letter alone is a capital.  Odd input: null and empty
 texts match nothing, nor does an item of fewer than five words.  Repeated rows
@@ -17,6 +18,7 @@ of one document or item count once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,10 @@ UNITS = (
 ).split()
 
 _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
+# Stands for a window that is not searched for.
+_NOTHING = np.iinfo(np.uint64).max
+# Word pairs compared at a time, to bound memory.
+_CELLS = 1 << 20
 
 
 def _byte_table() -> np.ndarray:
@@ -59,7 +65,7 @@ class Templates:
         self._units = np.sort(self.hasher.words(np.frombuffer(text, np.uint8), np.array([0, len(text)])).code)
 
     def read(self, data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-        """Words, the template code and the kind of each word."""
+        """Words, the kind of each word, and the kind if words that open a sentence are judged like others."""
         low = self._lower[data]
         if (data == 0xC3).any():
             # The second byte of the Latin capitals À to Þ in UTF-8.
@@ -68,7 +74,7 @@ class Templates:
         words = self.hasher.words(low, bounds)
         kind = np.zeros(len(words.code), dtype=np.int8)
         if not len(kind):
-            return words, words.code, kind
+            return words, kind, kind
         digits = np.concatenate(([0], np.cumsum((data >= 48) & (data <= 57), dtype=np.int32)))
         kind[digits[words.end] - digits[words.start] == words.end - words.start] = _NUMBER
         after = np.flatnonzero(kind[:-1] == _NUMBER) + 1
@@ -83,7 +89,21 @@ class Templates:
         opening = stops[words.start[capital]] > stops[before[capital]]
         opening |= np.isin(capital, words.first[:-1])
         kind[capital[~opening]] = _NAME
-        return words, np.where(kind == _PLAIN, words.code, kind.astype(np.uint64)), kind
+        return words, kind, kind
+
+    def windows(self, words: Words, kind: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
+        """Codes of the five-word windows by their first word, for each way to read the words."""
+        out = []
+        for slots in (kind,):
+            gram = self.hasher.windows(np.where(slots == _PLAIN, words.code, slots.astype(np.uint64)), GRAM)
+            gram[~inside_text(words, GRAM)] = _NOTHING
+            out.append(gram)
+        return out
+
+    def parse(self, text: str) -> Text:
+        raw = np.frombuffer(text.encode(), dtype=np.uint8)
+        words, kind, wide = self.read(raw, np.array([0, len(raw)]))
+        return Text(words.code, kind, wide, self.windows(words, kind, wide))
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,12 +112,10 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     templates = Templates()
     for batch in batches:
         for row, after, data, bounds in slices(batch.column(1)):
-            words, code, _ = templates.read(data, bounds)
-            ok = inside_text(words, GRAM)
-            gram = templates.hasher.windows(code, GRAM)
+            words, kind, wide = templates.read(data, bounds)
+            gram = templates.windows(words, kind, wide)[0]
             if not len(gram):
                 continue
-            gram[~ok] = np.iinfo(np.uint64).max
             low, reach = gram, 1
             while reach < span and len(low) > 1:
                 step = min(reach, span - reach, len(low) - 1)
@@ -109,56 +127,107 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = back[shift : shift + len(low)]
                 np.maximum(part, low[: len(part)], out=part)
             short = np.repeat(words.counts() < RUN, words.counts())[: len(gram)]
-            take = np.flatnonzero(ok & ((back == gram) | short))
+            take = np.flatnonzero((gram != _NOTHING) & ((back == gram) | short))
             text = words.text_of_word()[take] + row
             ids = batch.column(0).take(pa.array(text))
             yield pa.RecordBatch.from_arrays([ids, pa.array(gram[take].view(np.int64))], names=["id", "gram"])
 
 
-def _runs(doc: np.ndarray, item: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Maximal common runs of template words: start in the document, start in the item, length."""
-    ours, theirs = hasher.windows(doc, GRAM), hasher.windows(item, GRAM)
-    order = np.argsort(theirs, kind="stable")
-    left, right = (np.searchsorted(theirs[order], ours, side=side) for side in ("left", "right"))
-    at = np.repeat(np.arange(len(ours)), right - left)
-    other = order[ranges(left, right - left)] if len(at) else at
-    way = np.lexsort((at, at - other))
-    at, other = at[way], other[way]
-    new = np.ones(len(at), dtype=bool)
-    new[1:] = (np.diff(at) != 1) | (np.diff(at - other) != 0)
-    head = np.flatnonzero(new)
-    return at[head], other[head], np.diff(np.append(head, len(at))) + GRAM - 1
-
-
-def _consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
-    """Whether values map one to one."""
-    pairs = len(np.unique(np.stack((ours, theirs)), axis=1).T)
-    return pairs == len(np.unique(ours)) == len(np.unique(theirs))
+@dataclass
+class Text:
+    """A parsed text: lower-case word codes, kinds, kinds with every capitalised word as a name, and windows per reading."""
+
+    code: np.ndarray
+    kind: np.ndarray
+    wide: np.ndarray
+    grams: list[np.ndarray]
+
+
+def _shifts(doc: Text, item: Text) -> np.ndarray:
+    """Places of the item's first word in the document at which some window agrees."""
+    found = []
+    for ours, theirs in zip(doc.grams, item.grams, strict=True):
+        order = np.argsort(theirs, kind="stable")
+        left, right = (np.searchsorted(theirs[order], ours, side=side) for side in ("left", "right"))
+        count = np.where(ours == _NOTHING, 0, right - left)
+        if count.any():
+            found.append(np.unique(np.repeat(np.arange(len(ours)), count) - order[ranges(left, count)]))
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.int64)
+
+
+def _stretches(mask: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """Runs of true entries in the rows of ``mask``, the longest first: size, row, start."""
+    edge = np.diff(np.pad(mask, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    row, start = np.nonzero(edge == 1)
+    size = np.nonzero(edge == -1)[1] - start
+    order = np.argsort(-size, kind="stable")[: np.count_nonzero(size >= least)]
+    return list(zip(size[order].tolist(), row[order].tolist(), start[order].tolist()))
+
+
+def _consistent(ours: np.ndarray, theirs: np.ndarray, slot: np.ndarray, loose: np.ndarray) -> tuple[int, int]:
+    """Longest part in which slot values map one to one and at most half of the words are loose: size, start."""
+    begin, parts = 0, []
+    # Per value: its latest partner, the place after that, and the place after the latest other partner.
+    forth, back = {}, {}
+    for at in np.flatnonzero(slot).tolist():
+        a, b = int(ours[at]), int(theirs[at])
+        clash = begin
+        for seen, value, partner in ((forth, a, b), (back, b, a)):
+            known, latest, other = seen.get(value, (partner, 0, 0))
+            other = other if known == partner else latest
+            seen[value] = partner, at + 1, other
+            clash = max(clash, other)
+        if clash > begin:
+            parts.append((begin, at))
+            begin = clash
+    best = (0, 0)
+    for first, after in [*parts, (begin, len(ours))]:
+        excess = np.concatenate(([0], np.cumsum(np.where(loose[first:after], 1, -1))))
+        lowest = np.minimum.accumulate(excess[::-1])[::-1]
+        size = np.searchsorted(lowest, excess, side="right") - 1 - np.arange(len(excess))
+        best = max(best, (int(size.max()), first + int(size.argmax())))
+    return best
+
+
+def _leak(doc: Text, item: Text) -> tuple[int, int]:
+    """Words of the longest run that makes a leak, and how many of them differ; zeros if there is none."""
+    n, best = len(item.code), (0, 0)
+    least, shifts = min(RUN, n), _shifts(doc, item)
+    step = max(1, _CELLS // max(1, n))
+    for block in range(0, len(shifts), step):
+        place = shifts[block : block + step, None] + np.arange(n)
+        inside = (place >= 0) & (place < len(doc.code))
+        place = np.clip(place, 0, len(doc.code) - 1)
+        same = inside & (doc.code[place] == item.code)
+        slot = inside & (doc.wide[place] == item.wide) & (item.wide != _PLAIN)
+        loose = ~same | ((doc.kind[place] != _PLAIN) & (item.kind != _PLAIN))
+        for size, _, _ in _stretches(same, least)[:1]:
+            best = max(best, (size, 0))
+        for size, row, start in _stretches(same | slot, least):
+            if size <= best[0]:
+                break
+            run = slice(start, start + size)
+            if 2 * np.count_nonzero(~loose[row, run]) < least:
+                continue
+            size, start = _consistent(doc.code[place[row, run]], item.code[run], slot[row, run], loose[row, run])
+            if size >= least and size > best[0]:
+                start += run.start
+                best = size, int(np.count_nonzero(~same[row, start : start + size]))
+    return best
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     templates = Templates()
-    known: dict[str, tuple] = {}
-
-    def parse(text: str) -> tuple:
-        raw = np.frombuffer(text.encode(), dtype=np.uint8)
-        words, code, kind = templates.read(raw, np.array([0, len(raw)]))
-        return words.code, code, kind
-
+    known: dict[str, Text] = {}
     for batch in batches:
         out = []
         for row in range(batch.num_rows):
-            ours, code, kind = parse(batch.column(1)[row].as_py())
+            doc = templates.parse(batch.column(1)[row].as_py())
             for item in batch.column(2)[row].as_py():
                 if len(known) > 10_000:
                     known.clear()
-                theirs, wanted, _ = known.get(item["text"]) or known.setdefault(item["text"], parse(item["text"]))
-                best = (0, 0)
-                for at, other, size in zip(*_runs(code, wanted, templates.hasher)):
-                    slot = np.flatnonzero(kind[at : at + size] != _PLAIN)
-                    a, b = ours[at + slot], theirs[other + slot]
-                    if size >= min(RUN, len(wanted)) and 2 * len(slot) <= size and _consistent(a, b):
-                        best = max(best, (int(size), int((a != b).sum())))
+                wanted = known.get(item["text"]) or known.setdefault(item["text"], templates.parse(item["text"]))
+                best = _leak(doc, wanted)
                 if best[0]:
                     out.append((batch.column(0)[row].as_py(), item["item_id"], *best))
         columns = list(zip(*out)) or [[], [], [], []]

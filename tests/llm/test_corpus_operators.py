@@ -163,9 +163,27 @@ def test_leaks_are_found_with_other_values_but_not_with_inconsistent_ones(spark)
     docs = documents(spark, [*rows, rows[0]])
     items = spark.createDataFrame([(70, item), (70, item), (71, None), (72, "too short")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["n_changed"] for r in leaks.benchmark_leaks(docs, items).collect()}
-    assert set(found) >= {(1, 70), (2, 70)} and found[1, 70] == 0 and found[2, 70] == 4
-    assert not {i for i, _ in found} & {3, 5, 6, 7}
-    assert not {1, 2} & {r["doc_id"] for r in leaks.without_leaks(docs, items).collect()}
+    assert set(found) >= {(1, 70), (2, 70), (3, 70)} and found[1, 70] == 0 and found[2, 70] == 4
+    assert not {i for i, _ in found} & {5, 6, 7}
+    assert not {1, 2, 3} & {r["doc_id"] for r in leaks.without_leaks(docs, items).collect()}
+
+
+def leaked(spark, texts, items):
+    """Document and item numbers of the leaks, with words in common and changed ones."""
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = leaks.benchmark_leaks(documents(spark, [(i, t, "a") for i, t in enumerate(texts)]), items).collect()
+    return {(r["doc_id"], r["item_id"]): (r["n_words"], r["n_changed"]) for r in found}
+
+
+def test_same_words_leak_whatever_they_are(spark):
+    sums = "Add 12 7 31 5 88 and 41 9 63 20 15 then 77 6 2"
+    story = "A farmer named Alice sells 12 apples for 3 euros each and then Alice gives 12 pears to her friend in town"
+    edited = story.replace("Alice", "Bob", 1).replace("12", "40", 1)
+    other_sums = "Add 13 8 32 6 89 and 42 10 64 21 16 then 78 7 3"
+    basket = "Here Alice picks 12 pears then 12 figs then 12 plums and keeps 12 nuts in a box"
+    mixed_up = basket.replace("12", "{}").format(40, 41, 42, 43)
+    found = leaked(spark, [f"so {x} ok" for x in (sums, edited, other_sums, mixed_up)], [sums, story, basket])
+    assert found == {(0, 0): (16, 0), (1, 1): (16, 0)}
 
 
 def test_archives_give_back_every_page(spark, scratch):
