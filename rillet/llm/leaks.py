@@ -2,7 +2,9 @@
 
 Both sides are reduced to templates: words in lower case without punctuation,
 with numbers, units after a number, and names replaced by one placeholder per
-kind.  Five-word windows of the templates are sampled so that any 13 words in
+kind.  Since capitals may be lost or added in a copy, the words are also read
+without placeholders for names, and without any.  Five-word windows of each
+reading are sampled so that any 13 words in
 common share a sampled window, and a hash join on the windows names candidate
 documents and items.  Each candidate pair is then compared word by word.  It is
 a leak if at least 13 words in a row (or the whole item) are the same, whatever
@@ -93,10 +95,12 @@ class Templates:
 
     def windows(self, words: Words, kind: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
         """Codes of the five-word windows by their first word, for each way to read the words."""
-        out = []
-        for slots in (kind,):
+        out, ok = [], inside_text(words, GRAM)
+        for slots in (np.zeros_like(kind), np.where(kind == _NUMBER, kind, _PLAIN), kind):
             gram = self.hasher.windows(np.where(slots == _PLAIN, words.code, slots.astype(np.uint64)), GRAM)
-            gram[~inside_text(words, GRAM)] = _NOTHING
+            # Windows of nothing but placeholders stand in too many texts to tell any apart.
+            plain = np.concatenate(([0], np.cumsum(slots == _PLAIN)))
+            gram[~ok | (plain[GRAM:] == plain[:-GRAM])] = _NOTHING
             out.append(gram)
         return out
 
@@ -113,24 +117,24 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, after, data, bounds in slices(batch.column(1)):
             words, kind, wide = templates.read(data, bounds)
-            gram = templates.windows(words, kind, wide)[0]
-            if not len(gram):
-                continue
-            low, reach = gram, 1
-            while reach < span and len(low) > 1:
-                step = min(reach, span - reach, len(low) - 1)
-                low = np.minimum(low[step:], low[:-step])
-                reach += step
-            # A window is taken if it is the smallest of some nine around it, or of a text that is shorter.
-            back = np.full(len(gram), np.iinfo(np.uint64).min, dtype=np.uint64)
-            for shift in range(min(span, len(gram))):
-                part = back[shift : shift + len(low)]
-                np.maximum(part, low[: len(part)], out=part)
-            short = np.repeat(words.counts() < RUN, words.counts())[: len(gram)]
-            take = np.flatnonzero((gram != _NOTHING) & ((back == gram) | short))
-            text = words.text_of_word()[take] + row
-            ids = batch.column(0).take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(gram[take].view(np.int64))], names=["id", "gram"])
+            for gram in templates.windows(words, kind, wide):
+                if not len(gram):
+                    continue
+                low, reach = gram, 1
+                while reach < span and len(low) > 1:
+                    step = min(reach, span - reach, len(low) - 1)
+                    low = np.minimum(low[step:], low[:-step])
+                    reach += step
+                # A window is taken if it is the smallest of some nine around it, or of a text that is shorter.
+                back = np.full(len(gram), np.iinfo(np.uint64).min, dtype=np.uint64)
+                for shift in range(min(span, len(gram))):
+                    part = back[shift : shift + len(low)]
+                    np.maximum(part, low[: len(part)], out=part)
+                short = np.repeat(words.counts() < RUN, words.counts())[: len(gram)]
+                take = np.flatnonzero((gram != _NOTHING) & ((back == gram) | short))
+                text = words.text_of_word()[take] + row
+                ids = batch.column(0).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(gram[take].view(np.int64))], names=["id", "gram"])
 
 
 @dataclass

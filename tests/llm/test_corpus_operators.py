@@ -163,9 +163,9 @@ def test_leaks_are_found_with_other_values_but_not_with_inconsistent_ones(spark)
     docs = documents(spark, [*rows, rows[0]])
     items = spark.createDataFrame([(70, item), (70, item), (71, None), (72, "too short")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["n_changed"] for r in leaks.benchmark_leaks(docs, items).collect()}
-    assert set(found) >= {(1, 70), (2, 70), (3, 70)} and found[1, 70] == 0 and found[2, 70] == 4
+    assert set(found) >= {(1, 70), (2, 70), (3, 70), (4, 70)} and found[1, 70] == 0 and found[2, 70] == 4
     assert not {i for i, _ in found} & {5, 6, 7}
-    assert not {1, 2, 3} & {r["doc_id"] for r in leaks.without_leaks(docs, items).collect()}
+    assert not {1, 2, 3, 4} & {r["doc_id"] for r in leaks.without_leaks(docs, items).collect()}
 
 
 def leaked(spark, texts, items):
@@ -186,6 +186,12 @@ def test_same_words_leak_whatever_they_are(spark):
     assert found == {(0, 0): (16, 0), (1, 1): (16, 0)}
 
 
+def test_leaks_are_found_in_other_case(spark):
+    item = "When Alice meets Robert near Lake Como they share 12 plums with Maria and Peter before Alice leaves"
+    found = leaked(spark, [item.lower(), item.upper(), item.lower().replace("12", "30")], [item])
+    assert found == {(0, 0): (18, 0), (1, 0): (18, 0), (2, 0): (18, 1)}
+
+
 def test_archives_give_back_every_page(spark, scratch):
     big = "<p>é " + "page " * 400
     pages = [(1, "http://a.example/x\ny", big), (2, None, big), (3, "http://b.example", "short"), (4, "http://b.example", "short")]
