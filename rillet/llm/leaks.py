@@ -12,7 +12,8 @@ they are.  It is also one if as many template words in a row agree, at least
 half of them plain words, and the slots are consistent: wherever the item
 repeats a value, the document repeats one too, and never one value for two.
 
-A name is a word inside a sentence whose first letter alone is a capital.  Odd input: null and empty
+A name is a word whose first letter alone is a capital.  One that opens a
+sentence may be a name or not, so both are tried.  Odd input: null and empty
 texts match nothing, nor does an item of fewer than five words.  Repeated rows
 of one document or item count once.
 """
@@ -90,13 +91,15 @@ class Templates:
         before = np.concatenate(([0], words.end[:-1]))
         opening = stops[words.start[capital]] > stops[before[capital]]
         opening |= np.isin(capital, words.first[:-1])
+        wide = kind.copy()
+        wide[capital] = _NAME
         kind[capital[~opening]] = _NAME
-        return words, kind, kind
+        return words, kind, wide
 
     def windows(self, words: Words, kind: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
         """Codes of the five-word windows by their first word, for each way to read the words."""
         out, ok = [], inside_text(words, GRAM)
-        for slots in (np.zeros_like(kind), np.where(kind == _NUMBER, kind, _PLAIN), kind):
+        for slots in (np.zeros_like(kind), np.where(kind == _NUMBER, kind, _PLAIN), kind, wide):
             gram = self.hasher.windows(np.where(slots == _PLAIN, words.code, slots.astype(np.uint64)), GRAM)
             # Windows of nothing but placeholders stand in too many texts to tell any apart.
             plain = np.concatenate(([0], np.cumsum(slots == _PLAIN)))

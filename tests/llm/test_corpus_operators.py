@@ -192,6 +192,12 @@ def test_leaks_are_found_in_other_case(spark):
     assert found == {(0, 0): (18, 0), (1, 0): (18, 0), (2, 0): (18, 1)}
 
 
+def test_leaks_are_found_if_a_changed_name_opens_sentences(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have?"
+    found = leaked(spark, ["An exercise. " + item.replace("Tom", "Bob"), "Tom has no apples. How many does Bob have?"], [item])
+    assert found == {(0, 0): (15, 3)}
+
+
 def test_archives_give_back_every_page(spark, scratch):
     big = "<p>é " + "page " * 400
     pages = [(1, "http://a.example/x\ny", big), (2, None, big), (3, "http://b.example", "short"), (4, "http://b.example", "short")]
