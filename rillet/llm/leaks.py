@@ -3,10 +3,10 @@
 Both sides are reduced to templates: words in lower case without punctuation,
 with numbers, units after a number, and names replaced by one placeholder per
 kind.  Since capitals may be lost or added in a copy, the words are also read
-without placeholders for names, and without any.  Five-word windows of each
-reading are sampled so that any 13 words in
-common share a sampled window, and a hash join on the windows names candidate
-documents and items.  Each candidate pair is then compared word by word.  It is
+without placeholders for names, and without any.  Of each reading of an item
+some five-word windows are picked, so that any 13 words in a row hold one, and
+so does every shorter item.  A hash join with all windows of the documents
+names candidates.  Each candidate pair is then compared word by word.  It is
 a leak if at least 13 words in a row (or the whole item) are the same, whatever
 they are.  It is also one if as many template words in a row agree, at least
 half of them plain words, and the slots are consistent: wherever the item
@@ -47,6 +47,8 @@ _PLAIN, _NUMBER, _UNIT, _NAME = range(4)
 _NOTHING = np.iinfo(np.uint64).max
 # Word pairs compared at a time, to bound memory.
 _CELLS = 1 << 20
+# Windows of documents are held against so many bits of the items' codes before the join.
+_MARK_BITS = 22
 
 
 def _byte_table() -> np.ndarray:
@@ -113,8 +115,8 @@ class Templates:
         return Text(words.code, kind, wide, self.windows(words, kind, wide))
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of every nine windows in a row, that with the smallest code."""
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of every nine windows in a row, that with the smallest code; of an item shorter than a run, the smallest of all."""
     span = RUN - GRAM + 1
     templates = Templates()
     for batch in batches:
@@ -128,18 +130,50 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     step = min(reach, span - reach, len(low) - 1)
                     low = np.minimum(low[step:], low[:-step])
                     reach += step
-                # A window is taken if it is the smallest of some nine around it, or of a text that is shorter.
-                back = np.full(len(gram), np.iinfo(np.uint64).min, dtype=np.uint64)
+                # A window is taken if it is the smallest of some nine around it.
+                back = np.zeros(len(gram), dtype=np.uint64)
                 for shift in range(min(span, len(gram))):
                     part = back[shift : shift + len(low)]
                     np.maximum(part, low[: len(part)], out=part)
-                short = np.repeat(words.counts() < RUN, words.counts())[: len(gram)]
-                take = np.flatnonzero((gram != _NOTHING) & ((back == gram) | short))
+                of = words.text_of_word()[: len(gram)]
+                least = np.full(len(words.first) - 1, _NOTHING)
+                np.minimum.at(least, of, gram)
+                short = words.counts()[of] < RUN
+                take = np.flatnonzero((gram != _NOTHING) & (np.where(short, least[of], back) == gram))
                 text = words.text_of_word()[take] + row
                 ids = batch.column(0).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(gram[take].view(np.int64))], names=["id", "gram"])
 
 
+def _marks(grams: DataFrame) -> np.ndarray:
+    """A bit for each ending of a code, set if a code of ``grams`` ends so; of fixed size for any number of codes."""
+    end = F.col("gram").bitwiseAND((1 << _MARK_BITS) - 1)
+    # Spark's bitmaps have 4096 bytes, that is 2**15 bits.
+    parts = grams.groupBy(F.shiftright(end, 15).alias("part")).agg(F.bitmap_construct_agg(end.bitwiseAND(32767)).alias("bits"))
+    marks = np.zeros((1 << (_MARK_BITS - 15), 4096), dtype=np.uint8)
+    for row in parts.collect():
+        marks[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return marks.ravel()
+
+
+def _document_windows(marks: np.ndarray):
+    """All windows of the documents but those that no item can have by its marks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        templates = Templates()
+        for batch in batches:
+            for row, after, data, bounds in slices(batch.column(1)):
+                words, kind, wide = templates.read(data, bounds)
+                of = words.text_of_word() + row
+                for gram in templates.windows(words, kind, wide):
+                    end = (gram & np.uint64((1 << _MARK_BITS) - 1)).astype(np.int64)
+                    take = np.flatnonzero((marks[end >> 3] >> (end & 7).astype(np.uint8) & 1).astype(bool) & (gram != _NOTHING))
+                    ids = batch.column(0).take(pa.array(of[take]))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(gram[take].view(np.int64))], names=["id", "gram"])
+
+    return run
+
+
 @dataclass
 class Text:
     """A parsed text: lower-case word codes, kinds, kinds with every capitalised word as a name, and windows per reading."""
@@ -252,8 +286,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     items = stored(items.select("item_id", "text").filter("item_id is not null and text is not null").distinct(), "items")
     shape = "id bigint, gram bigint"
-    wanted = stored(items.mapInArrow(_sampled, shape).distinct().withColumnRenamed("id", "item_id"), "item_windows")
-    pairs = docs.mapInArrow(_sampled, shape).join(wanted, "gram").select(F.col("id").alias("doc_id"), "item_id").distinct()
+    wanted = stored(items.mapInArrow(_item_windows, shape).distinct().withColumnRenamed("id", "item_id"), "item_windows")
+    ours = docs.mapInArrow(_document_windows(_marks(wanted)), shape)
+    pairs = ours.join(wanted, "gram").select(F.col("id").alias("doc_id"), "item_id").distinct()
     sides = pairs.join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
     sides = stored(sides, "candidates")
     shape = "doc_id bigint, item_id bigint, n_words bigint, n_changed bigint"

@@ -198,6 +198,14 @@ def test_leaks_are_found_if_a_changed_name_opens_sentences(spark):
     assert found == {(0, 0): (15, 3)}
 
 
+def test_short_items_are_found_whole_in_longer_documents(spark):
+    items = [" ".join(f"q{i}x{k}" for k in range(5 + i % 8)) for i in range(64)]
+    around = " ".join(f"v{k}" for k in range(30))
+    cut = [x.rsplit(" ", 1)[0] for x in items]
+    found = leaked(spark, [f"{around} {x} {around}" for x in items + cut], items)
+    assert found == {(i, i): (5 + i % 8, 0) for i in range(64)}
+
+
 def test_archives_give_back_every_page(spark, scratch):
     big = "<p>é " + "page " * 400
     pages = [(1, "http://a.example/x\ny", big), (2, None, big), (3, "http://b.example", "short"), (4, "http://b.example", "short")]
