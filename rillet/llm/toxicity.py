@@ -2,8 +2,9 @@
 
 Two words are alike if they share subsequences of four characters, which may
 lie up to two characters apart from being adjacent; each gap lowers the
-weight.  So an insult with an inserted sign or another ending is still close
-to the plain one.  The kernel is approximated from landmark words (Nyström),
+weight.  So an insult with an inserted letter or another ending is still close
+to the plain one.  Words with punctuation inside are scored in parts and as a
+whole without it.  The kernel is approximated from landmark words (Nyström),
 chosen among the words that set labelled toxic texts apart and among common
 ones.  A text is as toxic as its worst words, so training goes back and forth
 between picking the worst word of each labelled sentence group and fitting the
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.tables import copied_if_small, read, read_documents, stored
-from rillet.llm.words import column_bytes, mix, slices
+from rillet.llm.words import column_bytes, mix, ranges, slices
 from rillet.session import ship_by_value
 
 # Labelled documents used for fitting, per label, and the longest text among them in bytes.
@@ -58,12 +59,36 @@ class Subsequences:
         lower[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
         self._lower = lower
         self._gap = np.isin(lower, [9, 10, 11, 12, 13, 32])
+        self._space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
         self._turn = [mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(2 * k + 3)).astype(np.uint32) for k in range(_LENGTH)]
 
     def plain(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower-case bytes, one for each Latin letter; punctuation inside a word is dropped with the gap it makes."""
+        """Lower-case bytes, one for each Latin letter, with punctuation as spaces.
+
+        Words with punctuation inside follow their text once more without it,
+        so that both the parts and the whole are scored.
+        """
         keep = data != 0xC3
-        return self._lower[data[keep]], np.concatenate(([0], np.cumsum(keep)))[bounds]
+        cuts = np.concatenate(([0], np.cumsum(keep)))[bounds]
+        data = data[keep]
+        low = self._lower[data]
+        start, end = self.words(low, cuts)
+        spaces = np.concatenate(([0], np.cumsum(self._space[data], dtype=np.int32)))
+        text = np.searchsorted(cuts, start, side="right")
+        # Whether a part goes on from the part before it.
+        on = np.zeros(len(start) + 1, dtype=bool)
+        on[1:-1] = (spaces[start[1:]] == spaces[end[:-1]]) & (text[1:] == text[:-1])
+        part = np.flatnonzero(on[:-1] | on[1:])
+        if not len(part):
+            return low, cuts
+        head = ~on[part]
+        size = end[part] - start[part] + head
+        whole = low[ranges(start[part] - head, size)]
+        stop = np.concatenate(([0], np.cumsum(size)))
+        whole[stop[:-1][head]] = 32
+        more = stop[np.searchsorted(start[part], cuts)]
+        pieces = [x for i in range(len(cuts) - 1) for x in (low[cuts[i] : cuts[i + 1]], whole[more[i] : more[i + 1]])]
+        return np.concatenate(pieces), cuts + more
 
     def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inside = ~self._gap[data]

@@ -245,8 +245,9 @@ def test_toxicity_of_texts_with_altered_insults(spark):
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)] + [(1, None)], "doc_id long, toxic int")
     model = toxicity.learn(documents(spark, rows), labels)
     new = [(0, text("block-head"), "a"), (1, text("nitwits"), "a"), (2, text("scoundrrel"), "a"), (3, text(), "a"), (4, None, "a"), (5, "", "a")]
+    new += [(6, text("n.i.t.w.i.t"), "a"), (7, text("scoun*drel,"), "a"), (8, text("kara/nitwit/loso"), "a"), (9, text("ka-ra", "lo.so"), "a")]
     score = {r["doc_id"]: r["score"] for r in toxicity.toxicity(documents(spark, new), model).collect()}
-    assert min(score[1], score[2]) > 0.7 and max(score[3], score[4], score[5]) < 0.3
+    assert min(score[i] for i in (0, 1, 2, 6, 7, 8)) > 0.7 and max(score[i] for i in (3, 4, 5, 9)) < 0.3
     none = toxicity.learn(documents(spark, rows), labels.limit(0))
     assert {r["score"] for r in toxicity.toxicity(documents(spark, new), none).collect()} == {0.0}
 
