@@ -36,8 +36,8 @@ from rillet.llm.words import column_bytes, mix, ranges, slices
 from rillet.session import ship_by_value
 
 # Labelled documents used for fitting, per label, and the longest text among them in bytes.
-SAMPLE = 2500
-SAMPLE_BYTES = 20_000
+SAMPLE = 3000
+SAMPLE_BYTES = 40_000
 TOXIC_FROM = 0.7
 
 _LENGTH, _SPAN, _DECAY, _BITS = 4, 6, 0.6, 20
