@@ -1,17 +1,17 @@
-"""Removal of repeated passages by relative Lempel-Ziv parsing.
+"""Removal of repeated passages by lookup of word windows.
 
-Every document is factored against the text that comes before it in the
-corpus: at each word the parse takes a factor, a run of words that also stands
-at an earlier place.  Factors of at least ``window`` words are duplicate spans
-and are cut from the text; the earliest occurrence of a passage stays.
+Every run of ``window`` words is looked up in the text that comes before it in
+the corpus.  Neighbouring runs found at one earlier place make a factor.  The
+words of all factors are cut from the text; the earliest occurrence of a
+passage stays.
 
 The reference text is indexed in blocks spread over the cluster.  Each window
 of words belongs to the block of its smallest five-word gram, so equal windows
 always meet in one block and neighbouring windows travel as one row.  Windows
 that repeat within a batch of documents are settled before the shuffle, so a
 passage that stands in a third of all documents reaches its block once per
-batch.  A parse that moves to another reference at a factor border is covered
-too, because every window across the border is looked up like any other.
+batch.  A passage put together from several earlier places is cut as far as
+its windows each stand at one of them.
 
 Odd input: a null or empty text has no words and no factor; texts under
 ``window`` words are kept whole.  A null ``doc_id`` counts as the smallest.
