@@ -20,7 +20,7 @@ TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 def split_fields(value: Column | str) -> Column:
     """Fields of a comma-separated line, trailing empty fields removed."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
 
 
 def field(fields: Column, i: int) -> Column:

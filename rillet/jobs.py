@@ -9,10 +9,11 @@ output folder, a checkpoint folder and its own options, and starts the query.
 
 from __future__ import annotations
 
-from rillet.plans import activity, feeds, hooks, ingest, products, quality, visits, words
-from rillet.streaming.activity import exact_activity_stream
+from rillet.plans import activity, feeds, hooks, ingest, inputs, product_file, products, quality, visits, words
+from rillet.streaming.activity import exact_activity_stream, progress_activity_stream
 from rillet.streaming.feeds import exact_interval_stream
 from rillet.streaming.products import enrich_changing_stream, upsert_products_stream
+from rillet.streaming.text_folder import text_folder_stream
 from rillet.streaming.words import wordcount_stream
 
 JOBS = {
@@ -30,6 +31,7 @@ JOBS = {
     "key_variants": quality.key_variant_report,
     # Activity windows.
     "sliding_activity": activity.sliding_activity,
+    "multi_input_activity": inputs.multi_input_activity,
     "sliding_activity_counts": activity.sliding_activity_counts,
     "window_assignment": activity.sliding_window_assign,
     "lateness_audit": activity.late_record_audit,
@@ -69,6 +71,8 @@ JOBS = {
     "enrichment_disagreement": products.enrichment_disagreement,
     "order_volume": products.order_volume_by_product_window,
     "top_products_per_hour": products.top_products_per_hour,
+    "repair_unnamed_orders": products.repair_unnamed_orders,
+    "refresh_product_file": product_file.refresh_product_file,
     "product_update_stats": products.product_update_stats,
     "dimension_reconcile": products.dimension_reconcile,
     # Visits.
@@ -79,12 +83,15 @@ JOBS = {
     "visit_view_query": visits.sql_view_query,
     # User functions.
     "user_flat_map": hooks.user_flat_map_job,
+    "user_map_function": hooks.user_map_function,
     "user_window_function": hooks.user_window_function,
 }
 
 STREAMS = {
     "wordcount": wordcount_stream,
     "sliding_activity": exact_activity_stream,
+    "multi_input_activity": progress_activity_stream,
+    "text_folder": text_folder_stream,
     "interval_match": exact_interval_stream,
     "enrich_changing": enrich_changing_stream,
     "current_products": upsert_products_stream,

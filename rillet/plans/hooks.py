@@ -7,11 +7,13 @@ that operator.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.format import pair_line, window_label
-from rillet.functions.hooks import flat_map, fold, per_row
+from rillet.functions.hooks import flat_map, fold, map_records, per_row
 from rillet.plans import activity as A
 from rillet.plans import feeds
 from rillet.plans.ingest import log_records, order_records, product_file_lines
@@ -38,6 +40,13 @@ def split_words(row: dict) -> list[tuple]:
     return [(row["seq"], word, 1) for word in parts]
 
 
+def event_of_line(line: str) -> tuple[int, str, str]:
+    """Event time in epoch milliseconds, name and time text of a log line."""
+    name, time = line.split(",")[:2]
+    at = datetime.strptime(time, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+    return int(at.timestamp()) * 1000, name, time
+
+
 def summarize_window(window: DataFrame) -> dict[str, Column]:
     """Label and record count from a window's name, bounds and time texts."""
     return {
@@ -52,6 +61,12 @@ def user_flat_map_job(spark: SparkSession, root: str, fn=split_words) -> DataFra
     return flat_map(lines, fn, "seq long, word string, n int")
 
 
+def user_map_function(spark: SparkSession, root: str, fn=event_of_line, fields: str = "ts long, name string, time string") -> DataFrame:
+    """Each valid log line as the one record that ``fn`` makes of its text, with the line's seq."""
+    lines = log_records(prepare(spark), root).valid_with(F.col("_raw").alias("line")).select("seq", "line")
+    return map_records(lines, lambda row: (row["seq"], *fn(row["line"])), f"seq long, {fields}")
+
+
 def user_window_function(spark: SparkSession, root: str, fn=summarize_window) -> DataFrame:
     """Activity windows with the columns that ``fn`` makes of each."""
     windows = A.window_results(A.audit(log_records(prepare(spark), root).valid))

@@ -73,21 +73,22 @@ def _split(lines: DataFrame, *keep: str) -> DataFrame:
     return spread(lines).select(*keep, F.col("value").alias("_raw"), split_fields(F.col("value")).alias("_fs"))
 
 
-def parse_log_lines(lines: DataFrame, source: str = "log_lines") -> Parsed:
+def parse_log_lines(lines: DataFrame, source: str = "log_lines", keep: tuple[str, ...] = ()) -> Parsed:
     """``name,yyyy-MM-dd HH:mm:ss`` lines into (seq, name, time, ts, event_time).
 
     ``ts`` is epoch milliseconds of the UTC time text; ``event_time`` is the
-    same instant as a timestamp.
+    same instant as a timestamp.  ``keep`` names more input columns that
+    ``valid_with`` can return.
     """
-    x = _split(lines, "seq", "arrival").select(
-        "seq", "arrival", "_raw", field(F.col("_fs"), 0).alias("name"),
+    x = _split(lines, "seq", "arrival", *keep).select(
+        "seq", "arrival", *keep, "_raw", field(F.col("_fs"), 0).alias("name"),
         field(F.col("_fs"), 1).alias("time"), F.size("_fs").alias("_n"),
     )
     x = x.withColumn("_fmt", F.col("time").rlike(TIME_TEXT))
     x = x.withColumn("event_time", F.when(F.col("_fmt"), F.try_to_timestamp("time", F.lit(TIME_PATTERN))))
     checked = computed_once(
         x.select(
-            "seq", "arrival", "_raw", "name", "time", F.unix_millis("event_time").alias("ts"), "event_time",
+            "seq", "arrival", *keep, "_raw", "name", "time", F.unix_millis("event_time").alias("ts"), "event_time",
             _reasons(
                 (F.col("_raw").isNull(), "null value"),
                 (F.col("_n") < 2, "fewer than two fields"),

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from rillet.operators.ordered import last_value_before
 from rillet.operators.topk import top_k
 from rillet.plans.ingest import joint_buckets, order_records, product_file_lines, product_updates
-from rillet.session import prepare
+from rillet.session import prepare, work_dir
 from rillet.sources.tables import read_table
 
 MISSING = "N/A"
+# Stored orders are kept in one folder per day of their order time.
+ORDER_DAY = "order_day"
 AS_OF = "2026-02-03 12:00:00"
 
 
@@ -73,6 +75,52 @@ def enrich_changing(orders: DataFrame, updates: DataFrame, buckets=None) -> Data
     return out.drop("_name", "kind")
 
 
+def unnamed_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Orders that came before their product's first update, with that update's name and seq.
+
+    A product without any update keeps the missing name; ``update_seq`` is null.
+    """
+    first = updates.groupBy("pid").agg(F.min_by("pname", "seq").alias("pname"), F.min("seq").alias("update_seq"))
+    found = orders.select("seq", "pid", "ts").join(first, "pid", "left").where("update_seq is null or update_seq > seq")
+    return found.select("seq", "pid", "ts", F.coalesce("pname", F.lit(MISSING)).alias("pname"), "update_seq")
+
+
+def write_named_orders(named: DataFrame, path: str) -> None:
+    """Store enriched orders (seq, pid, pname, ts) by the day of their order time."""
+    day = F.to_date(F.timestamp_millis("ts"))
+    named.withColumn(ORDER_DAY, day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ORDER_DAY).parquet(path)
+
+
+def repair_named_orders(spark: SparkSession, path: str, repairs: DataFrame) -> int:
+    """Put the names of ``repairs`` (seq, pname) into the stored orders at ``path``; returns the number of days rewritten.
+
+    Only days with a name that changes are read again and replaced, each once its
+    new rows are complete elsewhere.  A second run finds nothing to change.
+    """
+    table = spark.read.parquet(path)
+    names = repairs.select("seq", F.col("pname").alias("_new"))
+    wrong = table.join(names, "seq").where(~F.col("pname").eqNullSafe(F.col("_new")))
+    days = [r[0] for r in wrong.select(ORDER_DAY).distinct().collect()]
+    if not days:
+        return 0
+    touched = table.where(F.col(ORDER_DAY).isin([d for d in days if d is not None]) | (F.col(ORDER_DAY).isNull() if None in days else F.lit(False)))
+    mended = touched.join(names, "seq", "left").withColumn("pname", F.coalesce("_new", "pname")).drop("_new", ORDER_DAY)
+    aside = work_dir(spark, "mended-orders")
+    mended.write.parquet(aside)
+    write_named_orders(spark.read.schema(mended.schema).parquet(aside), path)
+    return len(days)
+
+
+def repair_unnamed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Name the orders of the stored enriched result that came before their product's first update."""
+    prepare(spark)
+    path = work_dir(spark, "named-orders")
+    write_named_orders(enrich_changing_orders(spark, root), path)
+    found = unnamed_orders(order_records(spark, root).valid, product_updates(spark, root).valid)
+    repair_named_orders(spark, path, found)
+    return found
+
+
 def enrich_with(orders: DataFrame, dim: DataFrame, out: str = "pname") -> DataFrame:
     """Left lookup of each order's pid in a one-row-per-pid dimension; a miss gives N/A.
 

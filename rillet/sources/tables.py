@@ -27,6 +27,9 @@ LINE_SCHEMA = StructType(
     ]
 )
 
+# A line that one of several inputs received; seq and arrival are common to all of them.
+INPUT_LINE_SCHEMA = StructType([*LINE_SCHEMA[:2], StructField("input_id", LongType()), LINE_SCHEMA["value"]])
+
 # One line of a text file, with its 1-based position in the file.
 FILE_LINE_SCHEMA = StructType([StructField("line_no", LongType()), StructField("value", StringType())])
 
@@ -56,6 +59,7 @@ SCHEMAS: dict[str, StructType] = {
     "product_lines": LINE_SCHEMA,
     "feed_left": LINE_SCHEMA,
     "feed_right": LINE_SCHEMA,
+    "input_lines": INPUT_LINE_SCHEMA,
     "product_file": FILE_LINE_SCHEMA,
     "dim_product": DIM_PRODUCT_SCHEMA,
     "probe_rows": PROBE_SCHEMA,

@@ -47,6 +47,17 @@ def resume_sliding_activity(spark: SparkSession, root: str, chunks: int | None =
     return SA.read_activity_result(spark, f"{base}/out")
 
 
+def multi_input_activity(spark: SparkSession, root: str, chunks: int | None = None, **rule) -> DataFrame:
+    """Activity windows over several inputs, some silent at times and some slow."""
+    prepare(spark)
+    base = work_dir(spark, "multi-input-activity")
+    replay = OrderedReplay({"input_lines": read_table(spark, root, "input_lines")}, "seq", f"{base}/input", chunks)
+    run_chunks(
+        replay, lambda: SA.progress_activity_stream(spark, replay.path("input_lines"), f"{base}/out", f"{base}/checkpoint", **rule)
+    )
+    return SA.read_activity_result(spark, f"{base}/out").select("name", "window_start", "window_end", "n", "times")
+
+
 def resume_interval_match(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "interval-match")
