@@ -16,6 +16,7 @@ is trained.  Positions are code points, the end exclusive.
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,11 +35,14 @@ SURE = 0.9
 # The classifier is trained on about this many spans, or on all if there are fewer.
 SAMPLE = 20_000
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Runs are taken whole and from their first character, so a long one is read once.
+_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_ADDRESS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-@")
+_NAME_CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
+# Names are looked for in steps of this many characters before the at sign.
+_STEP = 256
 
 # The same things written in other ways.
 _HIDDEN_AT = re.compile(r"\s?(?:[\[(]\s?at\s?[\])]|@)\s?", re.IGNORECASE)
@@ -76,24 +80,33 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
-def _addresses(text: str) -> Iterator[re.Match]:
-    """Matches of the address pattern; only runs of characters around an at sign are tried."""
-    at, done = text.find("@"), 0
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Plain e-mail addresses: a name, an at sign, and a host of two or more parts."""
+    done, at = 0, text.find("@")
     while at >= 0:
-        left, right = at, at + 1
-        while left > done and text[left - 1] in _ADDRESS:
-            left -= 1
-        while right < len(text) and text[right] in _ADDRESS:
-            right += 1
-        yield from _EMAIL.finditer(text, left, right)
-        done = right
-        at = text.find("@", right)
+        host = _HOST.match(text, at + 1)
+        start = at
+        while host and start > done:
+            part = text[max(done, start - _STEP) : start]
+            more = len(part) - len(part.rstrip(_NAME_CHARACTERS))
+            start -= more
+            if more < len(part):
+                break
+        if start < at:
+            yield start, host.end()
+        done = host.end() if start < at else at + 1
+        at = text.find("@", done)
+
+
+def _is_ip(text: str) -> bool:
+    parts = [p.lstrip("0") for p in text.split(".")]
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
 
 
 def plain_spans(text: str) -> list[Span]:
     """What the fixed patterns find, leftmost first and without overlaps within a kind."""
-    out = [Span(*m.span(), 0) for m in _addresses(text)]
-    out += [Span(*m.span(), 1) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    out = [Span(start, end, 0) for start, end in _addresses(text)]
+    out += [Span(*m.span(), 1) for m in _IP.finditer(text) if _is_ip(m[0])]
     for kind, pattern, low, high in ((2, _CARD, 14, 19), (3, _PHONE, 10, 15)):
         for m in pattern.finditer(text):
             if m.end() - m.start() >= low and low <= len(digits := _digits(m[0])) <= high and (kind == 3 or luhn(digits)):
@@ -111,11 +124,17 @@ def hidden_spans(text: str, plain: list[Span]) -> list[Span]:
             found.append(Span(name.start(), host.end(), 0))
     found += [Span(*m.span(), 1) for m in _HIDDEN_IP.finditer(text)]
     found += [Span(*m.span(), 3) for m in _HIDDEN_PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 13]
-    out, taken = [], sorted((s.start, s.end) for s in plain)
+    out, last, taken = [], 0, []
+    for start, end in sorted((s.start, s.end) for s in plain):
+        if taken and start < taken[-1][1]:
+            start, end = taken[-1][0], max(end, taken.pop()[1])
+        taken.append((start, end))
     for span in sorted(found, key=lambda s: (s.start, s.kind)):
-        if all(span.end <= a or span.start >= b for a, b in taken):
+        # The first plain stretch that ends behind the start of the span.
+        near = bisect.bisect_right(taken, span.start, key=lambda t: t[1])
+        if span.start >= last and (near == len(taken) or taken[near][0] >= span.end):
             out.append(span)
-            taken.append((span.start, span.end))
+            last = span.end
     return out
 
 
@@ -127,7 +146,7 @@ def votes(text: str, span: Span, plain: bool) -> list[int]:
     if kind == "card":
         check = 1 if luhn(digits) else -1
     elif kind == "ip":
-        check = 1 if all(int(p) <= 255 for p in re.findall("[0-9]+", body)) else -1
+        check = 1 if _is_ip(re.sub(r"[\[()\]]", "", body)) else -1
     elif kind == "phone":
         check = 1 if 10 <= len(digits) <= 13 else 0
     else:
