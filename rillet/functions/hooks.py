@@ -14,8 +14,10 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from rillet.session import ship_by_value
@@ -67,6 +69,49 @@ def flat_map(
     return df.mapInPandas(run, out)
 
 
+def flat_map_with_resource(
+    df: DataFrame,
+    resource: DataFrame,
+    key: str,
+    fn: Callable[[dict, Any], Iterable[tuple]],
+    schema: StructType | str,
+    setup: Callable[[list[tuple]], Any] = list,
+    copies: int = 4,
+) -> DataFrame:
+    """One record in, any number out, with a resource of any size.
+
+    Records and resource rows are dealt to tasks by ``key``.  Each task passes
+    the resource rows of its own keys to ``setup`` once and then ``fn(record,
+    result)`` for every record, which may only ask for the record's key.  Records
+    of one key are spread over ``copies`` tasks, each with a copy of its
+    resource rows.  Records pass through in batches and are never held together.
+    """
+    out = _schema(schema)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(copies)).cast("int")
+    side = lambda t, n, s: t.select(F.col(key).alias("_key"), s.alias("_salt"), F.lit(n).alias("_side"), F.struct(*t.columns).alias(f"_{n}"))
+    both = side(resource, 0, salts).unionByName(side(df, 1, salt), allowMissingColumns=True)
+    dealt = both.repartition("_key", "_salt").sortWithinPartitions("_side")
+    target = to_arrow_schema(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        ready, made = False, None
+        for batch in batches:
+            records = batch.column("_side").to_numpy() == 1
+            split = len(records) - int(records.sum())
+            held += [tuple(r.values()) for r in batch.column("_0").slice(0, split).to_pylist()]
+            if split == len(records):
+                continue
+            if not ready:
+                ready, made, held = True, setup(held), []
+            rows = [row for r in batch.column("_1").slice(split).to_pylist() for row in fn(r, made)]
+            columns = list(zip(*rows)) or [[] for _ in target]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target, strict=True)], schema=target)
+
+    return dealt.select("_side", "_0", "_1").mapInArrow(run, out)
+
+
 def fold(
     df: DataFrame,
     group: list[str],

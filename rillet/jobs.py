@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from rillet.plans import activity, feeds, hooks, ingest, inputs, product_file, products, quality, visits, words
 from rillet.streaming.activity import exact_activity_stream, progress_activity_stream
-from rillet.streaming.feeds import exact_interval_stream
-from rillet.streaming.products import enrich_changing_stream, upsert_products_stream
+from rillet.streaming.feeds import exact_interval_stream, watermark_interval_stream
+from rillet.streaming.products import enrich_changing_stream, publish_renames_stream, upsert_products_stream
 from rillet.streaming.text_folder import text_folder_stream
 from rillet.streaming.words import wordcount_stream
 
@@ -93,6 +93,8 @@ STREAMS = {
     "multi_input_activity": progress_activity_stream,
     "text_folder": text_folder_stream,
     "interval_match": exact_interval_stream,
+    "interval_match_watermark": watermark_interval_stream,
+    "product_renames": publish_renames_stream,
     "enrich_changing": enrich_changing_stream,
     "current_products": upsert_products_stream,
 }

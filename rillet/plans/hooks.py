@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.format import pair_line, window_label
-from rillet.functions.hooks import flat_map, fold, map_records, per_row
+from rillet.functions.hooks import flat_map, flat_map_with_resource, fold, map_records, per_row
 from rillet.plans import activity as A
 from rillet.plans import feeds
 from rillet.plans.ingest import log_records, order_records, product_file_lines
@@ -115,28 +115,20 @@ def user_accumulator(spark: SparkSession, root: str, user=TimeSpan) -> DataFrame
     return fold(kept, windows, F.col("ts"), user.create(), user.add, user.merge, user.result).select(*windows, "result.*")
 
 
-# Names that are handed to every task, at most.
-MOST_NAMES = 1_000_000
-
-
 def name_known_order(row: dict, names: dict[int, str]) -> list[tuple]:
     return [(row["seq"], row["pid"], names.get(row["pid"], MISSING), row["ts"])]
 
 
 def user_setup_flat_map(spark: SparkSession, root: str, fn=name_known_order, setup=dict) -> DataFrame:
-    """Orders through a user function that gets what ``setup`` made, once per task, of the product file.
+    """Orders through a user function that gets what ``setup`` made of the product file, once per task.
 
-    ``setup`` takes the pairs of product and name.  The file is copied to all
-    tasks, so one of more than ``MOST_NAMES`` products is refused; the lookup
-    join ``products.enrich_file_orders`` has no such limit.
+    ``setup`` takes pairs of product and name, those of the products that the
+    task's orders can name, so the file may have any size.
     """
     prepare(spark)
-    names = dimension_from_lines(product_file_lines(spark, root).valid).select("pid", "pname").limit(MOST_NAMES + 1).collect()
-    if len(names) > MOST_NAMES:
-        raise ValueError(f"more than {MOST_NAMES} products: use products.enrich_file_orders")
-    shared = spark.sparkContext.broadcast([tuple(row) for row in names])
+    names = dimension_from_lines(product_file_lines(spark, root).valid).select("pid", "pname")
     orders = order_records(spark, root).valid.select("seq", "pid", "ts")
-    return flat_map(orders, fn, "seq long, pid int, pname string, ts long", setup=lambda: setup(shared.value))
+    return flat_map_with_resource(orders, names, "pid", fn, "seq long, pid int, pname string, ts long", setup)
 
 
 def remember_name(state: tuple | None, update: dict) -> tuple:

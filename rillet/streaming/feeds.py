@@ -141,3 +141,41 @@ def exact_interval_stream(
 
 def read_interval_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir.rstrip('/')}/pairs").select("left_seq", "right_seq", "value")
+
+
+def watermark_interval_stream(
+    spark: SparkSession,
+    left_source: str,
+    right_source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    before_ms: int = 2000,
+    after_ms: int = 3000,
+    delay: str = "60 seconds",
+) -> StreamingQuery:
+    """Spark's own join of two streams: right events from ``before_ms`` before to ``after_ms`` after a left one of equal key.
+
+    Both feeds have a watermark.  An event leaves the state once no partner can
+    come any more, so stored state stays as small as the recent input.  Events
+    behind the watermark of an earlier batch find no partner; the exact stream
+    judges them one by one instead.  Pairs are appended to Parquet files.
+    """
+    sides = []
+    for name, source in (("left", left_source), ("right", right_source)):
+        events = parse_feed(read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger), name, f"feed_{name}").valid
+        columns = [F.col(c).alias(f"{name}_{c}") for c in ("seq", "key", "ts")]
+        sides.append(events.select(*columns, F.timestamp_millis("ts").alias(f"{name}_time")).withWatermark(f"{name}_time", delay))
+    near = F.expr(
+        f"left_key = right_key and right_time >= left_time - interval {before_ms} milliseconds "
+        f"and right_time <= left_time + interval {after_ms} milliseconds"
+    )
+    pairs = sides[0].join(sides[1], near).select("left_seq", "right_seq", F.col("left_key").alias("key"), "left_ts", "right_ts")
+    return (
+        pairs.writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )

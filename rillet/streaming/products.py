@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.operators.ordered import last_value_before
 from rillet.plans.ingest import parse_order_lines, parse_product_lines
 from rillet.plans.products import enrich_changing, latest_by_key
 from rillet.sources.tables import LINE_SCHEMA, read_stream
-from rillet.streaming.sinks import read_batches, write_batch
+from rillet.sources.topic import to_topic_records
+from rillet.streaming.sinks import BATCH, read_batches, write_batch
 from rillet.streaming.state import carried_rows
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -136,6 +138,57 @@ def upsert_products_stream(
     )
 
 
+class RenameBatch:
+    """``foreachBatch`` function: the updates that change their product's name, as a table and as topic records."""
+
+    def __init__(self, out_dir: str, topic: str = "product_names", compact_every: int = 20):
+        self.out, self.topic = out_dir.rstrip("/"), topic
+        self.names = ProductTable(f"{self.out}/names", compact_every)
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        lines = lines.persist()
+        try:
+            parsed = parse_product_lines(lines)
+            write_batch(parsed.rejected, f"{self.out}/quarantine", batch_id)
+            start = lines.agg(F.min("seq")).first()[0]
+            if start is None:
+                return
+            updates = parsed.valid.select("seq", "pid", "pname")
+            known = self.names.before(lines.sparkSession, batch_id).join(updates.select("pid").distinct(), "pid", "left_semi")
+            both = updates.unionByName(known.select(F.lit(start - 1).cast("long").alias("seq"), "pid", "pname"))
+            named = last_value_before(both, ["pid"], "seq", F.col("pname"), "old_name").where(F.col("seq") >= start)
+            changed = named.where(~F.col("pname").eqNullSafe(F.col("old_name"))).select("seq", "pid", "old_name", F.col("pname").alias("new_name"))
+            write_batch(changed, f"{self.out}/changes", batch_id)
+            stored = read_batches(lines.sparkSession, f"{self.out}/changes").where(F.col(BATCH) == batch_id).drop(BATCH)
+            write_batch(to_topic_records(stored, F.to_json(F.struct(*stored.columns)), self.topic), f"{self.out}/topic", batch_id)
+            self.names.update(updates, batch_id)
+        finally:
+            lines.unpersist()
+
+
+def publish_renames_stream(
+    spark: SparkSession,
+    product_source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Start publishing each real change of a product's name; read the changes with ``read_renames``."""
+    lines = read_stream(spark, product_source, LINE_SCHEMA, max_files_per_trigger)
+    return (
+        lines.writeStream.foreachBatch(RenameBatch(out_dir, compact_every=compact_every))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
+def read_renames(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, f"{out_dir.rstrip('/')}/changes").select("seq", "pid", "old_name", "new_name")
+
+
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table after all batches so far."""
     return ProductTable(table_dir).before(spark, 2**62)

@@ -140,6 +140,25 @@ def upsert_current_products(spark: SparkSession, root: str, chunks: int | None =
     return SP.current_table(spark, f"{base}/table")
 
 
+def publish_renames(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
+    """Every change of a product's name, with the name before it."""
+    prepare(spark)
+    base = work_dir(spark, "publish-renames")
+    replay = OrderedReplay({"product_lines": read_table(spark, root, "product_lines")}, "seq", f"{base}/input", chunks)
+    run_chunks(replay, lambda: SP.publish_renames_stream(spark, replay.path("product_lines"), f"{base}/out", f"{base}/checkpoint"))
+    return SP.read_renames(spark, f"{base}/out")
+
+
+def interval_match_watermark(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
+    """Pairs of both feeds by Spark's own stream join, whose state is given up behind the watermark."""
+    prepare(spark)
+    base = work_dir(spark, "interval-watermark")
+    replay = OrderedReplay({name: read_table(spark, root, name) for name in ("feed_left", "feed_right")}, "seq", f"{base}/input", chunks)
+    sources = replay.path("feed_left"), replay.path("feed_right")
+    run_chunks(replay, lambda: SF.watermark_interval_stream(spark, *sources, f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/out")
+
+
 def sliding_activity_watermark(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     prepare(spark)
     base = work_dir(spark, "activity-watermark")

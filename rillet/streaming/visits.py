@@ -16,8 +16,8 @@ from rillet.plans.ingest import parse_visit_records
 from rillet.plans.visits import copy_with_suffix
 from rillet.sources.catalog import TableSpec, declare, insert_by_position
 from rillet.sources.tables import TOPIC_SCHEMA
-from rillet.sources.topic import to_topic_records
-from rillet.streaming.sinks import read_batches, write_batch
+from rillet.sources.topic import STARTS, to_topic_records
+from rillet.streaming.sinks import exists, read_batches, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 SINK_SCHEMA = "partition int, offset bigint, user string, url string, value string"
@@ -79,16 +79,38 @@ def read_sink(spark: SparkSession, sink: TableSpec) -> DataFrame:
     return read_batches(spark, sink.path).select(*[f.name for f in sink.struct.fields])
 
 
+def first_offsets(spark: SparkSession, source: TableSpec, folder: str, start: str) -> DataFrame:
+    """Per partition the last offset that is not read (partition, skipped), as found when the job first started.
+
+    With 'latest' these are the records present at that moment, with 'earliest'
+    there are none.  They are saved in ``folder``; a later start reads them there
+    and its own ``start`` has no effect.
+    """
+    if start not in STARTS:
+        raise ValueError(f"start must be one of {STARTS}")
+    shape = "partition int, skipped bigint"
+    saved = spark.read.schema(shape).parquet(folder) if exists(spark, f"{folder}/_SUCCESS") else None
+    if saved is None:
+        present = declare(spark, source).groupBy("partition").agg(F.max("offset").alias("skipped"))
+        present.where(F.lit(start == "latest")).write.mode("overwrite").parquet(folder)
+        saved = spark.read.schema(shape).parquet(folder)
+    return saved
+
+
 def topic_lines_stream(
-    spark: SparkSession, source: TableSpec, out_dir: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, source: TableSpec, out_dir: str, checkpoint: str, trigger: dict | None = None, start: str = "earliest"
 ) -> StreamingQuery:
     """Append topic record values as text lines; read progress lives in the checkpoint.
 
-    Over a live topic declared with ``sources.topic.kafka_source_options`` the
-    start position ('earliest' or 'latest') applies to the first run only;
-    restarts continue after the last record read.
+    ``start`` applies to the first run only: with 'latest' the lines are those of
+    records added after it began.  Restarts continue after the last record read.
+    A live topic declared with ``sources.topic.kafka_source_options`` has its
+    start position in those options.
     """
     records = declare(spark, source, streaming=True)
+    if source.format != "kafka":
+        known = first_offsets(spark, source, f"{out_dir.rstrip('/')}/_start", start)
+        records = records.join(known, "partition", "left").where(F.col("offset") > F.coalesce("skipped", F.lit(-1)))
     lines = records.select("partition", "offset", F.col("value").cast("string").alias("line"))
     return (
         lines.writeStream.format("parquet")
