@@ -12,7 +12,7 @@ from __future__ import annotations
 from rillet.plans import activity, feeds, hooks, ingest, inputs, product_file, products, quality, visits, words
 from rillet.streaming.activity import exact_activity_stream, progress_activity_stream
 from rillet.streaming.feeds import exact_interval_stream, watermark_interval_stream
-from rillet.streaming.products import enrich_changing_stream, publish_renames_stream, upsert_products_stream
+from rillet.streaming.products import enrich_changing_stream, enrich_expiring_stream, publish_renames_stream, upsert_products_stream
 from rillet.streaming.text_folder import text_folder_stream
 from rillet.streaming.words import wordcount_stream
 
@@ -61,6 +61,7 @@ JOBS = {
     "feed_late_counts": feeds.feed_late_counts,
     # Products.
     "enrich_changing": products.enrich_changing_orders,
+    "enrich_expiring": products.enrich_expiring_orders,
     "enrich_file": products.enrich_file_orders,
     "lookup_inner": products.lookup_inner_probes,
     "current_products": products.current_products,
@@ -96,5 +97,6 @@ STREAMS = {
     "interval_match_watermark": watermark_interval_stream,
     "product_renames": publish_renames_stream,
     "enrich_changing": enrich_changing_stream,
+    "enrich_expiring": enrich_expiring_stream,
     "current_products": upsert_products_stream,
 }

@@ -26,6 +26,8 @@ from rillet.sources.tables import read_table
 MISSING = "N/A"
 # Stored orders are kept in one folder per day of their order time.
 ORDER_DAY = "order_day"
+# A product's name is forgotten after a day without a record of the product.
+IDLE_MS = 24 * 3600 * 1000
 AS_OF = "2026-02-03 12:00:00"
 
 
@@ -75,6 +77,29 @@ def enrich_changing(orders: DataFrame, updates: DataFrame, buckets=None) -> Data
     return out.drop("_name", "kind")
 
 
+def expiring_names(records: DataFrame, idle_ms: int, buckets=None) -> DataFrame:
+    """Orders and updates with the name that is known at each of them, ``known_name``.
+
+    A product's name is forgotten when none of its records arrived for more than
+    ``idle_ms``; only a new update brings it back.  ``records`` is that of
+    ``connect``, with arrival.
+    """
+    arrived = F.unix_micros("arrival")
+    x = last_value_before(records, ["pid"], "seq", arrived, "_used", buckets=buckets)
+    x = x.withColumn("_forgotten", F.coalesce(arrived - F.col("_used") > idle_ms * 1000, F.lit(False)))
+    is_update = F.col("kind") == "product"
+    change = F.when(is_update, F.struct("pname")).when(F.col("_forgotten"), F.struct(F.lit(None).cast("string").alias("pname")))
+    x = last_value_before(x, ["pid"], "seq", change, "_last", buckets=buckets)
+    known = F.when(is_update, F.col("pname")).when(~F.col("_forgotten"), F.col("_last.pname"))
+    return x.withColumn("known_name", known).drop("_used", "_forgotten", "_last")
+
+
+def named_or_missing(records: DataFrame) -> DataFrame:
+    """The orders among the records of ``expiring_names``."""
+    name = F.coalesce("known_name", F.lit(MISSING)).alias("pname")
+    return records.where("kind = 'order'").select("seq", "pid", name, "ts")
+
+
 def unnamed_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Orders that came before their product's first update, with that update's name and seq.
 
@@ -111,6 +136,14 @@ def repair_named_orders(spark: SparkSession, path: str, repairs: DataFrame) -> i
     return len(days)
 
 
+def enrich_expiring_orders(spark: SparkSession, root: str, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Each order with its product's latest name, unless the product was unused for too long."""
+    prepare(spark)
+    orders, updates = order_records(spark, root), product_updates(spark, root)
+    both = connect(orders.valid_with("arrival"), updates.valid_with("arrival"))
+    return named_or_missing(expiring_names(both, idle_ms, joint_buckets(orders, updates)))
+
+
 def repair_unnamed_orders(spark: SparkSession, root: str) -> DataFrame:
     """Name the orders of the stored enriched result that came before their product's first update."""
     prepare(spark)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.ordered import last_value_before
 from rillet.plans.ingest import parse_order_lines, parse_product_lines
-from rillet.plans.products import enrich_changing, latest_by_key
+from rillet.plans.products import IDLE_MS, connect, enrich_changing, expiring_names, latest_by_key, named_or_missing
 from rillet.sources.tables import LINE_SCHEMA, read_stream
 from rillet.sources.topic import to_topic_records
 from rillet.streaming.sinks import BATCH, read_batches, write_batch
@@ -138,6 +138,74 @@ def upsert_products_stream(
     )
 
 
+class EnrichExpiringBatch:
+    """``foreachBatch`` function: orders get their product's name, and names unused for ``idle_ms`` are given up.
+
+    The table of names keeps when each was last used.  Its snapshots hold only
+    names that are still in use, so it does not grow with the age of the stream.
+    """
+
+    STATE = "pid int, pname string, seq long, used timestamp"
+
+    def __init__(self, out_dir: str, idle_ms: int = IDLE_MS, compact_every: int = 20):
+        self.out, self.idle_ms, self.compact_every = out_dir.rstrip("/"), idle_ms, compact_every
+
+    def names(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Names in use after the batches before ``batch_id``."""
+        rows = carried_rows(spark, f"{self.out}/names", f"{self.out}/snapshots", batch_id, self.STATE)
+        last = rows.groupBy("pid").agg(F.max_by(F.struct("pname", "seq", "used"), "seq").alias("s")).select("pid", "s.*")
+        latest = rows.agg(F.max("used").alias("latest"))
+        in_use = F.unix_micros("latest") - F.unix_micros("used") <= self.idle_ms * 1000
+        return last.join(F.broadcast(latest)).where(F.col("pname").isNotNull() & in_use).drop("latest")
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        spark, lines = lines.sparkSession, lines.persist()
+        named = None
+        try:
+            orders = parse_order_lines(lines.where("kind = 'order'").drop("kind"))
+            updates = parse_product_lines(lines.where("kind = 'product'").drop("kind"))
+            write_batch(orders.rejected.unionByName(updates.rejected), f"{self.out}/quarantine", batch_id)
+            start = lines.agg(F.min("seq")).first()[0]
+            if start is None:
+                return
+            both = connect(orders.valid_with("arrival"), updates.valid_with("arrival"))
+            known = self.names(spark, batch_id).join(both.select("pid").distinct(), "pid", "left_semi")
+            known = known.select(F.lit("product").alias("kind"), F.lit(start - 1).cast("long").alias("seq"), "pid", "pname", F.col("used").alias("arrival"))
+            named = expiring_names(both.unionByName(known, allowMissingColumns=True), self.idle_ms).persist()
+            write_batch(named_or_missing(named), f"{self.out}/orders", batch_id)
+            last = named.groupBy("pid").agg(F.max_by(F.struct(F.col("known_name").alias("pname"), "seq", F.col("arrival").alias("used")), "seq").alias("s"))
+            write_batch(last.select("pid", "s.*"), f"{self.out}/names", batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                write_batch(self.names(spark, batch_id + 1), f"{self.out}/snapshots", batch_id)
+        finally:
+            lines.unpersist()
+            if named is not None:
+                named.unpersist()
+
+
+def enrich_expiring_stream(
+    spark: SparkSession,
+    order_source: str,
+    product_source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    idle_ms: int = IDLE_MS,
+    compact_every: int = 20,
+) -> StreamingQuery:
+    """Start naming orders from the update stream with names that expire; read the result with ``read_enriched_orders``."""
+    orders = read_stream(spark, order_source, LINE_SCHEMA, max_files_per_trigger).withColumn("kind", F.lit("order"))
+    updates = read_stream(spark, product_source, LINE_SCHEMA, max_files_per_trigger).withColumn("kind", F.lit("product"))
+    return (
+        orders.unionByName(updates)
+        .writeStream.foreachBatch(EnrichExpiringBatch(out_dir, idle_ms, compact_every))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 class RenameBatch:
     """``foreachBatch`` function: the updates that change their product's name, as a table and as topic records."""
 

@@ -94,6 +94,17 @@ def resume_enrich_changing(spark: SparkSession, root: str, chunks: int | None =
     return SP.read_enriched_orders(spark, f"{base}/out")
 
 
+def enrich_expiring(spark: SparkSession, root: str, chunks: int | None = None, **options) -> DataFrame:
+    """Orders with names from the update stream that are forgotten after a day without use."""
+    prepare(spark)
+    base = work_dir(spark, "enrich-expiring")
+    tables = {name: read_table(spark, root, name) for name in ("order_lines", "product_lines")}
+    replay = OrderedReplay(tables, "seq", f"{base}/input", chunks)
+    sources = replay.path("order_lines"), replay.path("product_lines")
+    run_chunks(replay, lambda: SP.enrich_expiring_stream(spark, *sources, f"{base}/out", f"{base}/checkpoint", **options))
+    return SP.read_enriched_orders(spark, f"{base}/out")
+
+
 def user_connect_functions(
     spark: SparkSession, root: str, on_update=remember_name, on_order=name_order, chunks: int | None = None
 ) -> DataFrame:

@@ -68,3 +68,25 @@ def test_each_task_gets_the_resource_of_its_own_keys(spark):
     got = out.collect()
     assert {r.id: r.name for r in got} == {i: f"n{k}" if k < 2000 else None for i in range(6000) for k in [7 if i % 2 == 0 else i]}
     assert len(got) == 6000
+
+
+def test_unused_names_are_forgotten(spark):
+    from rillet.plans import products
+    from rillet.plans.ingest import order_records
+    from rillet.plans.products import connect
+
+    idle_s = 3600
+    both = connect(order_records(spark, ROOT).valid_with("arrival"), product_updates(spark, ROOT).valid_with("arrival"))
+    names, used, want, forgotten = {}, {}, {}, 0
+    for r in both.orderBy("seq").collect():
+        if r.pid in used and (r.arrival - used[r.pid]).total_seconds() > idle_s:
+            forgotten += names.pop(r.pid, None) is not None
+        used[r.pid] = r.arrival
+        if r.kind == "product":
+            names[r.pid] = r.pname
+        else:
+            want[r.seq] = names.get(r.pid, "N/A")
+    assert forgotten > 10 and len(set(want.values())) > 5
+    for result in (products.enrich_expiring_orders(spark, ROOT, idle_s * 1000), runs.enrich_expiring(spark, ROOT, chunks=4, idle_ms=idle_s * 1000, compact_every=2)):
+        rows = result.collect()
+        assert len(rows) == len(want) and {r.seq: r.pname for r in rows} == want
