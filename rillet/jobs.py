@@ -9,7 +9,7 @@ output folder, a checkpoint folder and its own options, and starts the query.
 
 from __future__ import annotations
 
-from rillet.plans import activity, feeds, hooks, ingest, inputs, product_file, products, quality, visits, words
+from rillet.plans import activity, feeds, hooks, ingest, inputs, pauses, product_file, products, quality, recovery, visits, words
 from rillet.streaming.activity import exact_activity_stream, progress_activity_stream
 from rillet.streaming.feeds import exact_interval_stream, watermark_interval_stream
 from rillet.streaming.products import enrich_changing_stream, enrich_expiring_stream, publish_renames_stream, upsert_products_stream
@@ -26,6 +26,7 @@ JOBS = {
     "visits": visits.decode_visit_records,
     "topic_lines": visits.decode_topic_lines,
     "rejected_rows": quality.malformed_line_report,
+    "recovered_logs": recovery.recover_log_lines,
     "deduplicated_logs": quality.dedupe_log_lines,
     "key_skew": quality.key_skew_report,
     "key_variants": quality.key_variant_report,
@@ -81,6 +82,7 @@ JOBS = {
     "visits_per_user_minute": visits.visits_per_user_minute,
     "top_urls_per_day": visits.top_urls_per_day,
     "distinct_users_per_hour": visits.approx_distinct_users_per_hour,
+    "page_flows": pauses.visit_page_flows,
     "visit_view_query": visits.sql_view_query,
     # User functions.
     "user_flat_map": hooks.user_flat_map_job,

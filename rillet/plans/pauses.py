@@ -59,6 +59,26 @@ def sessions(visits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     )
 
 
+def page_flows(visits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """How often, and for how many users, a session went from one url to another with the next visit.
+
+    Neighbours are found within slots as wide as the gap; only the last visit of a
+    slot is carried to the user's next one, so a user with many visits is split.
+    """
+    gap = gap_s * 1_000_000
+    slotted = visits.withColumn("slot", F.floor(_micros("ts") / gap))
+    place = F.struct("ts", "partition", "offset")
+    slots = slotted.groupBy("user", "slot").agg(F.max_by(F.struct("url", "ts"), place).alias("end"))
+    carried = slots.select("user", "slot", F.lag("end").over(Window.partitionBy("user").orderBy("slot")).alias("before"))
+    inside = Window.partitionBy("user", "slot").orderBy("ts", "partition", "offset")
+    steps = slotted.withColumn("previous", F.lag(F.struct("url", "ts")).over(inside)).join(carried, ["user", "slot"])
+    steps = steps.withColumn("previous", F.coalesce("previous", "before"))
+    moves = steps.where((_micros("ts") - F.unix_micros("previous.ts") <= gap) & (F.col("previous.url") != F.col("url")))
+    return moves.groupBy(F.col("previous.url").alias("from_url"), F.col("url").alias("to_url")).agg(
+        F.count(F.lit(1)).alias("moves"), F.countDistinct("user").alias("users")
+    )
+
+
 # Table-level queries over log_lines and visit_topic under ``root``.
 
 
@@ -70,3 +90,8 @@ def silent_names(spark: SparkSession, root: str, min_silence_s: int = HOUR_S) ->
 def visit_sessions(spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     prepare(spark)
     return sessions(visit_records(spark, root).valid, gap_s)
+
+
+def visit_page_flows(spark: SparkSession, root: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    prepare(spark)
+    return page_flows(visit_records(spark, root).valid, gap_s)

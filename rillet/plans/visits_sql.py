@@ -47,3 +47,11 @@ FROM decoded"""
 VIEW_QUERY_SQL = f"""WITH {DECODED_CTE}
 SELECT "user", count(*) AS visits, count(DISTINCT url) AS distinct_urls, min(ts) AS first_visit, max(ts) AS last_visit
 FROM decoded GROUP BY "user" """
+
+VISIT_PAGE_FLOWS_SQL = f"""WITH {DECODED_CTE},
+steps AS (
+  SELECT "user", url, ts, lag(url) OVER w AS from_url, lag(ts) OVER w AS before
+  FROM decoded WINDOW w AS (PARTITION BY "user" ORDER BY ts, partition, "offset")
+)
+SELECT from_url, url AS to_url, count(*) AS moves, count(DISTINCT "user") AS users
+FROM steps WHERE from_url <> url AND ts - before <= INTERVAL 30 MINUTE GROUP BY ALL"""

@@ -66,3 +66,31 @@ def test_user_map_gives_one_record_per_line(spark):
     want = log_records(spark, ROOT).valid.select("seq", "ts", "name", "time")
     got = hooks.user_map_function(spark, ROOT)
     assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_loose_times_carry_over(spark):
+    from datetime import datetime, timezone
+
+    from rillet.plans.recovery import loose_time
+
+    cases = {
+        "2026-2-3 10:00:00": (2026, 2, 3, 10, 0, 0), " 2026-02-03 10:00:00 UTC": (2026, 2, 3, 10, 0, 0), "2026-02-30 01:02:03": (2026, 3, 2, 1, 2, 3),
+        "2026-02-03 25:00:00": (2026, 2, 4, 1, 0, 0), "2026-0-1 00:00:00": (2025, 12, 1, 0, 0, 0), "2026-01-00  0:61:0x": (2025, 12, 31, 1, 1, 0),
+        "2026-25-1 0:0:9999": (2028, 1, 1, 2, 46, 39), "1600-1-1 0:0:0": (1600, 1, 1, 0, 0, 0), "2026-02-03T10:00:00": None, "26-02-03 10:00:00": None,
+        "2026-02-03 10:00": None, "2026-02-03 10:00:00000": None, "1599-12-31 1:1:1": None, "20260-1-1 1:1:1": None, "2026 -1-1 1:1:1": None, "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", F.unix_seconds(loose_time(F.col("t"))).alias("s")).collect()
+    want = {t: None if c is None else int((datetime(*c, tzinfo=timezone.utc) - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds()) for t, c in cases.items()}
+    assert {r.t: r.s for r in rows} == want
+
+
+def test_recovered_lines_join_the_typed_table_once(spark, scratch):
+    from rillet.plans.recovery import recover_log_lines
+
+    parsed = log_records(spark, ROOT)
+    table = f"{scratch}/typed"
+    parsed.valid.select("seq", "name", "time", "event_time").withColumn("rule", F.lit("strict")).write.partitionBy("rule").parquet(table)
+    first = recover_log_lines(spark, ROOT, table)
+    n = first.count()
+    recover_log_lines(spark, ROOT, table)
+    assert spark.read.parquet(table).count() == parsed.valid.count() + n and 0 < n < parsed.rejected.count()

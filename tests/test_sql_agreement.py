@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rillet.plans import (
-    activity, activity_sql, feeds, feeds_sql, ingest, ingest_sql, products, products_sql, quality, quality_sql,
+    activity, activity_sql, feeds, feeds_sql, ingest, ingest_sql, pauses, products, products_sql, quality, quality_sql,
     visits, visits_sql, words, words_sql,
 )
 from tests.compare import assert_same, duck
@@ -43,6 +43,7 @@ PAIRS = {
     "top_words_per_hour": (words.top_words_per_hour, words_sql.TOP_WORDS_PER_HOUR_SQL),
     "decode_visit_records": (visits.decode_visit_records, visits_sql.DECODE_VISIT_RECORDS_SQL),
     "decode_topic_lines": (visits.decode_topic_lines, visits_sql.DECODE_TOPIC_LINES_SQL),
+    "visit_page_flows": (pauses.visit_page_flows, visits_sql.VISIT_PAGE_FLOWS_SQL),
     "visits_per_user_minute": (visits.visits_per_user_minute, visits_sql.VISITS_PER_USER_MINUTE_SQL),
     "top_urls_per_day": (visits.top_urls_per_day, visits_sql.TOP_URLS_PER_DAY_SQL),
     "dedupe_log_lines": (quality.dedupe_log_lines, quality_sql.DEDUPE_LOG_LINES_SQL),
