@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -83,6 +85,7 @@ def test_one_input_gives_the_plain_job(spark):
 
 
 def test_text_folder_lines_are_numbered_without_gaps(spark, scratch):
+    import rillet.streaming.text_folder as module
     from rillet.functions.text import space_tokens
     from rillet.streaming.replay import run_available
     from rillet.streaming.text_folder import NumberedLinesBatch, line_files, text_folder_stream
@@ -91,8 +94,6 @@ def test_text_folder_lines_are_numbered_without_gaps(spark, scratch):
     # Made-up files: line breaks of three kinds, blank lines, no last line break, an empty file.
     files = [("a", b"x y\n\n  \nlast\n"), ("b", b"one\rtwo\r\nthree"), ("c", b""), ("d", "ü x\n".encode() * 3000), ("e", b"end\n")]
     folder = scratch + "/in"
-    import os
-
     os.mkdir(folder)
     kept = []
 
@@ -102,8 +103,6 @@ def test_text_folder_lines_are_numbered_without_gaps(spark, scratch):
                 super().__call__(lines, batch_id)
             kept.append(batch_id)
 
-    import rillet.streaming.text_folder as module
-
     before, module.NumberedLinesBatch = module.NumberedLinesBatch, Repeated
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     try:
@@ -126,8 +125,6 @@ def test_text_folder_lines_are_numbered_without_gaps(spark, scratch):
 
 
 def test_a_long_run_of_commas_is_split_in_linear_time(spark):
-    import time
-
     from rillet.functions.fields import split_fields
 
     lines = spark.createDataFrame([("," * 1_000_000 + "x",), ("a,b,,,",), (",,",), ("",)], "value string")
