@@ -2,10 +2,15 @@
 
 Texts meet in a bucket when one band of their MinHash signatures agrees; the
 number of bands and rows follows from the wanted recall at the threshold.
-Texts that share buckets, directly or through others, form a candidate group,
-and all pairs within a group are then checked on their full gram sets.  Large
-groups are split into blocks, so that a task holds two blocks at most; tasks
-return link counts and one edge per text, never the pairs themselves.
+Texts that share buckets, directly or through others, form a candidate group.
+A group that fits one task is checked there, all pairs on their full gram sets.
+In a large corpus chance meetings chain unlike texts into groups of any size;
+such a group is taken apart into its buckets again, so that only texts which
+share a band are compared and the work grows with the number of texts.  What is
+still too large, a group or a bucket of thousands of copies, is split into
+blocks, and a task holds two blocks at most.  Tasks return link counts and one
+edge per text, never the pairs themselves, and classes follow from checked
+links alone.
 
 Equal texts are joined before any of this and carried as one text, known by a
 64-bit hash.  Odd input: null and empty texts are equal texts.  A text of
@@ -19,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
@@ -36,6 +41,8 @@ MOST_HASHES = 128
 # A block of a candidate group holds about this many texts and bytes.
 BLOCK_TEXTS = 1500
 BLOCK_BYTES = 6 << 20
+# Meetings of texts are copied to all executors up to this many rows; a row may hold all bands of a text.
+COPIED_MEETINGS = 200_000
 # Gram columns compared at a time.
 _COLUMNS = 4096
 
@@ -82,7 +89,10 @@ def _sketch(bands: int, rows: int):
 
 
 def _links(threshold: float):
-    """Compare the texts of one block, or those of two blocks with each other, on their gram sets."""
+    """Compare the texts of one block, or those of two blocks with each other, on their gram sets.
+
+    Pairs that agree in one of their ``earlier`` bands are left to the bucket of that band.
+    """
 
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -116,6 +126,9 @@ def _links(threshold: float):
             common += has[ours] @ has[theirs].T
         union = size[ours][:, None] + size[theirs][None, :] - common
         linked = (common >= threshold * union - 1e-3) & (union > 0)
+        earlier = group["earlier"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        for band in earlier.T:
+            linked &= band[ours][:, None] != band[theirs][None, :]
         if alone:
             np.fill_diagonal(linked, False)
         links = np.zeros(len(node), dtype=np.int64)
@@ -139,6 +152,44 @@ def _links(threshold: float):
     return run
 
 
+def _blocks() -> Column:
+    """Number of blocks for the texts of a group, from their count and sizes."""
+    return F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_BYTES)).cast("int")
+
+
+def meetings(sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """Where each text of a candidate group is compared with others.
+
+    ``sketches`` has doc_id, text_id, size and bands; ``members`` text_id, first
+    (the doc_id whose row stands for the text), size and label (its group).
+    Returns text_id, first, label, bucket, blocks and earlier.  A group of one
+    block meets as a whole (bucket null), a larger one as a whole or in its
+    buckets, whichever copies fewer bytes.  ``earlier`` holds the text's bands
+    before that of the bucket.
+    """
+    copied = (F.sum("size") * _blocks()).alias("copied")
+    groups = stored(members.groupBy("label").agg(_blocks().alias("blocks"), copied), "groups")
+    large = members.join(groups.filter("blocks > 1"), "label").select(F.col("text_id").alias("node"), "first", "label")
+    large = stored(large, "large_groups")
+    same = (sketches.text_id == large.node) & sketches.doc_id.eqNullSafe(large["first"])
+    banded = sketches.join(copied_if_small(large), same).select(
+        "text_id", "first", "label", "size", "bands", F.posexplode("bands").alias("place", "bucket")
+    )
+    buckets = banded.groupBy("label", "bucket").agg(
+        _blocks().alias("blocks"), copied, (F.min("text_id") != F.max("text_id")).alias("shared")
+    )
+    buckets = stored(buckets.filter("shared"), "buckets")
+    apart = buckets.groupBy("label").agg(F.sum("copied").alias("in_buckets")).join(groups, "label")
+    apart = stored(apart.filter("in_buckets < copied").select("label"), "groups_apart")
+    whole = members.join(apart, "label", "left_anti").join(groups, "label").select(
+        "text_id", "first", "label", F.lit(None).cast("long").alias("bucket"), "blocks", F.array().cast("array<bigint>").alias("earlier")
+    )
+    split = banded.join(buckets.join(apart, "label").select("label", "bucket", "blocks"), ["label", "bucket"]).select(
+        "text_id", "first", "label", "bucket", "blocks", F.slice("bands", F.lit(1), F.col("place")).alias("earlier")
+    )
+    return whole.union(split)
+
+
 def near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """Class and link count of every document.
 
@@ -164,19 +215,15 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = R
     ends = F.explode(F.array_append("leads", F.col("text_id"))).alias("a")
     groups = components(leads.select(ends, F.array_min("leads").alias("b")).distinct())
     members = groups.join(distinct, groups.node == distinct.text_id).select("text_id", "first", "size", "label")
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_BYTES)).cast("int")
-    sized = members.groupBy("label").agg(blocks.alias("blocks"))
-    members = stored(
-        members.join(sized, "label").select(
-            "text_id", "first", "label", "blocks", F.pmod(F.xxhash64("text_id"), "blocks").cast("int").alias("block")
-        ),
-        "members",
+    met = stored(meetings(sketches, stored(members, "members")), "meetings")
+    found = texts.join(copied_if_small(met, COPIED_MEETINGS), "text_id").filter(F.col("doc_id").eqNullSafe(F.col("first")))
+    found = found.withColumn("block", F.pmod(F.xxhash64("text_id"), "blocks").cast("int"))
+    dealt = found.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "text_id", "text", "label", "bucket", "earlier", "block",
+        F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
     )
-    found = texts.join(copied_if_small(members), "text_id").filter(F.col("doc_id").eqNullSafe(F.col("first")))
-    dealt = found.select(
-        "text_id", "text", "label", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
-    ).select("text_id", "text", "label", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
-    checked = dealt.groupBy("label", "low", "high").applyInArrow(_links(threshold), "text_id bigint, links bigint, root bigint")
+    links = "text_id bigint, links bigint, root bigint"
+    checked = dealt.groupBy("label", "bucket", "low", "high").applyInArrow(_links(threshold), links)
     checked = stored(checked, "links")
     linked = components(checked.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
     counts = checked.groupBy("text_id").agg(F.sum("links").alias("links"))

@@ -53,10 +53,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 COPIED_ROWS = 1_000_000
 
 
-def copied_if_small(numbers: DataFrame) -> DataFrame:
+def copied_if_small(numbers: DataFrame, most: int = COPIED_ROWS) -> DataFrame:
     """Mark a written table of fixed-width columns for a broadcast join if its row count allows it.
 
     The other side, which carries the texts, then stays where it is.  A larger
     table is joined by a shuffle.
     """
-    return F.broadcast(numbers) if numbers.count() <= COPIED_ROWS else numbers
+    return F.broadcast(numbers) if numbers.count() <= most else numbers

@@ -92,6 +92,28 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in got} == {(0, 39)}
 
 
+def test_chains_of_unlike_texts_are_compared_in_their_buckets(spark, monkeypatch):
+    """Every text shares much with the next ones, so that bands chain all of them into one group."""
+    words = [f"w{k}" for k in range(3000)]
+    texts = [" ".join(words[k * 12 : k * 12 + 100]) for k in range(150)]
+    for k in range(0, 150, 5):
+        texts += [texts[k] + " more", "some " + texts[k]]
+    sets = [grams(t, 5) for t in texts]
+    near = [[len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets]
+    met = []
+    real = near_copies.meetings
+    monkeypatch.setattr(near_copies, "meetings", lambda *tables: met.append(real(*tables)) or met[-1])
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 12)
+    got = near_copies.near_copies(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r["doc_id"]: r["n_links"] for r in got} == {i: sum(row) - 1 for i, row in enumerate(near)}
+    rows = met[0].collect()
+    largest = Counter(r["label"] for r in {(r["text_id"], r["label"]): r for r in rows}.values()).most_common(1)[0]
+    assert largest[1] > 100
+    ours = [r for r in rows if r["label"] == largest[0]]
+    assert all(r["bucket"] is not None for r in ours)
+    assert sum(r["blocks"] for r in ours) < largest[1] * -(-largest[1] // 12)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(90, 91), (91, 91)], "a long, b long")
     labels = {r["node"]: r["label"] for r in components(edges).collect()}
