@@ -5,8 +5,9 @@ with numbers, units after a number, and names replaced by one placeholder per
 kind.  Since capitals may be lost or added in a copy, the words are also read
 without placeholders for names, and without any.  Of each reading of an item
 some five-word windows are picked, so that any 13 words in a row hold one, and
-so does every shorter item.  A hash join with all windows of the documents
-names candidates.  Each candidate pair is then compared word by word.  It is
+so does every shorter item.  Those that the fewest items hold are preferred, so
+that a phrase of many items ("which of the following") pairs no text with all
+of them.  A hash join with all windows of the documents names candidates.  Each candidate pair is then compared word by word.  It is
 a leak if at least 13 words in a row (or the whole item) are the same, whatever
 they are.  It is also one if as many template words in a row agree, at least
 half of them plain words, and the slots are consistent: wherever the item
@@ -25,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.tables import copied_if_small, read, read_documents, stored
@@ -116,33 +117,36 @@ class Templates:
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of every nine windows in a row, that with the smallest code; of an item shorter than a run, the smallest of all."""
-    span = RUN - GRAM + 1
+    """All windows of the items by reading and place; those that are not searched for have a null code."""
     templates = Templates()
     for batch in batches:
-        for row, after, data, bounds in slices(batch.column(1)):
+        for row, _, data, bounds in slices(batch.column(1)):
             words, kind, wide = templates.read(data, bounds)
-            for gram in templates.windows(words, kind, wide):
-                if not len(gram):
-                    continue
-                low, reach = gram, 1
-                while reach < span and len(low) > 1:
-                    step = min(reach, span - reach, len(low) - 1)
-                    low = np.minimum(low[step:], low[:-step])
-                    reach += step
-                # A window is taken if it is the smallest of some nine around it.
-                back = np.zeros(len(gram), dtype=np.uint64)
-                for shift in range(min(span, len(gram))):
-                    part = back[shift : shift + len(low)]
-                    np.maximum(part, low[: len(part)], out=part)
-                of = words.text_of_word()[: len(gram)]
-                least = np.full(len(words.first) - 1, _NOTHING)
-                np.minimum.at(least, of, gram)
-                short = words.counts()[of] < RUN
-                take = np.flatnonzero((gram != _NOTHING) & (np.where(short, least[of], back) == gram))
-                text = words.text_of_word()[take] + row
-                ids = batch.column(0).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(gram[take].view(np.int64))], names=["id", "gram"])
+            at = np.flatnonzero(inside_text(words, GRAM))
+            of = words.text_of_word()[at]
+            ids = [batch.column(i).take(pa.array(of + row)) for i in (0, 2)]
+            place = pa.array(at - words.first[of])
+            for reading, gram in enumerate(templates.windows(words, kind, wide)):
+                code = pa.array(gram[at].view(np.int64), mask=gram[at] == _NOTHING)
+                columns = [*ids, pa.array(np.full(len(at), reading)), place, code]
+                yield pa.RecordBatch.from_arrays(columns, names=["item_id", "text_id", "reading", "place", "gram"])
+
+
+def _searched_windows(items: DataFrame) -> DataFrame:
+    """Of every nine windows in a row, that which the fewest items hold; of a shorter item, that of all."""
+    span = RUN - GRAM + 1
+    shape = "item_id bigint, text_id bigint, reading bigint, place bigint, gram bigint"
+    grams = stored(items.withColumn("text_id", F.xxhash64("text")).mapInArrow(_item_windows, shape), "item_windows")
+    held = grams.filter("gram is not null").groupBy("gram").agg(F.count("*").alias("held"))
+    text = Window.partitionBy("item_id", "text_id", "reading")
+    rarest = F.min(F.when(F.col("gram").isNotNull(), F.struct("held", "gram")))
+    runs = grams.join(held, "gram", "left").select(
+        "item_id",
+        "place",
+        F.count("*").over(text).alias("windows"),
+        rarest.over(text.orderBy("place").rowsBetween(0, span - 1))["gram"].alias("gram"),
+    )
+    return runs.filter(f"gram is not null and (place = 0 or place <= windows - {span})").select("item_id", "gram").distinct()
 
 
 def _marks(grams: DataFrame) -> np.ndarray:
@@ -169,7 +173,7 @@ def _document_windows(marks: np.ndarray):
                     end = (gram & np.uint64((1 << _MARK_BITS) - 1)).astype(np.int64)
                     take = np.flatnonzero((marks[end >> 3] >> (end & 7).astype(np.uint8) & 1).astype(bool) & (gram != _NOTHING))
                     ids = batch.column(0).take(pa.array(of[take]))
-                    yield pa.RecordBatch.from_arrays([ids, pa.array(gram[take].view(np.int64))], names=["id", "gram"])
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(gram[take].view(np.int64))], names=["doc_id", "gram"])
 
     return run
 
@@ -276,6 +280,13 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=names)
 
 
+def candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of doc_id and item_id that share a searched window; no leak is outside of them."""
+    wanted = stored(_searched_windows(items), "searched_windows")
+    ours = docs.mapInArrow(_document_windows(_marks(wanted)), "doc_id bigint, gram bigint")
+    return ours.join(wanted, "gram").select("doc_id", "item_id").distinct()
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item.
 
@@ -285,11 +296,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     items = stored(items.select("item_id", "text").filter("item_id is not null and text is not null").distinct(), "items")
-    shape = "id bigint, gram bigint"
-    wanted = stored(items.mapInArrow(_item_windows, shape).distinct().withColumnRenamed("id", "item_id"), "item_windows")
-    ours = docs.mapInArrow(_document_windows(_marks(wanted)), shape)
-    pairs = ours.join(wanted, "gram").select(F.col("id").alias("doc_id"), "item_id").distinct()
-    sides = pairs.join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    sides = candidates(docs, items).join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
     sides = stored(sides, "candidates")
     shape = "doc_id bigint, item_id bigint, n_words bigint, n_changed bigint"
     found = docs.join(sides, "doc_id").select("doc_id", "text", "items").mapInArrow(_compared, shape)

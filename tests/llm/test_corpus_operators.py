@@ -208,6 +208,19 @@ def test_same_words_leak_whatever_they_are(spark):
     assert found == {(0, 0): (16, 0), (1, 1): (16, 0)}
 
 
+def test_a_phrase_of_all_items_pairs_no_text_with_all_of_them(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    phrase = "which of the following is the best answer"
+    items = [f"{text(12)} {phrase} {text(12)}" for _ in range(300)]
+    docs = [f"{text(30)} {phrase} {text(30)}" for _ in range(100)]
+    docs[::10] = [f"{text(9)} {item} {text(9)}" for item in items[:10]]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    pairs = leaks.candidates(documents(spark, [(i, t, "a") for i, t in enumerate(docs)]).select("doc_id", "text"), table)
+    assert {tuple(r) for r in pairs.collect()} == {(10 * i, i) for i in range(10)}
+    assert {key[:2] for key in leaked(spark, docs, items)} == {(10 * i, i) for i in range(10)}
+
+
 def test_leaks_are_found_in_other_case(spark):
     item = "When Alice meets Robert near Lake Como they share 12 plums with Maria and Peter before Alice leaves"
     found = leaked(spark, [item.lower(), item.upper(), item.lower().replace("12", "30")], [item])
