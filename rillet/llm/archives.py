@@ -125,7 +125,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     shared = keyed.groupBy("digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).filter("n > 1").select("digest", "keeper")
     shared = copied_if_small(stored(shared, "equal_pages"))
     refers_to = F.when(F.col("page_id").eqNullSafe(F.col("keeper")), None).otherwise(F.col("keeper")).alias("refers_to")
-    typed = pages.select("page_id", "url", "html", digest.alias("digest")).join(shared, "digest", "left")
+    # A small payload is never referred to; its page's own id as the key, which no digest equals, spreads such pages.
+    key = F.when(size >= LEAST_REVISIT, digest).otherwise(F.coalesce(F.col("page_id").cast("string"), digest))
+    typed = pages.select("page_id", "url", "html", key.alias("digest")).join(shared, "digest", "left")
     return stored(typed.select("page_id", "url", "html", refers_to).mapInArrow(_write(folder, date), "archive string, records bigint"), "archives")
 
 
