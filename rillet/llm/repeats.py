@@ -10,7 +10,10 @@ of words belongs to the block of its smallest five-word gram, so equal windows
 always meet in one block and neighbouring windows travel as one row.  Windows
 that repeat within a batch of documents are settled before the shuffle, so a
 passage that stands in a third of all documents reaches its block once per
-batch.  A passage put together from several earlier places is cut as far as
+batch.  A frequent phrase with ever other text around it would still fill one
+block.  Such grams are estimated from a sample of the documents, and their
+windows are spread over several blocks by the window's own code.  The sample
+decides where windows meet and never whether they do.  A passage put together from several earlier places is cut as far as
 its windows each stand at one of them.
 
 Odd input: a null or empty text has no words and no factor; texts under
@@ -39,6 +42,12 @@ GRAM = 5
 # Bytes of a window's code that travel beside the code of its gram.
 _CODE_BYTES = 6
 
+# A block should hold no more windows than this, so that one task can keep its different ones in memory.
+BLOCK_WINDOWS = 1_000_000
+# Share of the documents from which the sizes of blocks are estimated, and how many grams are split at most.
+SAMPLED = 0.01
+SPLIT_GRAMS = 200_000
+
 _NO_ID = np.iinfo(np.int64).min
 _PIECE = "block bigint, doc bigint, start int, found int, codes binary"
 _FACTOR = "doc bigint, start int, length int, source_doc bigint, source_start int"
@@ -97,8 +106,17 @@ def _emit(block, doc, start, code, found) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(columns, names=["block", "doc", "start", "found", "codes"])
 
 
-def _index_entries(window: int):
-    """Windows of each batch of documents, those that repeat in a slice already settled."""
+def _index_entries(window: int, grams: np.ndarray, parts: np.ndarray):
+    """Windows of each batch of documents, those that repeat in a slice already settled.
+
+    The windows of ``grams`` (sorted) are spread over as many blocks as ``parts`` says.
+    """
+
+    def spread(block: np.ndarray, code: np.ndarray) -> np.ndarray:
+        if not len(grams):
+            return block
+        at = np.minimum(np.searchsorted(grams, block), len(grams) - 1)
+        return np.where(grams[at] == block, mix(block ^ mix(code % parts[at])), block)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -109,6 +127,7 @@ def _index_entries(window: int):
                 if got is None:
                     continue
                 code, block, doc, start = got
+                block = spread(block, code)
                 order = np.lexsort((start, doc)) if (np.diff(ids[row:after]) < 0).any() else slice(None)
                 code, block, doc, start = code[order], block[order], doc[order], start[order]
                 _, first, same = np.unique(code, return_index=True, return_inverse=True)
@@ -199,15 +218,33 @@ def _factors(window: int):
     return run
 
 
-def repeated_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def crowded_grams(docs: DataFrame, window: int, most: int, sampled: float) -> tuple[np.ndarray, np.ndarray]:
+    """Grams that more than ``most`` windows belong to, as estimated from a share of ``docs``, and blocks for each."""
+    none = np.zeros(0, np.uint64)
+    pieces = docs.sample(sampled, seed=1).mapInArrow(_index_entries(window, none, none), _PIECE).where("found = 0")
+    windows = F.sum(F.octet_length("codes")) / (_CODE_BYTES * sampled)
+    sizes = pieces.groupBy("block").agg(windows.alias("n")).where(F.col("n") > most)
+    rows = sizes.orderBy(F.desc("n"), "block").limit(SPLIT_GRAMS).collect()
+    grams = np.array([r["block"] for r in rows], dtype=np.int64).view(np.uint64)
+    parts = np.array([-(-r["n"] // most) for r in rows]).astype(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], parts[order]
+
+
+def indexed_windows(docs: DataFrame, window: int, most: int = BLOCK_WINDOWS, sampled: float = SAMPLED) -> DataFrame:
+    """Runs of neighbouring windows with the block of the index that each run belongs to."""
+    texts = docs.select("doc_id", "text")
+    return texts.mapInArrow(_index_entries(window, *crowded_grams(texts, window, most, sampled)), _PIECE)
+
+
+def repeated_factors(docs: DataFrame, window: int = WINDOW, most: int = BLOCK_WINDOWS, sampled: float = SAMPLED) -> DataFrame:
     """Factors of at least ``window`` words that each document shares with earlier text.
 
     Columns: doc, start (word position), length (words), source_doc and
     source_start (an earlier place; -1 where it lies in the same batch).
     ``docs`` has doc_id and text.
     """
-    entries = docs.select("doc_id", "text").mapInArrow(_index_entries(window), _PIECE)
-    blocks = entries.repartition("block").sortWithinPartitions("block", "doc", "start")
+    blocks = indexed_windows(docs, window, most, sampled).repartition("block").sortWithinPartitions("block", "doc", "start")
     return blocks.mapInArrow(_factors(window), _FACTOR)
 
 
@@ -243,14 +280,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "kept"])
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, most: int = BLOCK_WINDOWS, sampled: float = SAMPLED) -> DataFrame:
     """Each document with its repeated passages cut.
 
     Columns: doc_id, n_words, n_removed, kept (the remaining words joined by
     one space).  One row per row of ``docs``.
     """
     spans = (
-        repeated_factors(docs, window)
+        repeated_factors(docs, window, most, sampled)
         .groupBy("doc")
         .agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     )

@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.llm import archives, leaks, mixing, near_copies, personal_data, quality, repeats, sharding, toxicity, url_lists
 from rillet.llm.components import components
@@ -48,7 +49,8 @@ def grams(text, n):
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
 
-def test_repeated_passages_match_a_plain_search(spark, corpus):
+@pytest.mark.parametrize("blocks", [{}, {"most": 20, "sampled": 1.0}])
+def test_repeated_passages_match_a_plain_search(spark, corpus, blocks):
     seen, want = {}, {}
     for i, text, _ in corpus:
         words = WORDS.findall(text or "")
@@ -57,10 +59,27 @@ def test_repeated_passages_match_a_plain_search(spark, corpus):
             if seen.setdefault(tuple(words[k : k + 20]), (i, k)) != (i, k):
                 gone[k : k + 20] = [True] * 20
         want[i] = (len(words), sum(gone), " ".join(w for w, g in zip(words, gone) if not g))
-    got = repeats.without_repeats(documents(spark, corpus).repartition(5)).collect()
+    got = repeats.without_repeats(documents(spark, corpus).repartition(5), **blocks).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in got} == want
 
 
+def test_a_frequent_phrase_is_spread_over_blocks(spark):
+    # All texts hold one phrase, each with other words around it.
+    rng = random.Random(2)
+    other = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    phrase = "the same fourteen words of greeting stand in every single text of this corpus"
+    rows = [(i, f"{other(10)} {phrase} {other(11)}", "a") for i in range(3000)]
+
+    def largest(most):
+        index = repeats.indexed_windows(documents(spark, rows), 20, most, 1.0).where("found = 0")
+        sizes = [r["n"] for r in index.groupBy("block").agg((F.sum(F.octet_length("codes")) / 6).alias("n")).collect()]
+        assert sum(sizes) == 3000 * 16
+        return max(sizes)
+
+    assert largest(10**9) > 2000
+    assert largest(100) < 200
+
+
 def test_near_copies_match_all_pairs(spark, corpus):
     texts = {i: text or "" for i, text, _ in corpus}
     sets = {i: grams(t, 5) for i, t in texts.items()}
