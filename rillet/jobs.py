@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from rillet.plans import activity, feeds, hooks, ingest, inputs, pauses, product_file, products, quality, recovery, visits, words
 from rillet.streaming.activity import exact_activity_stream, progress_activity_stream
-from rillet.streaming.feeds import exact_interval_stream, watermark_interval_stream
+from rillet.streaming.feeds import exact_interval_stream, unanswered_stream, watermark_interval_stream
 from rillet.streaming.products import enrich_changing_stream, enrich_expiring_stream, publish_renames_stream, upsert_products_stream
 from rillet.streaming.text_folder import text_folder_stream
 from rillet.streaming.words import wordcount_stream
@@ -97,6 +97,7 @@ STREAMS = {
     "text_folder": text_folder_stream,
     "interval_match": exact_interval_stream,
     "interval_match_watermark": watermark_interval_stream,
+    "unanswered_events": unanswered_stream,
     "product_renames": publish_renames_stream,
     "enrich_changing": enrich_changing_stream,
     "enrich_expiring": enrich_expiring_stream,

@@ -14,7 +14,7 @@ the joint arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.format import pair_line
@@ -76,6 +76,12 @@ def unmatched_left(left: DataFrame, right: DataFrame, lower_ms: int = LOWER_MS,
     return left.join(alone, ["key", "ts"], "left_semi").select("seq", "key", "ts")
 
 
+def wait_is_over(max_left: Column, max_right: Column, reach_ms: int = UPPER_MS, disorder_ms: int = DISORDER_MS) -> Column:
+    """Whether no partner up to ``reach_ms`` after a record's ``ts`` can be kept any more, given both feeds' largest times."""
+    low = shifted(F.least(max_left, max_right).cast("long"), -(disorder_ms + 1))
+    return max_left.isNotNull() & max_right.isNotNull() & (shifted(F.col("ts"), reach_ms) < low)
+
+
 def match_rate(left: DataFrame, right: DataFrame, lower_ms: int = LOWER_MS, upper_ms: int = UPPER_MS) -> DataFrame:
     """Per key of left records: how many there are, how many have a partner, and the number of pairs."""
     res = partner_counts(left, right, "key", "ts", lower_ms, upper_ms).groupBy("key").agg(

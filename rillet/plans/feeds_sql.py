@@ -31,6 +31,12 @@ SELECT a.seq AS left_seq, b.seq AS right_seq,
 FROM judged a JOIN judged b ON a.side = 'left' AND b.side = 'right' AND a.key = b.key
   AND b.ts BETWEEN a.ts - 2000 AND a.ts + 3000
 WHERE NOT a.dropped AND NOT b.dropped"""
+UNANSWERED_EVENTS_SQL = _PAIRS + """
+SELECT a.seq, a.key, a.ts FROM judged a
+WHERE a.side = 'left' AND NOT a.dropped
+  AND a.ts + 3000 < (SELECT min(m) - 60001 FROM (SELECT max(ts) AS m FROM valid_feeds GROUP BY side) HAVING count(*) = 2)
+  AND NOT EXISTS (SELECT 1 FROM judged b WHERE b.side = 'right' AND NOT b.dropped AND b.key = a.key
+                  AND b.ts BETWEEN a.ts - 2000 AND a.ts + 3000)"""
 FEED_LATE_COUNTS_SQL = _PAIRS + """
 SELECT side, hour, rows, coalesce(valid, 0) AS valid, coalesce(dropped, 0) AS dropped FROM (
   SELECT side, date_trunc('hour', arrival) AS hour, count(*) AS rows FROM (

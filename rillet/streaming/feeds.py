@@ -10,20 +10,44 @@ feeds have passed ``t``, no kept record can be older than ``t - disorder``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rillet.functions.format import pair_line
 from rillet.plans import feeds as J
 from rillet.plans.ingest import parse_feed
 from rillet.sources.tables import LINE_SCHEMA, read_stream
-from rillet.streaming.sinks import BATCH, read_batches, write_batch
-from rillet.streaming.state import carried_max, carried_rows, save_max
+from rillet.streaming.sinks import BATCH, read_batches, read_batches_or_empty, write_batch
+from rillet.streaming.state import carried_max, carried_rows, carried_table, save_max
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _valid_records(lines: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Typed records of both feeds; invalid lines go to the quarantine of this batch."""
+    left, right = (parse_feed(lines.where(F.col("side") == s).drop("side"), s, f"feed_{s}") for s in ("left", "right"))
+    write_batch(left.rejected.unionByName(right.rejected), f"{out}/quarantine", batch_id)
+    return left.valid.unionByName(right.valid)
+
+
+def _times_of_sides() -> dict[str, Column]:
+    return {f"max_{side}": F.when(F.col("side") == side, F.col("ts")) for side in ("left", "right")}
+
+
+def _kept(valid: DataFrame, disorder_ms: int, prior: dict[str, int | None]) -> DataFrame:
+    """Records that are not too late, given the largest event times of earlier batches."""
+    judged = J.with_lateness(valid, disorder_ms, prior_left=prior["max_left"], prior_right=prior["max_right"])
+    return judged.where(~F.col("dropped")).select("side", "seq", "key", "ts")
+
+
+def _both_feeds(spark: SparkSession, left_source: str, right_source: str, max_files_per_trigger: int | None) -> DataFrame:
+    sides = {"left": left_source, "right": right_source}
+    left, right = (read_stream(spark, p, LINE_SCHEMA, max_files_per_trigger).withColumn("side", F.lit(s)) for s, p in sides.items())
+    return left.unionByName(right)
+
+
 class ExactIntervalBatch:
     """``foreachBatch`` function of the exact interval-match stream.
 
@@ -69,15 +93,9 @@ class ExactIntervalBatch:
         spark = lines.sparkSession
         lines = lines.persist()
         try:
-            left = parse_feed(lines.where(F.col("side") == "left").drop("side"), "left", "feed_left")
-            right = parse_feed(lines.where(F.col("side") == "right").drop("side"), "right", "feed_right")
-            write_batch(left.rejected.unionByName(right.rejected), f"{self.out}/quarantine", batch_id)
-            valid = left.valid.unionByName(right.valid)
+            valid = _valid_records(lines, self.out, batch_id)
             prior = carried_max(spark, f"{self.out}/state", batch_id, ["max_left", "max_right"])
-            judged = J.with_lateness(
-                valid, self.disorder_ms, prior_left=prior["max_left"], prior_right=prior["max_right"]
-            )
-            kept = judged.where(~F.col("dropped")).select("side", "seq", "key", "ts").persist()
+            kept = _kept(valid, self.disorder_ms, prior).persist()
             floor_l, floor_r = self._floors(prior["max_left"], prior["max_right"])
             new_l, new_r = kept.where(F.col("side") == "left"), kept.where(F.col("side") == "right")
             buffered = self._buffered(spark, batch_id)
@@ -97,16 +115,7 @@ class ExactIntervalBatch:
                 .text(f"{self.out}/lines")
             )
             write_batch(kept, f"{self.out}/buffer", batch_id)
-            save_max(
-                valid,
-                f"{self.out}/state",
-                batch_id,
-                {
-                    "max_left": F.when(F.col("side") == "left", F.col("ts")),
-                    "max_right": F.when(F.col("side") == "right", F.col("ts")),
-                },
-                prior,
-            )
+            save_max(valid, f"{self.out}/state", batch_id, _times_of_sides(), prior)
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 self._compact(spark, batch_id, carried_max(spark, f"{self.out}/state", batch_id + 1, ["max_left", "max_right"]))
             kept.unpersist()
@@ -128,10 +137,8 @@ def exact_interval_stream(
 
     ``rule`` may set ``lower_ms``, ``upper_ms``, ``disorder_ms`` and ``compact_every``.
     """
-    left = read_stream(spark, left_source, LINE_SCHEMA, max_files_per_trigger).withColumn("side", F.lit("left"))
-    right = read_stream(spark, right_source, LINE_SCHEMA, max_files_per_trigger).withColumn("side", F.lit("right"))
     return (
-        left.unionByName(right)
+        _both_feeds(spark, left_source, right_source, max_files_per_trigger)
         .writeStream.foreachBatch(ExactIntervalBatch(out_dir, **rule))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
@@ -143,6 +150,71 @@ def read_interval_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir.rstrip('/')}/pairs").select("left_seq", "right_seq", "value")
 
 
+class UnansweredBatch:
+    """``foreachBatch`` function that reports left events whose right partner did not come in time.
+
+    Each batch hands on the events that can still matter: left events without
+    a partner whose wait is not over, and right events that a left event yet
+    to come could pair with.  Everything older is given up, so the state is as
+    small as the recent input.
+    """
+
+    def __init__(self, out_dir: str, lower_ms=J.LOWER_MS, upper_ms=J.UPPER_MS, disorder_ms=J.DISORDER_MS):
+        self.out = out_dir.rstrip("/")
+        self.lower_ms, self.upper_ms, self.disorder_ms = lower_ms, upper_ms, disorder_ms
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        lines = lines.persist()
+        try:
+            valid = _valid_records(lines, self.out, batch_id)
+            prior = carried_max(spark, f"{self.out}/state", batch_id, ["max_left", "max_right"])
+            save_max(valid, f"{self.out}/state", batch_id, _times_of_sides(), prior)
+            reached = carried_max(spark, f"{self.out}/state", batch_id + 1, ["max_left", "max_right"])
+            waiting = carried_table(spark, f"{self.out}/waiting", batch_id, "side string, seq long, key string, ts long")
+            known = _kept(valid, self.disorder_ms, prior).unionByName(waiting).persist()
+            left, right = (known.where(F.col("side") == side) for side in ("left", "right"))
+            alone = J.unmatched_left(left, right, self.lower_ms, self.upper_ms).persist()
+            over = J.wait_is_over(F.lit(reached["max_left"]), F.lit(reached["max_right"]), self.upper_ms, self.disorder_ms)
+            write_batch(alone.where(over), f"{self.out}/unanswered", batch_id)
+            # A right event is of use to left events up to -lower_ms after it.
+            useless = J.wait_is_over(F.lit(reached["max_left"]), F.lit(reached["max_right"]), -self.lower_ms, self.disorder_ms)
+            still = alone.where(~over).withColumn("side", F.lit("left")).unionByName(right.where(~useless))
+            write_batch(still, f"{self.out}/waiting", batch_id)
+            alone.unpersist()
+            known.unpersist()
+        finally:
+            lines.unpersist()
+
+
+def unanswered_stream(
+    spark: SparkSession,
+    left_source: str,
+    right_source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    **rule,
+) -> StreamingQuery:
+    """Start the report of unanswered left events over two folders of raw feed line files.
+
+    ``rule`` may set ``lower_ms``, ``upper_ms`` and ``disorder_ms``.  An event is
+    reported once, when no partner can come any more.
+    """
+    return (
+        _both_feeds(spark, left_source, right_source, max_files_per_trigger)
+        .writeStream.foreachBatch(UnansweredBatch(out_dir, **rule))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
+def read_unanswered(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches_or_empty(spark, f"{out_dir.rstrip('/')}/unanswered", StructType.fromDDL("seq long, key string, ts long"))
+
+
 def watermark_interval_stream(
     spark: SparkSession,
     left_source: str,

@@ -160,6 +160,16 @@ def publish_renames(spark: SparkSession, root: str, chunks: int | None = None) -
     return SP.read_renames(spark, f"{base}/out")
 
 
+def unanswered_events(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
+    """Left feed events whose right partner did not come in time."""
+    prepare(spark)
+    base = work_dir(spark, "unanswered-events")
+    replay = OrderedReplay({name: read_table(spark, root, name) for name in ("feed_left", "feed_right")}, "seq", f"{base}/input", chunks)
+    sources = replay.path("feed_left"), replay.path("feed_right")
+    run_chunks(replay, lambda: SF.unanswered_stream(spark, *sources, f"{base}/out", f"{base}/checkpoint"))
+    return SF.read_unanswered(spark, f"{base}/out")
+
+
 def interval_match_watermark(spark: SparkSession, root: str, chunks: int | None = None) -> DataFrame:
     """Pairs of both feeds by Spark's own stream join, whose state is given up behind the watermark."""
     prepare(spark)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillet.streaming.sinks import BATCH, read_batches, write_batch
+from rillet.streaming.sinks import BATCH, exists, read_batches, write_batch
 
 
 def carried_max(spark: SparkSession, folder: str, batch_id: int, columns: list[str]) -> dict[str, int | None]:
@@ -30,6 +30,12 @@ def save_max(df: DataFrame, folder: str, batch_id: int, columns: dict[str, objec
     write_batch(df.agg(*so_far), folder, batch_id)
 
 
+def carried_table(spark: SparkSession, folder: str, batch_id: int, schema: str | StructType) -> DataFrame:
+    """The rows that the batch before ``batch_id`` handed on in ``folder``; none if it had none."""
+    path = f"{folder}/{BATCH}={batch_id - 1}"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def carried_rows(spark: SparkSession, log: str, snapshots: str, before: int, schema: str) -> DataFrame:
     """Rows kept by batches before ``before``: the latest snapshot and what the batches after it added to the log.
 

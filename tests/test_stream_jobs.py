@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.functions.hooks import flat_map_with_resource
-from rillet.plans import feeds
+from rillet.plans import feeds, feeds_sql
 from rillet.plans.ingest import product_updates
 from rillet.sources.tables import TOPIC_SCHEMA, read_table
 from rillet.streaming import feeds as stream_feeds
 from rillet.streaming import runs, visits
 from rillet.streaming.replay import OrderedReplay, run_available
+from tests.compare import assert_same, duck
 from tests.conftest import data_dir
+from tests.helpers import lines
 
 ROOT = str(data_dir() / "sf0.001")
 
@@ -90,3 +93,30 @@ def test_unused_names_are_forgotten(spark):
     for result in (products.enrich_expiring_orders(spark, ROOT, idle_s * 1000), runs.enrich_expiring(spark, ROOT, chunks=4, idle_ms=idle_s * 1000, compact_every=2)):
         rows = result.collect()
         assert len(rows) == len(want) and {r.seq: r.pname for r in rows} == want
+
+
+@pytest.mark.parametrize("chunks", [1, 5])
+def test_unanswered_events_match_sql_whatever_the_batches(spark, chunks):
+    for tables in ("sf0.001", "odd"):
+        root = data_dir() / tables
+        assert assert_same(runs.unanswered_events(spark, str(root), chunks=chunks), duck(root), feeds_sql.UNANSWERED_EVENTS_SQL) > 0
+
+
+def test_events_are_unanswered_only_when_no_partner_can_come(spark, scratch):
+    # Made-up events, seconds of event time.  "late" is answered by a record 50 s behind, "open" still waits at the end.
+    steps = [
+        ([(1, "gone", 100), (2, "late", 110)], [(3, "x", 100)]),
+        ([(4, "y", 160)], [(5, "x", 160), (6, "late", 112)]),
+        ([(7, "z", 300), (8, "open", 290)], [(9, "x", 300)]),
+        ([], []),
+    ]
+    seen = []
+    for n, sides in enumerate(steps):
+        for side, events in zip(("left", "right"), sides):
+            rows = [(s, s, f"{k},{t * 1000}") for s, k, t in events] + [(1000 + n, 1000, ",,")]
+            lines(spark, rows).coalesce(1).write.parquet(f"{scratch}/{side}/{n}")
+        run_available(lambda: stream_feeds.unanswered_stream(spark, f"{scratch}/left/*", f"{scratch}/right/*", f"{scratch}/out", f"{scratch}/chk"))
+        seen.append(sorted(r.key for r in stream_feeds.read_unanswered(spark, f"{scratch}/out").collect()))
+    assert seen == [[], [], ["gone", "y"], ["gone", "y"]]
+    waiting = spark.read.parquet(f"{scratch}/out/waiting").where("batch_id = 3")
+    assert sorted((r.side, r.key) for r in waiting.collect()) == [("left", "open"), ("left", "z"), ("right", "x")]
