@@ -10,6 +10,12 @@ Of pages with an equal payload one keeps it, and the others become short
 revisit records that refer to it.  The reader checks each record's version,
 lengths and payload digest, and fails on a damaged archive.
 
+Archives of other writers are read too: without a dictionary, with records of
+any type, and with records that state no payload length or digest.  Their
+``page_id`` is null.  The payload of a record that is no HTTP message is its whole
+block.  A payload cut short by the crawler or stored in transfer coding cannot be
+held against the length and digest of the page, so these are not checked for it.
+
 Odd input: a null html is an empty payload, and a null url or page id is left
 out of the header.  Of rows that share the largest page id of an equal
 payload, all are responses.  Control characters in a url are percent-encoded.
@@ -47,6 +53,11 @@ _ZSTD_FRAME = 0xFD2FB528
 _READ_BYTES = 1 << 20
 
 
+def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address; Hadoop's names for S3 mean the same store."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def _record(page: dict, date: str) -> bytes:
     """One WARC record with an HTTP head; a revisit has the head alone."""
     payload = (page["html"] or "").encode()
@@ -91,7 +102,7 @@ def _write(folder: str, date: str):
                 break
         if not first:
             return None
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         store.create_dir(root, recursive=True)
         name, count = f"{uuid.uuid4().hex}.warc.zst", 0
         words = _trained(first)
@@ -133,16 +144,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 def _frames(stream: pa.NativeFile) -> Iterator[bytes]:
     """The decoded records of an archive, one at a time."""
-    magic, size = struct.unpack("<II", stream.read(8))
-    if magic != _DICTIONARY_FRAME:
-        raise ValueError("the archive does not begin with a dictionary frame")
-    body = stream.read(size)
-    if len(body) != size:
-        raise ValueError("the dictionary is cut off")
+    rest, body = stream.read(8), b""
+    if rest[:4] == struct.pack("<I", _DICTIONARY_FRAME):
+        size = int.from_bytes(rest[4:], "little")
+        body, rest = stream.read(size), b""
+        if len(body) != size:
+            raise ValueError("the dictionary is cut off")
     if body[:4] == struct.pack("<I", _ZSTD_FRAME):
         body = zstandard.ZstdDecompressor().decompressobj().decompress(body)
     unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(body)) if body else zstandard.ZstdDecompressor()
-    rest = b""
     while rest or (rest := stream.read(_READ_BYTES)):
         frame, parts = unpack.decompressobj(), []
         while not frame.eof:
@@ -154,10 +164,18 @@ def _frames(stream: pa.NativeFile) -> Iterator[bytes]:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = head.decode().split("\r\n")[1:]
+    lines = head.decode(errors="replace").split("\r\n")[1:]
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
+def _sha1(label: str) -> str | None:
+    """The hexadecimal form of a labelled SHA-1 digest, which archives state in base 32 or 16; None for others."""
+    kind, _, value = label.partition(":")
+    if kind.lower().replace("-", "") != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def parse_record(record: bytes) -> dict:
     """Check a record and return its fields and payload."""
     head, gap, rest = record.partition(b"\r\n\r\n")
@@ -167,16 +185,23 @@ def parse_record(record: bytes) -> dict:
     size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise ValueError(f"a block of {len(rest) - 4} bytes where the header says {size}")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    length = int(_fields(http)["content-length"])
-    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    kind = fields["warc-type"]
-    if kind == "response" and (len(payload) != length or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError("the payload does not match its length and digest")
+    kind, payload, http = fields["warc-type"], rest[:size], {}
+    if fields.get("content-type", "").startswith("application/http"):
+        start, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(start)
+    stated, digest = http.get("content-length"), _sha1(fields.get("warc-payload-digest", ""))
+    if kind == "revisit":
+        length = int(stated) if stated else None
+    else:
+        length, found = len(payload), hashlib.sha1(payload).hexdigest()
+        whole = "warc-truncated" not in fields and "transfer-encoding" not in http
+        if whole and (int(stated or length) != length or (digest or found) != found):
+            raise ValueError("the payload does not match its length and digest")
+        digest = found
     number = lambda name: int(fields[name]) if name in fields else None
     return {
         "page_id": number("page-id"), "url": fields.get("warc-target-uri"), "record_type": kind, "payload_bytes": length,
-        "payload_digest": digest, "refers_to": number("refers-to-page-id"), "payload": payload if kind == "response" else None,
+        "payload_digest": digest, "refers_to": number("refers-to-page-id"), "payload": None if kind == "revisit" else payload,
     }
 
 
@@ -192,7 +217,7 @@ def _read(with_payload: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, file = fs.FileSystem.from_uri(path)
+                store, file = _store(path)
                 rows, size = [], 0
                 with store.open_input_stream(file, compression=None) as stream:
                     for record in _frames(stream):

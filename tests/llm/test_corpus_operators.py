@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from rillet.llm import archives, leaks, mixing, near_copies, personal_data, quality, repeats, sharding, toxicity, url_lists
@@ -280,6 +281,34 @@ def test_archives_give_back_every_page(spark, scratch):
         archives.read_archives(spark.createDataFrame([(f"file://{scratch}/cut.warc.zst",)], "archive string")).collect()
 
 
+def test_archives_of_other_writers_are_read(spark, scratch):
+    # Made-up records, as crawlers write them.
+    sha1 = lambda x: hashlib.sha1(x).hexdigest()
+    http = "application/http; msgtype="
+    records = [
+        ("warcinfo", "application/warc-fields", [], b"software: made up\r\n", b"software: made up\r\n"),
+        ("request", http + "request", [], b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", b""),
+        ("response", http + "response", ["WARC-Payload-Digest: sha1:" + sha1(b"body")], b"HTTP/1.1 200 OK\r\nX: \xe9\r\n\r\nbody", b"body"),
+        ("response", http + "response", ["WARC-Truncated: length"], b"HTTP/1.1 200 OK\r\nContent-Length: 900\r\n\r\nbo", b"bo"),
+        ("response", http + "response", ["WARC-Payload-Digest: md5:abc"], b"HTTP/1.1 204 No Content\r\n\r\n", b""),
+        ("metadata", "text/plain", [], b"", b""),
+        ("revisit", http + "response", [], b"HTTP/1.1 304 Not Modified\r\n\r\n", None),
+    ]
+    packer = zstandard.ZstdCompressor()
+    frames = []
+    for kind, content, more, block, _ in records:
+        head = [f"WARC/1.0\r\nWARC-Type: {kind}", f"Content-Type: {content}", f"Content-Length: {len(block)}", *more]
+        frames.append(packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"))
+    with open(f"{scratch}/other.warc.zst", "wb") as f:
+        f.write(b"".join(frames))
+    got = archives.read_archives(spark.createDataFrame([(f"file://{scratch}/other.warc.zst",)], "archive string")).collect()
+    assert [(r["record_type"], r["payload"]) for r in got] == [(kind, payload) for kind, *_, payload in records]
+    assert all(r["payload_digest"] == (None if r["payload"] is None else sha1(r["payload"])) for r in got)
+    damaged = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: 40\r\n\r\nHTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\nab\r\n\r\n"
+    with pytest.raises(ValueError, match="does not match"):
+        archives.parse_record(damaged)
+
+
 def test_personal_data_in_plain_and_other_forms(spark):
     hidden = "You can write an email to jane.doe{} (at) example (dot) org for more"
     rows = [(i, hidden.format(i), "a") for i in range(60)] + [(100 + i, f"mail bob{i}@example.com or call +1 (555) 010-99{i:02d} now", "a") for i in range(60)]
