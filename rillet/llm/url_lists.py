@@ -6,6 +6,11 @@ intervals; every capture is then joined to the intervals that contain its
 fetch time.  A pattern is a host, which covers its subdomains, or a host with
 the first segments of a path.  The most specific pattern decides.
 
+Every capture asks for patterns that most others ask for too, such as its
+top-level domain.  Patterns on no list are dropped before anything is shuffled,
+unless the lists are too long to copy to every executor.  A listed pattern with
+very many captures is one key of a plain join, which adaptive execution splits.
+
 Odd input: a null or malformed url, or a null fetch time, matches no entry and
 has a null verdict, like any capture without an active entry.  Entries without
 pattern or date are left out.  Of entries of one pattern at the same moment the
@@ -18,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.tables import COPIED_ROWS, stored
+
 _URL = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(/[^?#]*)?"
 
 
@@ -51,10 +58,14 @@ def _patterns(url: Column) -> Column:
 
 def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``captures`` (url, fetched_at and more) with verdict, pattern and since of the entry in force at fetch time."""
+    held = stored(validity(entries), "listed_addresses")
     moments = captures.select(F.col("url").alias("__url"), F.col("fetched_at").alias("__time")).filter("__url is not null and __time is not null").distinct()
     asked = moments.select("__url", "__time", F.explode(_patterns(F.col("__url"))).alias("pattern"))
+    if held.count() <= COPIED_ROWS:
+        codes = held.select(F.xxhash64("pattern").alias("__code")).distinct()
+        asked = asked.join(F.broadcast(codes), F.xxhash64(asked["pattern"]) == codes["__code"], "left_semi")
     active = (F.col("since") <= F.col("__time")) & (F.col("until").isNull() | (F.col("__time") < F.col("until")))
-    met = asked.join(validity(entries), "pattern").filter(active)
+    met = asked.join(held, "pattern").filter(active)
     rank = F.struct(F.instr("pattern", "/") > 0, F.length("pattern"))
     best = met.groupBy("__url", "__time").agg(F.max_by(F.struct("verdict", "pattern", "since"), rank).alias("__entry"))
     same = (captures["url"] == best["__url"]) & (captures["fetched_at"] == best["__time"])

@@ -352,3 +352,29 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
 
 def test_shared_folder_is_set(spark):
     assert checkpoint_root(spark)
+
+
+@pytest.mark.parametrize("copied", [10**6, 0])
+def test_captures_are_judged_like_in_a_plain_search(spark, monkeypatch, copied):
+    monkeypatch.setattr(url_lists, "COPIED_ROWS", copied)
+    rng = random.Random(8)
+    hosts = ["a.com", "b.a.com", "c.b.a.com", "xa.com", "d.org", "com"]
+    paths = ["", "/p", "/p/q", "/pq", "/r"]
+    entries = sorted({(rng.choice(hosts) + rng.choice(paths), t): rng.choice(["block", "allow", None]) for t in range(0, 900, 7)}.items())
+    # Half of the captures are of one address.
+    captures = [(i, "http://a.com/p" if i % 2 else f"https://{rng.choice(hosts)}{rng.choice(paths)}?x=1", rng.randrange(1000)) for i in range(600)]
+
+    def verdict(url, time):
+        address = url.split("://")[1].split("?")[0]
+        host = address.split("/")[0]
+        latest = {p: v for (p, t), v in entries if t <= time}
+        covers = lambda p: f"{address}/".startswith(f"{p}/") if "/" in p else f".{host}".endswith(f".{p}")
+        met = [("/" in p, len(p), v, p) for p, v in latest.items() if v and covers(p)]
+        return max(met)[2:] if met else (None, None)
+
+    at = F.timestamp_seconds("t")
+    listed = spark.createDataFrame([(p, v, t) for (p, t), v in entries], "pattern string, verdict string, t long")
+    asked = spark.createDataFrame(captures, "id long, url string, t long").withColumn("fetched_at", at)
+    got = url_lists.judge(asked, listed.withColumn("listed_at", at).drop("t")).collect()
+    assert {r["id"]: (r["verdict"], r["pattern"]) for r in got} == {i: verdict(u, t) for i, u, t in captures}
+    assert len(got) == len(captures) and len({r["verdict"] for r in got}) == 3
