@@ -192,7 +192,7 @@ def fit(data: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> dict:
     start, end = maker.words(plain, cuts)
     body = plain.tobytes()
     number: dict[bytes, int] = {}
-    of = np.array([number.setdefault(body[a:b][:40], len(number)) for a, b in zip(start, end)], dtype=np.int64)
+    of = np.array([number.setdefault(body[a:b], len(number)) for a, b in zip(start, end)], dtype=np.int64)
     if not len(number):
         return none
     names = list(number)
