@@ -15,8 +15,9 @@ repeats a value, the document repeats one too, and never one value for two.
 
 A name is a word whose first letter alone is a capital.  One that opens a
 sentence may be a name or not, so both are tried.  Odd input: null and empty
-texts match nothing, nor does an item of fewer than five words.  Repeated rows
-of one document or item count once.
+texts match nothing, nor does an item of fewer than five words.  A document
+without id is not searched, and so is always kept.  Repeated rows of one document
+or item count once.
 """
 
 from __future__ import annotations
