@@ -24,6 +24,22 @@ def _bucket(ms: Column, width: int) -> Column:
     return F.call_function("div", ms, F.lit(width).cast("long"))
 
 
+def with_time_buckets(
+    left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, lower_ms: int, upper_ms: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both inputs with a time bucket, ``_tb`` and ``_tb_r``; rows within the band have exactly one bucket in common."""
+    width = max(1, upper_ms - lower_ms)
+    lb = left.withColumn(
+        "_tb",
+        F.explode(
+            F.sequence(
+                _bucket(shifted(F.col(left_ts), lower_ms), width), _bucket(shifted(F.col(left_ts), upper_ms), width)
+            )
+        ),
+    )
+    return lb, right.withColumn("_tb_r", _bucket(F.col(right_ts), width))
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -41,16 +57,7 @@ def interval_join(
     """
     if upper_ms < lower_ms:
         raise ValueError("upper bound below lower bound")
-    width = max(1, upper_ms - lower_ms)
-    lb = left.withColumn(
-        "_tb",
-        F.explode(
-            F.sequence(
-                _bucket(shifted(F.col(left_ts), lower_ms), width), _bucket(shifted(F.col(left_ts), upper_ms), width)
-            )
-        ),
-    )
-    rb = right.withColumn("_tb_r", _bucket(F.col(right_ts), width))
+    lb, rb = with_time_buckets(left, right, left_ts, right_ts, lower_ms, upper_ms)
     cond = (
         (lb[left_key] == rb[right_key])
         & (lb["_tb"] == rb["_tb_r"])

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rillet.functions.format import pair_line
+from rillet.operators.interval import with_time_buckets
 from rillet.plans import feeds as J
 from rillet.plans.ingest import parse_feed
 from rillet.sources.tables import LINE_SCHEMA, read_stream
@@ -233,17 +234,22 @@ def watermark_interval_stream(
     come any more, so stored state stays as small as the recent input.  Events
     behind the watermark of an earlier batch find no partner; the exact stream
     judges them one by one instead.  Pairs are appended to Parquet files.
+
+    The join compares a new event with every stored one of equal join keys, so
+    the time bucket is a key too: a frequent event key then costs no more than
+    its events near in time, and is spread over the tasks.
     """
     sides = []
     for name, source in (("left", left_source), ("right", right_source)):
         events = parse_feed(read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger), name, f"feed_{name}").valid
         columns = [F.col(c).alias(f"{name}_{c}") for c in ("seq", "key", "ts")]
         sides.append(events.select(*columns, F.timestamp_millis("ts").alias(f"{name}_time")).withWatermark(f"{name}_time", delay))
+    left, right = with_time_buckets(*sides, "left_ts", "right_ts", -before_ms, after_ms)
     near = F.expr(
-        f"left_key = right_key and right_time >= left_time - interval {before_ms} milliseconds "
+        f"left_key = right_key and _tb = _tb_r and right_time >= left_time - interval {before_ms} milliseconds "
         f"and right_time <= left_time + interval {after_ms} milliseconds"
     )
-    pairs = sides[0].join(sides[1], near).select("left_seq", "right_seq", F.col("left_key").alias("key"), "left_ts", "right_ts")
+    pairs = left.join(right, near).select("left_seq", "right_seq", F.col("left_key").alias("key"), "left_ts", "right_ts")
     return (
         pairs.writeStream.format("parquet")
         .option("path", out_dir)

@@ -44,6 +44,22 @@ def test_watermark_join_finds_only_true_pairs_and_gives_up_old_state(spark, scra
     assert got.count() >= 0.9 * feeds.interval_match(spark, ROOT).count() > 0
 
 
+def test_watermark_join_compares_a_frequent_key_only_near_in_time(spark, scratch, capsys):
+    # One key sends every 700 ms; gaps of exactly -2 s and +3 s are inside the band, one more ms is outside.
+    left = [1_000_000 + 700 * i for i in range(300)] + [2_000_000]
+    right = [1_000_013 + 700 * i for i in range(300)] + [1_997_999, 1_998_000, 2_003_000, 2_003_001]
+    for name, times in (("left", left), ("right", right)):
+        lines(spark, [(i, i, f"k,{ts}") for i, ts in enumerate(times)]).write.parquet(f"{scratch}/{name}")
+    query = stream_feeds.watermark_interval_stream(spark, f"{scratch}/left", f"{scratch}/right", f"{scratch}/out", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    got = sorted((r.left_seq, r.right_seq) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(i, j) for i, a in enumerate(left) for j, b in enumerate(right) if a - 2000 <= b <= a + 3000]
+    query.explain()
+    join = next(line for line in capsys.readouterr().out.split("\n") if "StreamingSymmetricHashJoin" in line)
+    keys = join.split("StreamingSymmetricHashJoin")[1].split("Inner")[0]
+    assert "left_key" in keys and "_tb" in keys and "_tb_r" in keys
+
+
 def test_latest_skips_what_was_there_at_the_first_start_only(spark, scratch):
     # Made-up records of two partitions; the second one appears after the first start.
     def add(rows):
