Work out the records of an expiring-names batch once

Symptom: job_enrich_expiring ran 242 Spark jobs for four batches and read the stored names again for most of them.
Evidence: both name lookups sized their order buckets by themselves, and each count, quantile and lookup parsed the lines, read the names and, for the second lookup, redid the first one.
Fix: hold the parsed records with their known names, size the buckets once for both lookups, and release the raw lines as soon as the records are complete.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1678 -> 1296 s, shuffle 2.22 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 24.26 -> 7.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 104 -> 101 MB; at 6 GB of input CPU 3912 -> 3009 s, shuffle 11.68 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 94.83 -> 37.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1519 -> 1190 s, shuffle 2.22 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 24.27 -> 6.64 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 104 -> 101 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.operators.ordered import last_value_before
+from rillet.operators.ordered import last_value_before, order_buckets
 from rillet.plans.ingest import parse_order_lines, parse_product_lines
 from rillet.plans.products import IDLE_MS, connect, enrich_changing, expiring_names, latest_by_key, named_or_missing
 from rillet.sources.tables import LINE_SCHEMA, read_stream
@@ -160,7 +160,7 @@ class EnrichExpiringBatch:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark, lines = lines.sparkSession, lines.persist()
-        named = None
+        records = named = None
         try:
             orders = parse_order_lines(lines.where("kind = 'order'").drop("kind"))
             updates = parse_product_lines(lines.where("kind = 'product'").drop("kind"))
@@ -171,16 +171,20 @@ class EnrichExpiringBatch:
             both = connect(orders.valid_with("arrival"), updates.valid_with("arrival"))
             known = self.names(spark, batch_id).join(both.select("pid").distinct(), "pid", "left_semi")
             known = known.select(F.lit("product").alias("kind"), F.lit(start - 1).cast("long").alias("seq"), "pid", "pname", F.col("used").alias("arrival"))
-            named = expiring_names(both.unionByName(known, allowMissingColumns=True), self.idle_ms).persist()
+            records = both.unionByName(known, allowMissingColumns=True).persist()
+            buckets = order_buckets(records, "seq")
+            # The records are complete in memory now, so the lines make room for the named ones.
+            lines.unpersist()
+            named = expiring_names(records, self.idle_ms, buckets).persist()
             write_batch(named_or_missing(named), f"{self.out}/orders", batch_id)
             last = named.groupBy("pid").agg(F.max_by(F.struct(F.col("known_name").alias("pname"), "seq", F.col("arrival").alias("used")), "seq").alias("s"))
             write_batch(last.select("pid", "s.*"), f"{self.out}/names", batch_id)
             if (batch_id + 1) % self.compact_every == 0:
                 write_batch(self.names(spark, batch_id + 1), f"{self.out}/snapshots", batch_id)
         finally:
-            lines.unpersist()
-            if named is not None:
-                named.unpersist()
+            for held in (lines, records, named):
+                if held is not None:
+                    held.unpersist()
 
 
 def enrich_expiring_stream(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from rillet.operators import ordered
 from rillet.plans import activity
 from rillet.plans.ingest import parse_log_lines
 from rillet.streaming import activity as stream_activity
+from rillet.streaming import products as stream_products
 from rillet.streaming import state
 from tests.helpers import lines, log_line
 
@@ -46,3 +50,21 @@ def test_activity_batch(spark, scratch, monkeypatch):
     refused = stream_activity.read_quarantine(spark, scratch).drop("batch_id")
     assert sorted(map(str, refused.collect())) == sorted(map(str, parsed.rejected.collect()))
     assert refused.count() == 4
+
+
+def test_expiring_names_batches(spark, scratch, monkeypatch):
+    # Made-up lines: one order and one update come twice, and some lines are null, empty or without a number.
+    orders = [(1, 1, "7,10"), (3, 3, "7,11"), (3, 3, "7,11"), (4, 4, "8,12"), (6, 6, None), (7, 7, "x,1"), (9, 99, "7,13")]
+    updates = [(2, 2, "7,lamp"), (2, 2, "7,lamp"), (5, 5, "8,"), (8, 8, ""), (10, 100, "9,desk")]
+    both = [lines(spark, rows).withColumn("kind", F.lit(kind)) for kind, rows in (("order", orders), ("product", updates))]
+    every = both[0].unionByName(both[1])
+    sized = []
+    monkeypatch.setattr(ordered, "order_buckets", lambda *given: sized.append(given))
+    batch = stream_products.EnrichExpiringBatch(scratch, idle_ms=50_000)
+    for n, part in enumerate(("seq < 4", "seq >= 4", "seq > 99")):
+        batch(every.where(part), n)
+    assert not sized  # both lookups of a batch use the buckets that the batch has sized
+
+    got = stream_products.read_enriched_orders(spark, scratch).collect()
+    assert sorted(map(tuple, got)) == [(1, 7, "N/A", 10), (3, 7, "lamp", 11), (3, 7, "lamp", 11), (4, 8, "N/A", 12), (9, 7, "N/A", 13)]
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 4
