Parse feed lines once for the report of unanswered events

Symptom: job_unanswered_events parsed both feeds again for every step of a batch.
Evidence: the raw lines were held in memory, so the largest event times, the two passes that size the order buckets and both sides of the running maximum each split and parsed them.
Fix: hold the typed records of the batch, and release the raw lines as soon as the records are complete.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 846 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 2.88 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1780 -> 1784 s, shuffle 5.00 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 26.13 -> 17.26 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 839 -> 834 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 2.88 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -167,10 +167,13 @@ class UnansweredBatch:
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         lines = lines.persist()
+        valid = None
         try:
-            valid = _valid_records(lines, self.out, batch_id)
+            valid = _valid_records(lines, self.out, batch_id).persist()
             prior = carried_max(spark, f"{self.out}/state", batch_id, ["max_left", "max_right"])
             save_max(valid, f"{self.out}/state", batch_id, _times_of_sides(), prior)
+            # The typed records are complete in memory now, so the lines make room for what follows.
+            lines.unpersist()
             reached = carried_max(spark, f"{self.out}/state", batch_id + 1, ["max_left", "max_right"])
             waiting = carried_table(spark, f"{self.out}/waiting", batch_id, "side string, seq long, key string, ts long")
             known = _kept(valid, self.disorder_ms, prior).unionByName(waiting).persist()
@@ -186,6 +189,8 @@ class UnansweredBatch:
             known.unpersist()
         finally:
             lines.unpersist()
+            if valid is not None:
+                valid.unpersist()
 
 
 def unanswered_stream(

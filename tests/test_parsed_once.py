@@ -8,6 +8,7 @@ from rillet.operators import ordered
 from rillet.plans import activity
 from rillet.plans.ingest import parse_log_lines
 from rillet.streaming import activity as stream_activity
+from rillet.streaming import feeds as stream_feeds
 from rillet.streaming import products as stream_products
 from rillet.streaming import state
 from tests.helpers import lines, log_line
@@ -68,3 +69,17 @@ def test_expiring_names_batches(spark, scratch, monkeypatch):
     got = stream_products.read_enriched_orders(spark, scratch).collect()
     assert sorted(map(tuple, got)) == [(1, 7, "N/A", 10), (3, 7, "lamp", 11), (3, 7, "lamp", 11), (4, 8, "N/A", 12), (9, 7, "N/A", 13)]
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 4
+
+
+def test_unanswered_batch(spark, scratch, monkeypatch):
+    # Made-up events: one comes twice, one has an empty key, and some lines are null, empty or without a time.
+    left = [(1, 1, "a,1000"), (1, 1, "a,1000"), (2, 2, "b,2000"), (3, 3, ",3000"), (4, 4, None), (5, 5, "a"), (6, 6, "z,900000")]
+    right = [(7, 7, "b,4000"), (8, 8, ""), (9, 9, "z,900000")]
+    sides = [lines(spark, rows).withColumn("side", F.lit(side)) for side, rows in (("left", left), ("right", right))]
+    written = plans_written(monkeypatch, stream_feeds, state)
+    stream_feeds.UnansweredBatch(scratch)(sides[0].unionByName(sides[1]), 0)
+    assert ["split(" in plan for plan in written] == [True, False, False, False]  # only the quarantine parses outside memory
+
+    got = stream_feeds.read_unanswered(spark, scratch).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", 1000), (1, "a", 1000), (3, "", 3000)]
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 3
